@@ -20,13 +20,13 @@ def parse_event_date(text) -> Column:
     """
     norm = F.translate(col_of(text), "./", "--")
     shaped = norm.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
-    return F.when(shaped, F.try_to_date(norm, F.lit("y-M-d")))
+    return F.when(shaped, F.try_to_date(norm, "y-M-d"))
 
 
 def iso_date(text) -> Column:
     """A strict ``yyyy-MM-dd`` value -> date, else null."""
     text = col_of(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def sheet_date(cell) -> Column:
