@@ -76,3 +76,35 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read the Parquet table ``name`` stored in ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``dealflow`` package importable by Python workers.
+
+    Stages that run Python on executors (``mapInPandas``) unpickle functions
+    from this package.  When the job was not submitted with ``--py-files``,
+    the package is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles").replace("file:", "", 1) + ".zip"
+    if "://" in target:
+        raise RuntimeError("submit the dealflow package with --py-files on this cluster")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
