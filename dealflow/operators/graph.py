@@ -102,9 +102,17 @@ def top_vertices(vertices: DataFrame, degree: str, k: int = 5) -> DataFrame:
             .select("vertex_id", "name", degree))
 
 
-def _expand(edges: DataFrame) -> DataFrame:
-    """Repeat each aggregated edge ``multiplicity`` times."""
-    return edges.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("multiplicity").cast("int")))).drop("_rep")
+def expand_edges(edges: DataFrame, chunk: int = 10000) -> DataFrame:
+    """Repeat each aggregated edge ``multiplicity`` times.
+
+    The repeats are generated in two levels (chunks of at most ``chunk``), so
+    no single row ever carries an array longer than ``chunk`` even when one
+    pair accounts for a large share of all edges.
+    """
+    m = F.col("multiplicity")
+    chunks = edges.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((m - 1) / chunk).cast("long"))))
+    size = F.least(F.lit(chunk).cast("long"), m - F.col("_c") * chunk)
+    return chunks.withColumn("_r", F.explode(F.array_repeat(F.lit(1), size.cast("int")))).drop("_c", "_r")
 
 
 def top_agency_hub_edges(vertices: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
@@ -115,7 +123,7 @@ def top_agency_hub_edges(vertices: DataFrame, edges: DataFrame, k: int = 5) -> D
     hub_edges = edges.join(F.broadcast(hubs), edges.src_id == hubs.hub_id)
     names = vertices.select(F.col("vertex_id").alias("company_id"), F.col("name").alias("company_name"))
     named = hub_edges.join(names, hub_edges.dst_id == names.company_id)
-    return _expand(named).select("hub_id", "hub_name", "hub_out_degree", "company_id", "company_name")
+    return expand_edges(named).select("hub_id", "hub_name", "hub_out_degree", "company_id", "company_name")
 
 
 def top_company_hub_edges(vertices: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
@@ -126,7 +134,7 @@ def top_company_hub_edges(vertices: DataFrame, edges: DataFrame, k: int = 5) ->
     hub_edges = edges.join(F.broadcast(hubs), edges.dst_id == hubs.source_id)
     names = vertices.select(F.col("vertex_id").alias("target_id"), F.col("name").alias("target_name"))
     named = hub_edges.join(names, hub_edges.src_id == names.target_id)
-    return _expand(named).select("source_id", "source_name", "hub_in_degree", "target_id", "target_name")
+    return expand_edges(named).select("source_id", "source_name", "hub_in_degree", "target_id", "target_name")
 
 
 def node_size(weight, max_out, span: float = 90.0, base: float = 10.0) -> "F.Column":

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from dealflow.operators import graph as G
 from dealflow.plans.sqlparts import FLAGGED_EVENT_LINES_SQL, STRICT_EVENTS_SQL, pairs_sql, trim_sql, vertices_sql
-from dealflow.session import read_table
+from dealflow.session import read_table, scratch_path
 from dealflow.sources import event_lines as E
+from dealflow.sources import sinks
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,3 +234,104 @@ deg AS (SELECT agency_name, CAST(count(*) AS BIGINT) AS out_degree FROM pairs GR
 leaders AS (SELECT * FROM deg ORDER BY out_degree DESC, agency_name LIMIT 5)
 SELECT l.agency_name, l.out_degree, p.company_name FROM pairs p JOIN leaders l USING (agency_name)
 """
+
+
+# -- exports ------------------------------------------------------------------------
+
+EXPORT_COLUMNS = ("view", "element", "id", "label", "size", "source_id", "target_id")
+
+
+def _node_rows(nodes: DataFrame) -> DataFrame:
+    return nodes.select("view", F.lit("node").alias("element"), F.col("vertex_id").cast("string").alias("id"),
+                        "label", "size", F.lit(None).cast("string").alias("source_id"),
+                        F.lit(None).cast("string").alias("target_id"))
+
+
+def _edge_rows(edges: DataFrame, view: str, src: str, dst: str) -> DataFrame:
+    return edges.select(F.lit(view).alias("view"), F.lit("edge").alias("element"),
+                        F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("label"),
+                        F.lit(1).alias("size"), F.col(src).cast("string").alias("source_id"),
+                        F.col(dst).cast("string").alias("target_id"))
+
+
+def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: int = 0) -> dict:
+    """The graph job: syndicated graph, top-``k`` hubs both ways, four JSON-lines files.
+
+    The export rows are written once as Parquet, and the four files are
+    rendered from that table, so the graph is computed a single time.
+    """
+    spark = lines.sparkSession
+    pairs = G.event_pairs(E.strict_events(lines), min_investors=2)
+    vertices = G.vertex_degrees(pairs)
+    edges = G.graph_edges(pairs, vertices)
+    agency = G.top_agency_hub_edges(vertices, edges, k)
+    company = G.top_company_hub_edges(vertices, edges, k)
+    rows = (_node_rows(G.neighbourhood_nodes(agency, company, vertices))
+            .unionByName(_edge_rows(agency, "agency", "hub_id", "company_id"))
+            .unionByName(_edge_rows(company, "company", "source_id", "target_id")))
+    paths = {"rows": f"{out_dir}/export_rows"}
+    rows.write.mode("overwrite").parquet(paths["rows"])
+    saved = spark.read.parquet(paths["rows"])
+    for view in ("agency", "company"):
+        mine = saved.where(F.col("view") == view)
+        paths[f"{view}_nodes"] = f"{out_dir}/{view}_nodes"
+        paths[f"{view}_edges"] = f"{out_dir}/{view}_edges"
+        sinks.write_json_lines(sinks.node_json(mine.where(F.col("element") == "node"), seed), paths[f"{view}_nodes"])
+        sinks.write_json_lines(sinks.edge_json(mine.where(F.col("element") == "edge")), paths[f"{view}_edges"])
+    return paths
+
+
+def syndicate_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph job end to end; returns the rows behind the four JSON files."""
+    paths = run_syndicate_graph_job(_lines(spark, data_dir), scratch_path(spark, "graph-job"))
+    return spark.read.parquet(paths["rows"]).select(*EXPORT_COLUMNS)
+
+
+SYNDICATE_GRAPH_JOB_SQL = (f"WITH {vertices_sql(2)}, {_TOP_AGENCY_SQL}, {_TOP_COMPANY_SQL}, {_NODES_SQL} "
+                           """
+SELECT view, 'node' AS element, CAST(vertex_id AS VARCHAR) AS id, label, size,
+       CAST(NULL AS VARCHAR) AS source_id, CAST(NULL AS VARCHAR) AS target_id FROM nodes
+UNION ALL
+SELECT 'agency', 'edge', NULL, NULL, 1, CAST(hub_id AS VARCHAR), CAST(company_id AS VARCHAR) FROM agency_hub_edges
+UNION ALL
+SELECT 'company', 'edge', NULL, NULL, 1, CAST(source_id AS VARCHAR), CAST(target_id AS VARCHAR) FROM company_hub_edges
+""")
+
+
+def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: float = 120.0) -> dict:
+    """Whole syndicated graph as a node file (sized by out-degree) and an edge file."""
+    spark = lines.sparkSession
+    pairs = G.event_pairs(E.strict_events(lines), min_investors=2)
+    vertices = G.vertex_degrees(pairs)
+    edges = G.graph_edges(pairs, vertices)
+    nodes = vertices.select(F.lit("node").alias("element"), F.col("vertex_id").cast("string").alias("id"),
+                            F.col("name").alias("label"),
+                            G.node_size("out_degree", G.max_out_degree(vertices), span=span).alias("size"),
+                            F.lit(None).cast("string").alias("source_id"), F.lit(None).cast("string").alias("target_id"))
+    edge_rows = G.expand_edges(edges).select(
+        F.lit("edge").alias("element"), F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("label"),
+        F.lit(1).alias("size"), F.col("src_id").cast("string").alias("source_id"),
+        F.col("dst_id").cast("string").alias("target_id"))
+    paths = {"rows": f"{out_dir}/export_rows", "nodes": f"{out_dir}/nodes", "edges": f"{out_dir}/edges"}
+    nodes.unionByName(edge_rows).write.mode("overwrite").parquet(paths["rows"])
+    saved = spark.read.parquet(paths["rows"])
+    sinks.write_json_lines(sinks.node_json(saved.where(F.col("element") == "node"), seed), paths["nodes"])
+    sinks.write_json_lines(sinks.edge_json(saved.where(F.col("element") == "edge")), paths["edges"])
+    return paths
+
+
+def full_graph_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole syndicated graph as node and edge JSON; returns the exported rows."""
+    paths = run_full_graph_export(_lines(spark, data_dir), scratch_path(spark, "full-graph"))
+    return spark.read.parquet(paths["rows"])
+
+
+FULL_GRAPH_JSON_EXPORT_SQL = f"""
+WITH {vertices_sql(2)}
+SELECT 'node' AS element, CAST(vertex_id AS VARCHAR) AS id, name AS label,
+       CAST(floor(CAST(out_degree AS DOUBLE) / (SELECT max(out_degree) FROM vertices) * 120.0 + 10.0) AS INTEGER) AS size,
+       CAST(NULL AS VARCHAR) AS source_id, CAST(NULL AS VARCHAR) AS target_id FROM vertices
+UNION ALL
+SELECT 'edge', NULL, NULL, 1, CAST(a.vertex_id AS VARCHAR), CAST(c.vertex_id AS VARCHAR)
+FROM pairs p JOIN vertices a ON p.agency_name = a.name JOIN vertices c ON p.company_name = c.name
+"""

@@ -24,7 +24,7 @@ X_RANGE = (-100, 850)
 Y_RANGE = (-200, 300)
 
 
-def _no_quote_csv(df: DataFrame, header: str, path: str, mode: str = "append") -> None:
+def write_headed_lines(df: DataFrame, header: str, path: str, mode: str = "append") -> None:
     """Write one text column under a header line per part file, without quoting."""
     (df.toDF(header).write.mode(mode)
      .option("header", True).option("sep", "\u0001").option("quote", "")
@@ -40,7 +40,7 @@ def event_record_lines(records: DataFrame) -> DataFrame:
 
 def write_event_file(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append event records as comma-separated, unquoted lines with a header."""
-    _no_quote_csv(event_record_lines(records), EVENT_HEADER, path, mode)
+    write_headed_lines(event_record_lines(records), EVENT_HEADER, path, mode)
 
 
 AGENCY_FIELDS = ("name", "fund_count", "inf_from", "telephone", "address", "logo_url",
