@@ -1,0 +1,34 @@
+"""Every query that has reference SQL returns exactly the SQL's rows (as a multiset)."""
+
+import importlib
+import os
+
+import pytest
+
+from compare import diff, duck
+
+MODULES = ("graph_queries", "funding_queries", "load_queries", "recommend_queries", "stream_queries")
+SLOW = {"streaming_event_load", "streaming_agency_counts", "streaming_graph_degrees", "streaming_funding_scores",
+        "event_load_restartable", "syndicate_graph_job"}
+
+
+def _pairs():
+    out = []
+    for name in MODULES:
+        mod = importlib.import_module(f"dealflow.plans.{name}")
+        for attr, sql in vars(mod).items():
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                fn = getattr(mod, attr[:-4].lower(), None)
+                if fn is not None:
+                    out.append(pytest.param(fn, sql, id=attr[:-4].lower()))
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", _pairs())
+def test_query_matches_reference_sql(spark, data_root, dataset, query, sql):
+    data_dir = os.path.join(data_root, dataset)
+    if query.__name__ in SLOW and dataset == "odd":
+        pytest.skip("streamed and job variants are covered on sf0.001")
+    problem = diff(query(spark, data_dir), duck(data_dir), sql)
+    assert problem is None, problem
