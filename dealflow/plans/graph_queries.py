@@ -19,7 +19,7 @@ from dealflow.sources import sinks
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_lines")
+    return read_table(spark, data_dir, "event_lines", spread=True)
 
 
 def _strict(spark, data_dir):
@@ -261,23 +261,29 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
     rendered from that table, so the graph is computed a single time.
     """
     spark = lines.sparkSession
-    pairs = G.event_pairs(E.strict_events(lines), min_investors=2)
-    vertices = G.vertex_degrees(pairs)
+    pairs = G.event_pairs(E.strict_events(lines), min_investors=2).persist()
+    vertices = G.vertex_degrees(pairs).persist()
     edges = G.graph_edges(pairs, vertices)
     agency = G.top_agency_hub_edges(vertices, edges, k)
     company = G.top_company_hub_edges(vertices, edges, k)
     rows = (_node_rows(G.neighbourhood_nodes(agency, company, vertices))
             .unionByName(_edge_rows(agency, "agency", "hub_id", "company_id"))
             .unionByName(_edge_rows(company, "company", "source_id", "target_id")))
-    paths = {"rows": f"{out_dir}/export_rows"}
-    rows.write.mode("overwrite").parquet(paths["rows"])
+    paths = {"rows": f"{out_dir}/export_rows", "json": f"{out_dir}/json"}
+    try:
+        rows.write.mode("overwrite").parquet(paths["rows"])
+    finally:
+        pairs.unpersist()
+        vertices.unpersist()
     saved = spark.read.parquet(paths["rows"])
+    nodes = sinks.node_json(saved.where(F.col("element") == "node"), seed, keep=("view",))
+    links = sinks.edge_json(saved.where(F.col("element") == "edge"), keep=("view",))
+    files = (nodes.withColumn("element", F.lit("nodes")).unionByName(links.withColumn("element", F.lit("edges"))))
+    # One write renders all four files: json/view=<agency|company>/element=<nodes|edges>/.
+    files.write.mode("overwrite").partitionBy("view", "element").text(paths["json"])
     for view in ("agency", "company"):
-        mine = saved.where(F.col("view") == view)
-        paths[f"{view}_nodes"] = f"{out_dir}/{view}_nodes"
-        paths[f"{view}_edges"] = f"{out_dir}/{view}_edges"
-        sinks.write_json_lines(sinks.node_json(mine.where(F.col("element") == "node"), seed), paths[f"{view}_nodes"])
-        sinks.write_json_lines(sinks.edge_json(mine.where(F.col("element") == "edge")), paths[f"{view}_edges"])
+        for element in ("nodes", "edges"):
+            paths[f"{view}_{element}"] = f"{paths['json']}/view={view}/element={element}"
     return paths
 
 
@@ -312,11 +318,13 @@ def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: f
         F.lit("edge").alias("element"), F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("label"),
         F.lit(1).alias("size"), F.col("src_id").cast("string").alias("source_id"),
         F.col("dst_id").cast("string").alias("target_id"))
-    paths = {"rows": f"{out_dir}/export_rows", "nodes": f"{out_dir}/nodes", "edges": f"{out_dir}/edges"}
+    paths = {"rows": f"{out_dir}/export_rows", "json": f"{out_dir}/json"}
     nodes.unionByName(edge_rows).write.mode("overwrite").parquet(paths["rows"])
     saved = spark.read.parquet(paths["rows"])
-    sinks.write_json_lines(sinks.node_json(saved.where(F.col("element") == "node"), seed), paths["nodes"])
-    sinks.write_json_lines(sinks.edge_json(saved.where(F.col("element") == "edge")), paths["edges"])
+    files = (sinks.node_json(saved.where(F.col("element") == "node"), seed).withColumn("element", F.lit("nodes"))
+             .unionByName(sinks.edge_json(saved.where(F.col("element") == "edge")).withColumn("element", F.lit("edges"))))
+    files.write.mode("overwrite").partitionBy("element").text(paths["json"])
+    paths["nodes"], paths["edges"] = f"{paths['json']}/element=nodes", f"{paths['json']}/element=edges"
     return paths
 
 

@@ -259,7 +259,8 @@ def run_event_file_load(lines: DataFrame, table: str) -> str:
 
 def event_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files loaded into the funding table with consecutive row ids."""
-    table = run_event_file_load(read_table(spark, data_dir, "event_lines"), scratch_path(spark, "funding-table"))
+    table = run_event_file_load(read_table(spark, data_dir, "event_lines", spread=True),
+                                scratch_path(spark, "funding-table"))
     return spark.read.parquet(table)
 
 

@@ -73,9 +73,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Read the Parquet table ``name`` stored in ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False):
+    """Read the Parquet table ``name`` stored in ``data_dir``.
+
+    ``spread=True`` is for inputs whose per-row work is heavy (text parsing,
+    HTML): when the scan yields fewer splits than the application has cores
+    (a small table in one row group), the rows are dealt round-robin over the
+    cores.  Large tables already scan in many splits and are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df, partitions: int | None = None):
+    """Round-robin ``df`` over ``partitions`` (default: all cores) if it has fewer partitions."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 _SHIPPED: set = set()

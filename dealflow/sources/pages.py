@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.session import ship_package
+from dealflow.session import ship_package, spread_rows
 from dealflow.sources.html_tree import Element, parse_html
 
 # URL markers of the page kinds.
@@ -37,14 +37,18 @@ SECTOR_MARKER = "投资领域"
 
 
 def stored_pages(pages: DataFrame, contains: str | None = None, pattern: str | None = None) -> DataFrame:
-    """Fetched pages (status 200, markup present) whose URL contains ``contains`` or matches ``pattern``."""
+    """Fetched pages (status 200, markup present) whose URL contains ``contains`` or matches ``pattern``.
+
+    Parsing a page is Python work, so a selection that scans in fewer splits
+    than there are cores is dealt round-robin over the cores first.
+    """
     ship_package(pages.sparkSession)
     ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
     if contains is not None:
         ok = ok.where(F.col("url").contains(contains))
     if pattern is not None:
         ok = ok.where(F.col("url").rlike(pattern))
-    return ok
+    return spread_rows(ok)
 
 
 # -- per-page extraction --------------------------------------------------------

@@ -69,11 +69,12 @@ def _hash_pick(seed: int, key, salt: str, modulus: int):
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), key), F.lit(modulus)).cast("int")
 
 
-def styled_nodes(nodes: DataFrame, seed: int = 0) -> DataFrame:
+def styled_nodes(nodes: DataFrame, seed: int = 0, keep: tuple = ()) -> DataFrame:
     """Add colour and position; repeatable because they hash the seed and the id."""
     key = F.col("id")
     palette = F.array(*[F.lit(c) for c in NODE_PALETTE])
     return nodes.select(
+        *keep,
         F.element_at(palette, _hash_pick(seed, key, "colour", len(NODE_PALETTE)) + 1).alias("color"),
         F.col("label"),
         F.create_map().cast("map<string,string>").alias("attributes"),
@@ -84,15 +85,16 @@ def styled_nodes(nodes: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def node_json(nodes: DataFrame, seed: int = 0) -> DataFrame:
-    """``(id, label, size)`` -> one JSON object per line with colour and position."""
-    styled = styled_nodes(nodes, seed)
-    return styled.select(F.to_json(F.struct(*styled.columns)).alias("value"))
+def node_json(nodes: DataFrame, seed: int = 0, keep: tuple = ()) -> DataFrame:
+    """``(id, label, size)`` -> one JSON object per line with colour and position (``keep`` columns kept)."""
+    styled = styled_nodes(nodes, seed, keep)
+    fields = [c for c in styled.columns if c not in keep]
+    return styled.select(*keep, F.to_json(F.struct(*fields)).alias("value"))
 
 
-def edge_json(edges: DataFrame) -> DataFrame:
-    """``(source_id, target_id)`` -> one JSON object per edge line."""
-    return edges.select(F.to_json(F.struct(
+def edge_json(edges: DataFrame, keep: tuple = ()) -> DataFrame:
+    """``(source_id, target_id)`` -> one JSON object per edge line (``keep`` columns kept)."""
+    return edges.select(*keep, F.to_json(F.struct(
         F.col("source_id").alias("sourceID"),
         F.create_map().cast("map<string,string>").alias("attributes"),
         F.col("target_id").alias("targetID"),
