@@ -87,6 +87,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def spread_rows(df, partitions: int | None = None):
     """Round-robin ``df`` over ``partitions`` (default: all cores) if it has fewer partitions."""
+    if df.isStreaming:
+        return df
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

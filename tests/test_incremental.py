@@ -62,3 +62,10 @@ def test_stream_of_single_file_table(spark, data_root, workdir):
     funding = read_table(spark, data_dir, "fund_rows")
     expected = _rows(funding.where(F.col("agency_name").isNotNull()).groupBy("agency_name").count())
     assert _rows(jobs.read_agency_counts(spark, table)) == expected
+
+
+def test_streamed_page_extraction_equals_batch(spark, data_root):
+    from dealflow.plans import page_queries, stream_queries
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert _rows(stream_queries.streaming_page_extraction(spark, data_dir)) == _rows(
+        page_queries.event_page_extraction(spark, data_dir))
