@@ -99,24 +99,21 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the ``dealflow`` package importable by Python workers.
+    """Make the ``dealflow`` package importable by Python workers in local mode.
 
     Stages that run Python on executors (``mapInPandas``) unpickle functions
-    from this package.  When the job was not submitted with ``--py-files``,
-    the package is zipped once per application into the shared checkpoint
-    folder and added with ``addPyFile``.
+    from this package.  On a cluster the package is submitted with
+    ``--py-files``; a local session gets it zipped once and added with
+    ``addPyFile`` (the driver serves the file, so a local folder is right).
     """
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles").replace("file:", "", 1) + ".zip"
-    if "://" in target:
-        raise RuntimeError("submit the dealflow package with --py-files on this cluster")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="dealflow-pyfiles-"), "dealflow.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:

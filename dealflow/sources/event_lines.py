@@ -10,34 +10,18 @@ line per crawl run.  Two readers exist because two consumers need them:
   fields, folds surplus commas into the first field and flags it as overflow.
 
 Input is a DataFrame ``(line_id, file_name, line_no, line)`` - for example the
-output of :func:`read_event_text` over raw files.  All parsing is column
+output of ``sources.text_files.read_text_lines`` over raw files.  All parsing is column
 expressions, so it runs inside whole-stage codegen and scales with the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.text import EVENT_FIELDS, EVENT_HEADER, is_blank, strip_bom, trim_ascii
 
 
-def read_event_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw event files -> ``(line_id, file_name, line_no, line)``.
-
-    Line numbers come from ``posexplode`` over each whole file, so they are
-    exact; ``line_id`` orders by file name, then line number.
-    """
-    files = (spark.read.format("binaryFile").load(path)
-             .select(F.col("path").alias("file_name"),
-                     F.decode(F.col("content"), "UTF-8").alias("text")))
-    lines = files.select("file_name", F.posexplode(F.split(F.regexp_replace("text", r"\r?\n$", ""),
-                                                           r"\r?\n", -1)).alias("pos", "line"))
-    lines = lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    from dealflow.operators.keys import dense_index
-    return dense_index(lines, ["file_name", "line_no"], "line_id").select("line_id", "file_name", "line_no", "line")
-
-
 def _flags(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     return lines.select(
