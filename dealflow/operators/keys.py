@@ -3,19 +3,19 @@
 ``row_number()`` over an un-partitioned window moves every row into one task.
 Instead the rows are range-partitioned on the (unique) order key and sorted
 inside each partition; ``monotonically_increasing_id`` then yields each row's
-position inside its partition, and a per-partition size table (one row per
-shuffle partition, so its size is bounded by the partition count) gives the
-offsets, which are broadcast back.
-
-The range bounds are sampled, so the two passes must read one and the same
-partitioning: the staged rows are checkpointed (to the shared
-``spark.checkpoint.dir``) and both passes read that checkpoint, which also
-survives the loss of an executor.
+position inside its partition.  The staged rows are checkpointed to the
+shared ``spark.checkpoint.dir`` (range bounds are sampled, so every later
+read must see this one partitioning, also after an executor is lost), the
+per-partition row counts - one number per shuffle partition - are collected,
+and each row's id is its partition's offset plus its position.  Downstream
+plans then read a plain checkpointed relation with one projection on top.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.session import ensure_checkpoint_dir
@@ -36,24 +36,22 @@ def dense_index(df: DataFrame, order: list, name: str, start: int = 1,
 
     ``order`` holds column names or sort Columns (``F.col('x').desc()``).
     Ties in ``order`` get distinct, but unspecified, consecutive numbers.
+    This runs one job (the checkpoint) and one tiny count job when called.
     """
     cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = _partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
     staged = (df.repartitionByRange(n, *cols)
               .sortWithinPartitions(*cols)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = staged.checkpoint(eager=False)
-    sizes = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    out = (staged.join(F.broadcast(offsets), _PART)
-           .withColumn(name, F.col("_offset") + F.col(_LOCAL) + F.lit(start))
-           .drop(_PART, _LOCAL, "_offset"))
+                          - F.shiftleft(F.col(_PART).cast("long"), 33))
+              .checkpoint(eager=True))
+    sizes = dict(staged.groupBy(_PART).count().collect())
+    parts = max(sizes, default=-1) + 1
+    offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(parts)))[:-1] if parts else [0]
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
+    out = staged.withColumn(name, offset + F.col(_LOCAL) + F.lit(start)).drop(_PART, _LOCAL)
     if as_int:
         out = out.withColumn(name, F.col(name).cast("int"))
     return out
