@@ -174,3 +174,10 @@ def neighbourhood_nodes(agency_hub_edges: DataFrame, company_hub_edges: DataFram
         nodes = both.distinct()
     return nodes.select("view", "vertex_id", "label", "weight",
                         node_size("weight", max_out_degree(vertices)).alias("size"))
+
+
+def decode_ids(df: DataFrame, vertices: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """Add ``name_col``: the vertex name of ``id_col``, ``''`` for an unknown id."""
+    names = vertices.select(F.col("vertex_id").alias("_vid"), F.col("name").alias("_vname"))
+    return (df.join(names, df[id_col] == names._vid, "left")
+            .withColumn(name_col, F.coalesce("_vname", F.lit(""))).drop("_vid", "_vname"))

@@ -128,3 +128,11 @@ def test_tally_last_line_wins(spark):
     df = spark.createDataFrame(rows, "line_no long, line string")
     got = {r.agency_name: (r.invest_count, r.line_no) for r in agency_tally(df).collect()}
     assert got == {"Ash": (9, 4), "Birch": (7, 2), "Big Fund": (2, 3)}
+
+
+def test_decode_ids(spark):
+    vertices = spark.createDataFrame([(1, "Ash", 1, 0), (2, "Kite", 0, 1)],
+                                     "vertex_id long, name string, out_degree long, in_degree long")
+    df = spark.createDataFrame([(1,), (2,), (7,)], "v long")
+    got = {r.v: r.label for r in G.decode_ids(df, vertices, "v", "label").collect()}
+    assert got == {1: "Ash", 2: "Kite", 7: ""}
