@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, data_dir)``; ``data_dir`` holds the
 ``fund_rows`` and ``tally_lines`` Parquet tables.  The ``*_SQL`` constants
-state the same results in DuckDB SQL and serve as the tests' reference.
+state the same results in DuckDB SQL and are what the tests check the plans against.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def _scored(spark, data_dir):
     return score_rows(_funding(spark, data_dir), _tally(spark, data_dir))
 
 
-# -- reference SQL fragments --------------------------------------------------
+# -- SQL fragments --------------------------------------------------
 
 TALLY_CTE = f"""
 tally_text AS (SELECT line_no, regexp_replace(line, '^\\x{{FEFF}}', '') AS t FROM tally_lines),

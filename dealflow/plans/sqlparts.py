@@ -1,6 +1,6 @@
-"""Shared fragments for the reference SQL that states what each query returns.
+"""Shared fragments of the DuckDB SQL that states what each query returns.
 
-The reference SQL runs on DuckDB over the raw tables registered as views
+The SQL runs on DuckDB over the raw tables registered as views
 under their table names.  It is the single-node, brute-force statement of a
 query's meaning, used by the tests to check the Spark plans.
 """

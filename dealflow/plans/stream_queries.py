@@ -4,7 +4,7 @@ Each public function takes ``(spark, data_dir)``, streams the named table
 with an ``availableNow`` trigger into a fresh table under the shared
 checkpoint folder, and returns what the stream committed.  After the whole
 input has arrived the result equals the batch query it mirrors, so the
-reference SQL is that query's.
+SQL statement is that query's.
 """
 
 from __future__ import annotations

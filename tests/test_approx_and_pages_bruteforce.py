@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force computations on the small tables."""
+"""Queries without a SQL statement, checked against brute-force computations on the small tables."""
 
 import math
 import os

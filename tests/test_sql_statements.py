@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the SQL's rows (as a multiset)."""
+"""Every query that has a SQL statement returns exactly the SQL's rows (as a multiset)."""
 
 import importlib
 import os
@@ -26,7 +26,7 @@ def _pairs():
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", _pairs())
-def test_query_matches_reference_sql(spark, data_root, dataset, query, sql):
+def test_query_matches_its_sql(spark, data_root, dataset, query, sql):
     data_dir = os.path.join(data_root, dataset)
     if query.__name__ in SLOW and dataset == "odd":
         pytest.skip("streamed and job variants are covered on sf0.001")
