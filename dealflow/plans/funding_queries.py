@@ -255,12 +255,12 @@ def run_funding_score_job(funding: DataFrame, tally: DataFrame, out_dir: str) ->
     companies = FO.company_dimension(funding)
     rated = FO.rated_rows(scored, companies, FO.agency_dictionary(funding))
     paths = {"score": f"{out_dir}/score", "company": f"{out_dir}/company", "quarantine": f"{out_dir}/quarantine"}
-    rated.select("funding_id", "agency_id", "company_id", "score").write.mode("overwrite").parquet(paths["score"])
-    companies.select(F.col("company_id").alias("id"), "name").write.mode("overwrite").parquet(paths["company"])
+    rated.select("funding_id", "agency_id", "company_id", "score").write.mode("errorifexists").parquet(paths["score"])
+    companies.select(F.col("company_id").alias("id"), "name").write.mode("errorifexists").parquet(paths["company"])
     reason = (F.when(F.col("agency_name").isNull() & F.col("company_name").isNull(), "null_agency_and_company")
               .when(F.col("agency_name").isNull(), "null_agency").otherwise("null_company"))
     (funding.where(F.col("agency_name").isNull() | F.col("company_name").isNull())
-     .withColumn("reason", reason).write.mode("overwrite").parquet(paths["quarantine"]))
+     .withColumn("reason", reason).write.mode("errorifexists").parquet(paths["quarantine"]))
     return paths
 
 

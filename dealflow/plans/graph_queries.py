@@ -271,7 +271,7 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
             .unionByName(_edge_rows(company, "company", "source_id", "target_id")))
     paths = {"rows": f"{out_dir}/export_rows", "json": f"{out_dir}/json"}
     try:
-        rows.write.mode("overwrite").parquet(paths["rows"])
+        rows.write.mode("errorifexists").parquet(paths["rows"])
     finally:
         pairs.unpersist()
         vertices.unpersist()
@@ -280,7 +280,7 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
     links = sinks.edge_json(saved.where(F.col("element") == "edge"), keep=("view",))
     files = (nodes.withColumn("element", F.lit("nodes")).unionByName(links.withColumn("element", F.lit("edges"))))
     # One write renders all four files: json/view=<agency|company>/element=<nodes|edges>/.
-    files.write.mode("overwrite").partitionBy("view", "element").text(paths["json"])
+    files.write.mode("errorifexists").partitionBy("view", "element").text(paths["json"])
     for view in ("agency", "company"):
         for element in ("nodes", "edges"):
             paths[f"{view}_{element}"] = f"{paths['json']}/view={view}/element={element}"
@@ -319,11 +319,11 @@ def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: f
         F.lit(1).alias("size"), F.col("src_id").cast("string").alias("source_id"),
         F.col("dst_id").cast("string").alias("target_id"))
     paths = {"rows": f"{out_dir}/export_rows", "json": f"{out_dir}/json"}
-    nodes.unionByName(edge_rows).write.mode("overwrite").parquet(paths["rows"])
+    nodes.unionByName(edge_rows).write.mode("errorifexists").parquet(paths["rows"])
     saved = spark.read.parquet(paths["rows"])
     files = (sinks.node_json(saved.where(F.col("element") == "node"), seed).withColumn("element", F.lit("nodes"))
              .unionByName(sinks.edge_json(saved.where(F.col("element") == "edge")).withColumn("element", F.lit("edges"))))
-    files.write.mode("overwrite").partitionBy("element").text(paths["json"])
+    files.write.mode("errorifexists").partitionBy("element").text(paths["json"])
     paths["nodes"], paths["edges"] = f"{paths['json']}/element=nodes", f"{paths['json']}/element=edges"
     return paths
 

@@ -1,11 +1,12 @@
 """Restartable, incremental loading of event files into the funding table.
 
-The table folder holds ``data/batch=<n>`` (funding rows) and
-``manifest/batch=<n>`` (the files of load ``n`` and the last ``funding_id``
-it assigned).  A load is committed when its manifest is written; readers see
-committed loads only.  A stopped load leaves at most an uncommitted
-``data/batch=<n>`` folder, which the next run overwrites, so every line is
-loaded exactly once and ids continue without gaps.
+The table folder holds ``data/batch=<n>/attempt=<a>`` (funding rows),
+``manifest/batch=<n>/attempt=<a>`` (the files of load ``n``) and
+``commits/batch=<n>/attempt=<a>`` (the last ``funding_id`` it assigned).  A
+load is committed when its commit mark is written; readers see committed
+loads only.  A stopped load leaves at most an uncommitted attempt, which is
+never read, and the next run loads the same files again as a new attempt,
+so every line is loaded exactly once and ids continue without gaps.
 """
 
 from __future__ import annotations
@@ -15,26 +16,27 @@ from pyspark.sql import functions as F
 
 from dealflow.operators.loading import FUNDING_TABLE_COLUMNS
 from dealflow.plans.load_queries import event_rows
-from dealflow.streaming.common import committed, folder_exists, write_batch
+from dealflow.streaming.common import (commit_batch, committed, committed_marks, folder_exists, new_attempt,
+                                       write_batch)
 
 
 def pending_files(lines: DataFrame, table: str) -> DataFrame:
     """Files of ``lines`` not yet committed to ``table``, with their first line id."""
     spark = lines.sparkSession
     files = lines.groupBy("file_name").agg(F.min("line_id").alias("first_line"))
-    manifest = f"{table}/manifest"
-    if folder_exists(spark, manifest):
-        files = files.join(spark.read.parquet(manifest).select("file_name"), "file_name", "left_anti")
+    if folder_exists(spark, f"{table}/commits"):
+        loaded = committed(spark, f"{table}/manifest", f"{table}/commits").select("file_name")
+        files = files.join(loaded, "file_name", "left_anti")
     return files
 
 
 def load_pending_files(lines: DataFrame, table: str, max_files: int | None = None) -> int:
     """Load the next pending files (oldest first line first); return how many were committed."""
     spark = lines.sparkSession
-    manifest = f"{table}/manifest"
+    marks = f"{table}/commits"
     offset, batch = 0, 0
-    if folder_exists(spark, manifest):
-        last_id, last_batch = spark.read.parquet(manifest).agg(F.max("last_id"), F.max("batch")).first()
+    if folder_exists(spark, marks):
+        last_id, last_batch = committed_marks(spark, marks).agg(F.max("last_id"), F.max("batch")).first()
         offset, batch = int(last_id or 0), int(last_batch) + 1
     chunk = pending_files(lines, table).orderBy("first_line")
     if max_files:
@@ -43,15 +45,16 @@ def load_pending_files(lines: DataFrame, table: str, max_files: int | None = Non
     files = chunk.count()
     if files == 0:
         return 0
+    attempt = new_attempt()
     chosen = lines.join(F.broadcast(chunk) if max_files else chunk, "file_name", "left_semi")
     rows = event_rows(chosen).withColumn("funding_id", F.col("funding_id") + F.lit(offset))
-    write_batch(rows, f"{table}/data", batch)
-    last = spark.read.parquet(f"{table}/data/batch={batch}").agg(F.max("funding_id")).first()[0]
-    done = chunk.withColumn("last_id", F.lit(int(last if last is not None else offset)))
-    write_batch(done.coalesce(1), manifest, batch)
+    target = write_batch(rows, f"{table}/data", batch, attempt)
+    write_batch(chunk, f"{table}/manifest", batch, attempt)
+    last = spark.read.parquet(target).agg(F.max("funding_id")).first()[0]
+    commit_batch(spark, marks, batch, attempt, last_id=int(last if last is not None else offset))
     return files
 
 
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
     """The committed funding rows."""
-    return committed(spark, f"{table}/data", f"{table}/manifest").select(*FUNDING_TABLE_COLUMNS)
+    return committed(spark, f"{table}/data", f"{table}/commits").select(*FUNDING_TABLE_COLUMNS)

@@ -103,7 +103,7 @@ def agency_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "agency-table")
     empty = L.latest_agencies(parsed).limit(0)
     merged = L.merge_agencies(empty, L.latest_agencies(parsed))
-    merged.write.mode("overwrite").parquet(table)
+    merged.write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 
@@ -211,7 +211,7 @@ def company_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = FO.company_dimension(read_table(spark, data_dir, "fund_rows"))
     accepted = accepted_company_rows(_company_rows(spark, data_dir))
     table = scratch_path(spark, "company-table")
-    L.merge_companies(dim, accepted).write.mode("overwrite").parquet(table)
+    L.merge_companies(dim, accepted).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 

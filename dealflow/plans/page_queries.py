@@ -53,7 +53,7 @@ def event_records(items: DataFrame) -> DataFrame:
 def run_event_page_extraction(pages: DataFrame, out_dir: str) -> dict:
     """Extract event records and append them to an event file (header, unquoted)."""
     paths = {"records": f"{out_dir}/event_records", "file": f"{out_dir}/events"}
-    event_records(P.extract_event_items(pages)).write.mode("overwrite").parquet(paths["records"])
+    event_records(P.extract_event_items(pages)).write.mode("errorifexists").parquet(paths["records"])
     records = pages.sparkSession.read.parquet(paths["records"])
     sinks.write_event_file(records, paths["file"])
     return paths
@@ -106,7 +106,7 @@ def agency_records(pages: DataFrame) -> DataFrame:
 def agency_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-field agency records from listing and detail pages, also written as an agency file."""
     out = scratch_path(spark, "agency-pages")
-    agency_records(_pages(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/records")
+    agency_records(_pages(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     sinks.write_agency_file(records, f"{out}/agencies")
     return records
@@ -141,7 +141,7 @@ def person_records(pages: DataFrame) -> DataFrame:
 def person_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven-field person records, also written as a quoted CSV with header."""
     out = scratch_path(spark, "person-pages")
-    person_records(_pages(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/records")
+    person_records(_pages(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     sinks.write_person_file(records, f"{out}/people")
     return records
@@ -163,6 +163,6 @@ def crawl_to_score_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "crawl-to-score")
     paths = run_event_page_extraction(_pages(spark, data_dir), out)
     scored = scored_page_events(spark.read.parquet(paths["records"]))
-    scored.drop("score").write.mode("overwrite").parquet(f"{out}/funding")
-    scored.write.mode("overwrite").parquet(f"{out}/score")
+    scored.drop("score").write.mode("errorifexists").parquet(f"{out}/funding")
+    scored.write.mode("errorifexists").parquet(f"{out}/score")
     return spark.read.parquet(f"{out}/score")

@@ -96,10 +96,10 @@ def run_recommender_job(ratings_raw: DataFrame, out_dir: str, k: int = 10) -> di
     rmse = R.training_rmse(R.predict(model, ratings)).first().asDict()
     paths = {"recommendations": f"{out_dir}/recommendations", "file": f"{out_dir}/recommendations.txt",
              "report": f"{out_dir}/report.json"}
-    R.recommend(model, k).write.mode("overwrite").parquet(paths["recommendations"])
+    R.recommend(model, k).write.mode("errorifexists").parquet(paths["recommendations"])
     write_recommendation_file(spark.read.parquet(paths["recommendations"]), paths["file"])
     report = {**summary, "rmse": rmse["rmse"]}
-    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode("errorifexists").text(
         paths["report"])
     return paths
 

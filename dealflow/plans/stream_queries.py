@@ -21,7 +21,7 @@ from dealflow.streaming.common import run_available, stream_parquet
 
 def _run(spark, data_dir, name, start):
     base = scratch_path(spark, f"stream-{name}")
-    source = stream_parquet(spark, table_path(data_dir, name), max_files_per_trigger=1)
+    source = stream_parquet(spark, table_path(data_dir, name))
     run_available(start(source, f"{base}/table", f"{base}/checkpoint"))
     return f"{base}/table"
 

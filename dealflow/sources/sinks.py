@@ -103,10 +103,10 @@ def edge_json(edges: DataFrame, keep: tuple = ()) -> DataFrame:
 
 
 def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False) -> None:
-    """Overwrite ``path`` with JSON lines (``trailing_comma`` mimics the legacy layout)."""
+    """Write JSON lines to the new folder ``path`` (``trailing_comma`` mimics the legacy layout)."""
     if trailing_comma:
         lines = lines.select(F.concat("value", F.lit(",")).alias("value"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_recommendation_file(recs: DataFrame, path: str) -> None:
@@ -118,4 +118,4 @@ def write_recommendation_file(recs: DataFrame, path: str) -> None:
     line = F.concat_ws(",", F.col("company_id").cast("string"), F.col("agency_id").cast("string"),
                        F.col("score").cast("string"))
     (recs.orderBy("company_id", "rank").select(line.alias("value"))
-     .coalesce(1).write.mode("overwrite").text(path))
+     .coalesce(1).write.mode("errorifexists").text(path))

@@ -1,8 +1,17 @@
-"""Shared plumbing for the streaming jobs: sources, idempotent batch sinks, runs."""
+"""Shared plumbing for the streaming jobs: sources, idempotent batch sinks, runs.
+
+A micro-batch (or an incremental load step) writes its rows to a fresh
+``batch=<id>/attempt=<uuid>`` folder and then a one-row commit mark to
+``commits/batch=<id>/attempt=<uuid>``.  Readers see only committed attempts,
+one per batch, so a write that stopped half-way is never read, and a batch
+that was already committed is skipped when it is replayed.  Nothing is ever
+deleted or overwritten.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +22,7 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Stream a Parquet folder (a landing directory) or a single Parquet file.
 
     The schema comes from the files already present; new files are picked up
-    oldest first, ``max_files_per_trigger`` at a time.
+    oldest first, ``max_files_per_trigger`` at a time (all at once by default).
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -26,24 +35,49 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``folder/batch=<id>``, replacing an earlier attempt of the same batch.
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
 
-    Replays of a batch after a restart therefore neither lose nor double rows.
-    """
-    target = f"{folder}/batch={batch_id}"
-    writer = df.write.mode("overwrite")
+
+def batch_path(folder: str, batch_id: int, attempt: str) -> str:
+    return f"{folder}/batch={batch_id}/attempt={attempt}"
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int, attempt: str, fmt: str = "parquet") -> str:
+    """Write one batch attempt to its own fresh folder."""
+    target = batch_path(folder, batch_id, attempt)
+    writer = df.write.mode("errorifexists")
     if fmt == "text":
         writer.text(target)
     else:
         writer.parquet(target)
+    return target
+
+
+def is_committed(spark: SparkSession, marks: str, batch_id: int) -> bool:
+    return folder_exists(spark, f"{marks}/batch={batch_id}")
+
+
+def commit_batch(spark: SparkSession, marks: str, batch_id: int, attempt: str, **values) -> None:
+    """Write the commit mark of a batch attempt (with optional values such as the last id)."""
+    cols = {"committed": True, **values}
+    schema = ", ".join(f"{k} {'boolean' if isinstance(v, bool) else 'long'}" for k, v in cols.items())
+    mark = spark.createDataFrame([tuple(cols.values())], schema)
+    write_batch(mark.coalesce(1), marks, batch_id, attempt)
+
+
+def committed_marks(spark: SparkSession, marks: str) -> DataFrame:
+    """One commit mark per batch (the latest attempt if a batch was ever committed twice)."""
+    all_marks = spark.read.parquet(marks)
+    return (all_marks.groupBy("batch").agg(F.max_by(F.struct(*all_marks.columns), "attempt").alias("m"))
+            .select("m.*"))
 
 
 def committed(spark: SparkSession, data: str, marks: str) -> DataFrame:
-    """Rows of ``data`` whose batch has a commit mark in ``marks`` (partial batches stay hidden)."""
+    """Rows of ``data`` written by the committed attempt of their batch."""
     rows = spark.read.parquet(data)
-    done = spark.read.parquet(marks).select("batch").distinct()
-    return rows.join(done, "batch", "left_semi")
+    done = committed_marks(spark, marks).select("batch", "attempt")
+    return rows.join(done, ["batch", "attempt"], "left_semi")
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -2,10 +2,10 @@
 
 Every job reads a stream of Parquet files, keeps its progress (and any
 aggregation state) in a checkpoint folder, and writes each micro-batch
-idempotently: a replayed batch overwrites its own ``batch=<id>`` folder, and
-a batch becomes visible to readers only once its commit mark is written.  A
-stopped job restarted on the same checkpoint therefore neither loses nor
-repeats input.
+idempotently (see ``streaming.common``): a batch attempt goes to its own
+folder, becomes visible only with its commit mark, and a replay of a batch
+that was already committed is skipped.  A stopped job restarted on the same
+checkpoint therefore neither loses nor repeats input.
 
 Running aggregates (agency counts, vertex degrees) use Spark's stateful
 ``groupBy`` in update mode; the state holds one row per agency or vertex.
@@ -29,7 +29,8 @@ from dealflow.plans.page_queries import event_records
 from dealflow.sources import event_lines as E
 from dealflow.sources import sinks
 from dealflow.sources.pages import extract_event_items
-from dealflow.streaming.common import committed, folder_exists, write_batch
+from dealflow.streaming.common import (commit_batch, committed, committed_marks, folder_exists, is_committed,
+                                       new_attempt, write_batch)
 
 
 # -- event lines -> funding table --------------------------------------------------
@@ -43,17 +44,18 @@ def start_event_load(lines: DataFrame, table: str, checkpoint: str, available_no
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = event_rows(batch)
-        offset = 0
         marks = f"{table}/commits"
+        if is_committed(spark, marks, batch_id):
+            return
+        offset = 0
         if folder_exists(spark, marks):
-            before = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("last_id")).first()[0]
+            before = committed_marks(spark, marks).where(F.col("batch") < batch_id).agg(F.max("last_id")).first()[0]
             offset = before or 0
-        shifted = rows.withColumn("funding_id", F.col("funding_id") + F.lit(offset))
-        write_batch(shifted, f"{table}/data", batch_id)
-        last = spark.read.parquet(f"{table}/data/batch={batch_id}").agg(F.max("funding_id")).first()[0]
-        mark = spark.createDataFrame([(int(last if last is not None else offset),)], "last_id long")
-        write_batch(mark.coalesce(1), marks, batch_id)
+        attempt = new_attempt()
+        rows = event_rows(batch).withColumn("funding_id", F.col("funding_id") + F.lit(offset))
+        target = write_batch(rows, f"{table}/data", batch_id, attempt)
+        last = spark.read.parquet(target).agg(F.max("funding_id")).first()[0]
+        commit_batch(spark, marks, batch_id, attempt, last_id=int(last if last is not None else offset))
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -73,16 +75,26 @@ def start_agency_counts(funding: DataFrame, table: str, checkpoint: str, availab
         F.count(F.lit(1)).alias("invest_count"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{table}/updates", batch_id)
+        _save_once(batch, batch_id, table)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _save_once(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Append a batch of updated aggregate rows unless the batch is already committed."""
+    spark = batch.sparkSession
+    if is_committed(spark, f"{table}/commits", batch_id):
+        return
+    attempt = new_attempt()
+    write_batch(batch, f"{table}/updates", batch_id, attempt)
+    commit_batch(spark, f"{table}/commits", batch_id, attempt)
+
+
 def read_agency_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current count per agency: its update from the latest batch."""
-    updates = spark.read.parquet(f"{table}/updates")
+    updates = committed(spark, f"{table}/updates", f"{table}/commits")
     return updates.groupBy("agency_name").agg(F.max_by("invest_count", "batch").alias("invest_count"))
 
 
@@ -95,7 +107,7 @@ def start_graph_degrees(lines: DataFrame, table: str, checkpoint: str, min_inves
     degrees = G.named_degrees(pairs)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{table}/updates", batch_id)
+        _save_once(batch, batch_id, table)
 
     writer = degrees.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -104,7 +116,7 @@ def start_graph_degrees(lines: DataFrame, table: str, checkpoint: str, min_inves
 
 def read_graph_degrees(spark: SparkSession, table: str) -> DataFrame:
     """Latest degrees per vertex, numbered by name order over the current vertex set."""
-    updates = spark.read.parquet(f"{table}/updates")
+    updates = committed(spark, f"{table}/updates", f"{table}/commits")
     latest = updates.groupBy("name").agg(F.max_by(F.struct("out_degree", "in_degree"), "batch").alias("d"))
     vertices = latest.select("name", "d.out_degree", "d.in_degree")
     return dense_index(vertices, ["name"], "vertex_id").select("vertex_id", "name", "out_degree", "in_degree")
@@ -129,12 +141,15 @@ def start_page_extraction(pages: DataFrame, table: str, checkpoint: str, availab
     records = event_records(extract_event_items(pages))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{table}/records", batch_id)
-        saved = batch.sparkSession.read.parquet(f"{table}/records/batch={batch_id}")
+        spark = batch.sparkSession
+        if is_committed(spark, f"{table}/commits", batch_id):
+            return
+        attempt = new_attempt()
+        saved = spark.read.parquet(write_batch(batch, f"{table}/records", batch_id, attempt))
         lines = sinks.event_record_lines(saved)
-        sinks.write_headed_lines(lines, EVENT_HEADER, f"{table}/events/batch={batch_id}", mode="overwrite")
-        mark = batch.sparkSession.createDataFrame([(True,)], "done boolean")
-        write_batch(mark.coalesce(1), f"{table}/commits", batch_id)
+        sinks.write_headed_lines(lines, EVENT_HEADER, f"{table}/events/batch={batch_id}/attempt={attempt}",
+                                 mode="errorifexists")
+        commit_batch(spark, f"{table}/commits", batch_id, attempt)
 
     writer = records.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -143,4 +158,4 @@ def start_page_extraction(pages: DataFrame, table: str, checkpoint: str, availab
 
 def read_page_records(spark: SparkSession, table: str) -> DataFrame:
     """Committed event records of a streamed page extraction."""
-    return committed(spark, f"{table}/records", f"{table}/commits").drop("batch")
+    return committed(spark, f"{table}/records", f"{table}/commits").drop("batch", "attempt")

@@ -21,7 +21,8 @@ def test_restartable_load_survives_a_partial_batch(spark, data_root, workdir):
     table = os.path.join(workdir, "funding")
     assert load_pending_files(lines, table, max_files=1) == 1
     # A stopped load: data of the next batch written, its manifest never committed.
-    write_batch(event_rows(lines).limit(5), f"{table}/data", 1)
+    write_batch(event_rows(lines).limit(5), f"{table}/data", 1, "stopped")
+    write_batch(lines.select("file_name").distinct(), f"{table}/manifest", 1, "stopped")
     assert len(_rows(read_loaded_table(spark, table))) < len(expected)
     while load_pending_files(lines, table, max_files=1):
         pass
