@@ -1,5 +1,7 @@
 """Rendered page templates give back the rows they were rendered from."""
 
+# All markup below - names, phone numbers, addresses and sites - is made up for the test.
+
 from dealflow.sources import pages as P
 
 EVENT_PAGE = """<html><body><ul class="list-main-eventset"><li>column titles</li></ul>

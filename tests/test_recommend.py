@@ -12,6 +12,7 @@ from dealflow.operators import recommend as R
 
 @pytest.fixture(scope="module")
 def ratings(spark):
+    # Random ratings made up for the test, with repeated pairs.
     rnd = random.Random(3)
     rows = []
     for c in range(1, 41):

@@ -14,6 +14,7 @@ from dealflow.sources.tally import agency_tally
 from dealflow.sources.text_files import read_ratings_csv, read_text_lines
 from dealflow.sources.workbooks import read_company_workbooks, workbook_rows
 
+# Event lines, ratings, workbooks and recommendations below are made up for the test.
 HEADER = "fund_time,company_name,sector,round_rank,location,fund_amount,investors,link"
 
 
