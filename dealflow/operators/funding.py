@@ -142,3 +142,20 @@ def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame) ->
             .join(adim, rows.agency_name == adim._an)
             .select(F.col("id").alias("funding_id"), "company_id", "agency_id", "score"))
 
+
+
+def activity_by_year(scored: DataFrame) -> DataFrame:
+    """Per deal year (null for undated rows): rows, events, companies, agencies, placeholder rows, mean score.
+
+    Years are few, so every group is large; all measures are combinable
+    (counts, distinct counts through partial aggregation, sums for the mean),
+    so no group is ever gathered in one place.
+    """
+    agency = F.col("agency_name")
+    return (scored.groupBy(F.year("fund_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("inf_from").alias("events"),
+        F.countDistinct("company_name").alias("companies"),
+        F.countDistinct(F.when(agency != F.lit(""), agency)).alias("agencies"),
+        F.count(F.when(agency == F.lit(PLACEHOLDER_AGENCY), F.lit(1))).alias("placeholder_rows"),
+        F.avg("score").alias("mean_score")))

@@ -212,6 +212,23 @@ FROM scored WHERE company_name IS NOT NULL GROUP BY company_name
 """
 
 
+def deal_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal activity per year: rows, events, companies, agencies, undisclosed-investor rows, mean score."""
+    return FO.activity_by_year(_scored(spark, data_dir))
+
+
+DEAL_ACTIVITY_BY_YEAR_SQL = f"""
+WITH {TALLY_CTE}, {scored_cte()}
+SELECT year(fund_time) AS year, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT inf_from) AS BIGINT) AS events,
+       CAST(count(DISTINCT company_name) AS BIGINT) AS companies,
+       CAST(count(DISTINCT CASE WHEN agency_name <> '' THEN agency_name END) AS BIGINT) AS agencies,
+       CAST(count(CASE WHEN agency_name = '投资方未透露' THEN 1 END) AS BIGINT) AS placeholder_rows,
+       avg(score) AS mean_score
+FROM scored GROUP BY year(fund_time)
+"""
+
+
 # -- keys -------------------------------------------------------------------------
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
