@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.scoring import round_score
 from dealflow.functions.text import PLACEHOLDER_AGENCY, char_count, trim_ascii
 from dealflow.operators.keys import first_seen_ids
+from dealflow.operators.skew import lookup_join
 
 FUNDING_COLUMNS = ("agency_name", "leaderorfollow", "company_name", "fund_amount", "round_rank",
                    "fund_time", "inf_from", "project")
@@ -133,13 +134,18 @@ def company_summary(scored: DataFrame) -> DataFrame:
         F.avg("score").alias("mean_score")))
 
 
-def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame) -> DataFrame:
-    """``(funding_id, company_id, agency_id, score)`` for rows with both names."""
+def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame,
+               hot_companies: list | None = None, hot_agencies: list | None = None) -> DataFrame:
+    """``(funding_id, company_id, agency_id, score)`` for rows with both names.
+
+    Pass the hot names of the funding scan (``operators.skew.hot_keys``) to
+    skip re-deriving them from the scored rows.
+    """
     rows = scored.where(F.col("company_name").isNotNull() & F.col("agency_name").isNotNull())
     cdim = companies.select(F.col("company_id"), F.col("name").alias("_cn"))
     adim = agencies.select(F.col("agency_id"), F.col("agency_name").alias("_an"))
-    return (rows.join(cdim, rows.company_name == cdim._cn)
-            .join(adim, rows.agency_name == adim._an)
+    with_company = lookup_join(rows, cdim, "company_name", "_cn", "inner", hot=hot_companies)
+    return (lookup_join(with_company, adim, "agency_name", "_an", "inner", hot=hot_agencies)
             .select(F.col("id").alias("funding_id"), "company_id", "agency_id", "score"))
 
 

@@ -12,9 +12,10 @@ Scale notes:
   combined inside each scan task before it is shuffled;
 * vertex ids are dense via a range exchange (see ``operators.keys``), never
   a single-partition window;
-* only the top-``k`` hub list - at most ``k`` rows - is broadcast; the vertex
-  table is joined with a shuffle join that AQE may turn into a broadcast once
-  it has measured the real size.
+* only the top-``k`` hub list - at most ``k`` rows - is broadcast; edges are
+  aggregated before they are named by id, and the vertex table is joined with
+  a shuffle join that AQE may broadcast once it has measured the real size
+  or split where one name still dominates a partition.
 """
 
 from __future__ import annotations
@@ -79,13 +80,12 @@ def vertex_degrees(pairs: DataFrame) -> DataFrame:
 def graph_edges(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(src_id, dst_id, multiplicity)``: pairs aggregated first, then named by id."""
     counted = pairs.groupBy("agency_name", "company_name").agg(F.count(F.lit(1)).alias("multiplicity"))
-    ids = vertices.select("vertex_id", "name")
-    return (counted
-            .join(ids.withColumnRenamed("vertex_id", "src_id").withColumnRenamed("name", "agency_name"),
-                  "agency_name")
-            .join(ids.withColumnRenamed("vertex_id", "dst_id").withColumnRenamed("name", "company_name"),
-                  "company_name")
-            .select("src_id", "dst_id", "multiplicity"))
+    src = vertices.select(F.col("vertex_id").alias("src_id"), F.col("name").alias("_src"))
+    dst = vertices.select(F.col("vertex_id").alias("dst_id"), F.col("name").alias("_dst"))
+    # Pairs are aggregated first, so a hub agency contributes one row per company it funded; a hub
+    # that still dominates a partition is split by AQE's skew-join handling.
+    named = counted.join(src, counted.agency_name == src._src)
+    return named.join(dst, named.company_name == dst._dst).select("src_id", "dst_id", "multiplicity")
 
 
 def rank_by_degree(vertices: DataFrame, degree: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The count lookup is an equi-join on the exact agency name.  The count table
 has one row per name; the funding side can be dominated by one name (the
-"investor undisclosed" placeholder), which AQE's skew-join handling splits,
-or which disappears entirely when AQE measures the count side small enough
-to broadcast.  No window is partitioned by agency.
+"investor undisclosed" placeholder), so the join splits hot names off and
+joins them against a broadcast of their few count rows
+(``operators.skew.lookup_join``).  No window is partitioned by agency.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.scoring import activity_score, deal_score, era_score, round_score
+from dealflow.operators.skew import lookup_join
 
 
-def attach_counts(funding: DataFrame, counts: DataFrame, default: int = 1) -> DataFrame:
+def attach_counts(funding: DataFrame, counts: DataFrame, default: int = 1, hot: list | None = None) -> DataFrame:
     """Add ``c``: the exact-name count, ``default`` when unknown or the name is null."""
     lookup = counts.select(F.col("agency_name").alias("_cname"), F.col("invest_count").alias("_count"))
-    joined = funding.join(lookup, funding.agency_name == lookup._cname, "left")
+    joined = lookup_join(funding, lookup, "agency_name", "_cname", "left", hot=hot)
     return joined.withColumn("c", F.coalesce(F.col("_count"), F.lit(default)).cast("long")).drop("_cname", "_count")
 
 
-def score_rows(funding: DataFrame, counts: DataFrame) -> DataFrame:
+def score_rows(funding: DataFrame, counts: DataFrame, hot: list | None = None) -> DataFrame:
     """Add ``activity``, ``round_score``, ``era`` and ``score`` to each funding row."""
-    with_c = attach_counts(funding, counts)
+    with_c = attach_counts(funding, counts, hot=hot)
     return (with_c
             .withColumn("activity", activity_score("c"))
             .withColumn("round_score", round_score("round_rank"))

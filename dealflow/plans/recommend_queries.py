@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dealflow.operators import funding as FO
 from dealflow.operators import recommend as R
 from dealflow.operators.scoring import agency_investment_counts, score_rows
+from dealflow.operators.skew import hot_keys
 from dealflow.session import read_table, scratch_path
 from dealflow.sources.sinks import write_recommendation_file
 from dealflow.sources.tally import agency_tally
@@ -115,8 +116,9 @@ def funding_recommendations_named(spark: SparkSession, data_dir: str) -> DataFra
     funding = read_table(spark, data_dir, "fund_rows")
     companies = FO.company_dimension(funding)
     agencies = FO.agency_dictionary(funding)
-    scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")))
-    ratings = FO.rated_rows(scored, companies, agencies).select("company_id", "agency_id", "score")
+    hot_a, hot_c = hot_keys(funding, "agency_name"), hot_keys(funding, "company_name")
+    scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")), hot=hot_a)
+    ratings = FO.rated_rows(scored, companies, agencies, hot_c, hot_a).select("company_id", "agency_id", "score")
     recs = R.recommend(R.train(ratings), 10)
     cnames = companies.select("company_id", F.col("name").alias("company_name"))
     anames = agencies.select("agency_id", "agency_name")

@@ -136,3 +136,17 @@ def test_decode_ids(spark):
     df = spark.createDataFrame([(1,), (2,), (7,)], "v long")
     got = {r.v: r.label for r in G.decode_ids(df, vertices, "v", "label").collect()}
     assert got == {1: "Ash", 2: "Kite", 7: ""}
+
+
+def test_lookup_join_with_a_hot_key(spark):
+    from dealflow.operators.skew import hot_keys, lookup_join
+    # Made-up rows for the test: one name holds a third of them, a few names are null.
+    rows = [(i, "hot" if i % 3 == 0 else (None if i % 50 == 1 else f"n{i % 40}")) for i in range(3000)]
+    big = spark.createDataFrame(rows, "id long, name string")
+    lookup = spark.createDataFrame([("hot", 1), ("n1", 2), ("n7", 3), ("absent", 4)], "k string, v long")
+    assert "hot" in hot_keys(big, "name", 0.05)
+    plain = sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k, "left").collect())
+    split = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "left", support=0.05).collect())
+    assert split == plain
+    inner = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "inner", support=0.05).collect())
+    assert inner == sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k).collect())
