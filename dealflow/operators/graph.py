@@ -13,9 +13,9 @@ Scale notes:
 * vertex ids are dense via a range exchange (see ``operators.keys``), never
   a single-partition window;
 * only the top-``k`` hub list - at most ``k`` rows - is broadcast; edges are
-  aggregated before they are named by id, and the vertex table is joined with
-  a shuffle join that AQE may broadcast once it has measured the real size
-  or split where one name still dominates a partition.
+  aggregated before they are named by id, and hub names (more than 1% of all
+  edges, read exactly from the materialized degree table) are salted in the
+  name -> id joins (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.text import trim_ascii
 from dealflow.operators.keys import dense_index
+from dealflow.operators.skew import lookup_join
 
 
 def _pieces(investors) -> "F.Column":
@@ -82,10 +83,17 @@ def graph_edges(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     counted = pairs.groupBy("agency_name", "company_name").agg(F.count(F.lit(1)).alias("multiplicity"))
     src = vertices.select(F.col("vertex_id").alias("src_id"), F.col("name").alias("_src"))
     dst = vertices.select(F.col("vertex_id").alias("dst_id"), F.col("name").alias("_dst"))
-    # Pairs are aggregated first, so a hub agency contributes one row per company it funded; a hub
-    # that still dominates a partition is split by AQE's skew-join handling.
-    named = counted.join(src, counted.agency_name == src._src)
-    return named.join(dst, named.company_name == dst._dst).select("src_id", "dst_id", "multiplicity")
+    # Pairs are aggregated first, so a hub contributes one row per partner; hubs are salted in the
+    # name -> id joins, found exactly from the (already materialized) degree table.
+    named = lookup_join(counted, src, "agency_name", "_src", "inner", hot=hub_names(vertices, "out_degree"))
+    return (lookup_join(named, dst, "company_name", "_dst", "inner", hot=hub_names(vertices, "in_degree"))
+            .select("src_id", "dst_id", "multiplicity"))
+
+
+def hub_names(vertices: DataFrame, degree: str, share: float = 0.01) -> list:
+    """Names whose ``degree`` exceeds ``share`` of all edges (at most ``1 / share`` names)."""
+    total = vertices.agg(F.sum(degree)).first()[0] or 0
+    return [r.name for r in vertices.where(F.col(degree) > share * total).select("name").collect()]
 
 
 def rank_by_degree(vertices: DataFrame, degree: str) -> DataFrame:
