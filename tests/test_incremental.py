@@ -70,3 +70,37 @@ def test_streamed_page_extraction_equals_batch(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert _rows(stream_queries.streaming_page_extraction(spark, data_dir)) == _rows(
         page_queries.event_page_extraction(spark, data_dir))
+
+
+def test_streamed_degrees_and_scores_across_a_restart(spark, data_root, workdir):
+    from dealflow.operators.scoring import score_rows
+    from dealflow.plans import graph_queries
+    from dealflow.sources.tally import agency_tally
+    data_dir = os.path.join(data_root, "sf0.01")
+    lines = read_table(spark, data_dir, "event_lines")
+    landing = os.path.join(workdir, "lines")
+    files = [r.file_name for r in lines.groupBy("file_name").agg(F.min("line_id").alias("m")).orderBy("m").collect()]
+    table, ckpt = os.path.join(workdir, "deg"), os.path.join(workdir, "deg-ckpt")
+
+    def land(names, start):
+        for i, name in enumerate(names, start=start):
+            lines.where(F.col("file_name") == name).coalesce(1).write.parquet(os.path.join(landing, f"part={i:04d}"))
+
+    def source():
+        return spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(landing).drop("part")
+
+    land(files[:3], 0)
+    run_available(jobs.start_graph_degrees(source(), table, ckpt))
+    land(files[3:], 3)
+    run_available(jobs.start_graph_degrees(source(), table, ckpt))
+    assert _rows(jobs.read_graph_degrees(spark, table)) == _rows(graph_queries.graph_vertex_degrees(spark, data_dir))
+
+    funding = read_table(spark, data_dir, "fund_rows")
+    counts = agency_tally(read_table(spark, data_dir, "tally_lines"))
+    scores, sckpt = os.path.join(workdir, "scores"), os.path.join(workdir, "scores-ckpt")
+    run_available(jobs.start_funding_scores(stream_parquet(spark, os.path.join(data_dir, "fund_rows.parquet")),
+                                            counts, scores, sckpt))
+    run_available(jobs.start_funding_scores(stream_parquet(spark, os.path.join(data_dir, "fund_rows.parquet")),
+                                            counts, scores, sckpt))
+    expected = score_rows(funding, counts).select("id", "activity", "round_score", "era", "score")
+    assert _rows(spark.read.parquet(scores)) == _rows(expected)
