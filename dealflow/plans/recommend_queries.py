@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealflow.operators import funding as FO
 from dealflow.operators import recommend as R
 from dealflow.operators.scoring import agency_investment_counts, score_rows
-from dealflow.operators.skew import hot_keys
+from dealflow.operators.skew import hot_keys, lookup_join
 from dealflow.session import read_table, scratch_path
 from dealflow.sources.sinks import write_recommendation_file
 from dealflow.sources.tally import agency_tally
@@ -119,10 +119,14 @@ def funding_recommendations_named(spark: SparkSession, data_dir: str) -> DataFra
     hot_a, hot_c = hot_keys(funding, "agency_name"), hot_keys(funding, "company_name")
     scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")), hot=hot_a)
     ratings = FO.rated_rows(scored, companies, agencies, hot_c, hot_a).select("company_id", "agency_id", "score")
-    recs = R.recommend(R.train(ratings), 10)
-    cnames = companies.select("company_id", F.col("name").alias("company_name"))
-    anames = agencies.select("agency_id", "agency_name")
-    return (recs.join(cnames, "company_id").join(anames, "agency_id")
+    table = scratch_path(spark, "named-recommendations")
+    R.recommend(R.train(ratings), 10).write.parquet(table)
+    recs = spark.read.parquet(table)
+    cnames = companies.select(F.col("company_id").alias("_cid"), F.col("name").alias("company_name"))
+    anames = agencies.select(F.col("agency_id").alias("_aid"), "agency_name")
+    # An agency can be recommended to most companies, so its id is salted in the name join.
+    named = lookup_join(recs, anames, "agency_id", "_aid", "inner", hot=hot_keys(recs, "agency_id"))
+    return (named.join(cnames, named.company_id == cnames._cid)
             .select("company_name", "rank", "agency_name", "score"))
 
 

@@ -79,3 +79,23 @@ def test_rating_summary_and_checks(spark):
     with pytest.raises(Exception):
         R.check_ratings(bad).collect()
     assert R.check_ratings(df).count() == 3
+
+
+def test_named_recommendations_cover_every_rated_company(spark, data_root):
+    import os
+
+    from dealflow.plans import funding_queries, recommend_queries
+    data_dir = os.path.join(data_root, "sf0.001")
+    ratings = funding_queries.ratings_from_scores(spark, data_dir)
+    dims = funding_queries.company_dimension(spark, data_dir)
+    rated = {r.name for r in dims.join(ratings.select("company_id").distinct(), "company_id").collect()}
+    agencies = ratings.select("agency_id").distinct().count()
+    by_company = {}
+    for r in recommend_queries.funding_recommendations_named(spark, data_dir).collect():
+        by_company.setdefault(r.company_name, []).append(r)
+    assert set(by_company) == rated
+    for rows in by_company.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, min(10, agencies) + 1))
+        assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
+        assert len({r.agency_name for r in rows}) == len(rows)
