@@ -254,7 +254,8 @@ def _edge_rows(edges: DataFrame, view: str, src: str, dst: str) -> DataFrame:
                         F.col(dst).cast("string").alias("target_id"))
 
 
-def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: int = 0) -> dict:
+def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: int = 0,
+                            trailing_comma: bool = False) -> dict:
     """The graph job: syndicated graph, top-``k`` hubs both ways, four JSON-lines files.
 
     The export rows are written once as Parquet, and the four files are
@@ -280,7 +281,7 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
     links = sinks.edge_json(saved.where(F.col("element") == "edge"), keep=("view",))
     files = (nodes.withColumn("element", F.lit("nodes")).unionByName(links.withColumn("element", F.lit("edges"))))
     # One write renders all four files: json/view=<agency|company>/element=<nodes|edges>/.
-    files.write.mode("errorifexists").partitionBy("view", "element").text(paths["json"])
+    sinks.write_json_lines(files, paths["json"], trailing_comma, partition_by=("view", "element"))
     for view in ("agency", "company"):
         for element in ("nodes", "edges"):
             paths[f"{view}_{element}"] = f"{paths['json']}/view={view}/element={element}"
@@ -304,7 +305,8 @@ SELECT 'company', 'edge', NULL, NULL, 1, CAST(source_id AS VARCHAR), CAST(target
 """)
 
 
-def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: float = 120.0) -> dict:
+def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: float = 120.0,
+                          trailing_comma: bool = False) -> dict:
     """Whole syndicated graph as a node file (sized by out-degree) and an edge file."""
     spark = lines.sparkSession
     pairs = G.event_pairs(E.strict_events(lines), min_investors=2)
@@ -323,7 +325,7 @@ def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: f
     saved = spark.read.parquet(paths["rows"])
     files = (sinks.node_json(saved.where(F.col("element") == "node"), seed).withColumn("element", F.lit("nodes"))
              .unionByName(sinks.edge_json(saved.where(F.col("element") == "edge")).withColumn("element", F.lit("edges"))))
-    files.write.mode("errorifexists").partitionBy("element").text(paths["json"])
+    sinks.write_json_lines(files, paths["json"], trailing_comma, partition_by=("element",))
     paths["nodes"], paths["edges"] = f"{paths['json']}/element=nodes", f"{paths['json']}/element=edges"
     return paths
 

@@ -102,11 +102,14 @@ def edge_json(edges: DataFrame, keep: tuple = ()) -> DataFrame:
     )).alias("value"))
 
 
-def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False) -> None:
-    """Write JSON lines to the new folder ``path`` (``trailing_comma`` mimics the legacy layout)."""
+def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False, partition_by: tuple = ()) -> None:
+    """Write JSON lines (``value``) to the new folder ``path``, one sub-folder per ``partition_by`` value.
+
+    ``trailing_comma`` ends every line with ``,`` as older consumers of these files expect.
+    """
     if trailing_comma:
-        lines = lines.select(F.concat("value", F.lit(",")).alias("value"))
-    lines.write.mode("errorifexists").text(path)
+        lines = lines.withColumn("value", F.concat("value", F.lit(",")))
+    lines.write.mode("errorifexists").partitionBy(*partition_by).text(path)
 
 
 def write_recommendation_file(recs: DataFrame, path: str) -> None:

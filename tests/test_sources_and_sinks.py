@@ -157,3 +157,21 @@ def test_conform_to_tables(spark):
     assert [r.k for r in accepted(out).collect()] == [1]
     assert rejected(out).count() == 2
     assert out.columns[1:4] == ["name", "telephone", "address"]
+
+
+def test_graph_job_writes_four_json_files(spark, data_root, workdir):
+    from dealflow.plans.graph_queries import run_syndicate_graph_job
+    from dealflow.session import read_table
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "event_lines")
+    paths = run_syndicate_graph_job(lines, os.path.join(workdir, "graph"), trailing_comma=True)
+    rows = spark.read.parquet(paths["rows"])
+    for view in ("agency", "company"):
+        nodes = [json.loads(r.value.rstrip(",")) for r in spark.read.text(paths[f"{view}_nodes"]).collect()]
+        edges = [json.loads(r.value.rstrip(",")) for r in spark.read.text(paths[f"{view}_edges"]).collect()]
+        mine = rows.where(F.col("view") == view)
+        assert len(nodes) == mine.where(F.col("element") == "node").count() > 0
+        assert len(edges) == mine.where(F.col("element") == "edge").count() > 0
+        assert all(set(n) == {"color", "label", "attributes", "y", "x", "id", "size"} for n in nodes)
+        ids = {n["id"] for n in nodes}
+        assert all(e["sourceID"] in ids and e["targetID"] in ids for e in edges)
+    assert all(r.value.endswith(",") for r in spark.read.text(paths["agency_nodes"]).collect())
