@@ -60,21 +60,34 @@ def agency_dictionary(funding: DataFrame) -> DataFrame:
     return first_seen_ids(funding, "agency_name", "id", "agency_id", "first_funding_id")
 
 
-def rebuild_events(funding: DataFrame) -> DataFrame:
+def rebuild_events(funding: DataFrame, partitions: int | None = None) -> DataFrame:
     """One record per ``inf_from``: the first row's fields and investors in id order.
 
-    The investor list of an event is one output value, so it is gathered per
-    event; partial aggregation still combines each event map-side first.
+    The investor string is built in two levels so that an event loaded very
+    many times is never gathered whole before the final concatenation: rows
+    are range-partitioned on ``(inf_from, id)`` (a hot event spreads over
+    several partitions), each partition joins its stretch of an event's names
+    in id order, and the final step joins at most one piece per partition,
+    ordered by each piece's first id.
     """
     rows = funding.where(F.col("inf_from").isNotNull())
     first = F.min_by(F.struct("company_name", "round_rank", "fund_time", "fund_amount", "project"), "id")
-    names = F.collect_list(F.struct(F.col("id"), F.coalesce("agency_name", F.lit("")).alias("n")))
-    grouped = rows.groupBy("inf_from").agg(
-        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"), first.alias("f"), names.alias("names"))
-    return grouped.select(
+    heads = rows.groupBy("inf_from").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"),
+                                         first.alias("f"))
+    n = partitions or int(funding.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = (rows.select("inf_from", "id", F.coalesce("agency_name", F.lit("")).alias("n"))
+             .repartitionByRange(n, "inf_from", "id")
+             .withColumn("_part", F.spark_partition_id()))
+    pieces = names.groupBy("inf_from", "_part").agg(
+        F.min("id").alias("_first"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "n"))), lambda s: s["n"]), ";")
+        .alias("_piece"))
+    joined = pieces.groupBy("inf_from").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_first", "_piece"))), lambda s: s["_piece"]),
+                     ";").alias("investors"))
+    return heads.join(joined, "inf_from").select(
         "inf_from", "first_id", "rows", "f.company_name", "f.round_rank", "f.fund_time", "f.fund_amount",
-        "f.project",
-        F.array_join(F.transform(F.array_sort("names"), lambda s: s["n"]), ";").alias("investors"))
+        "f.project", "investors")
 
 
 def round_table(funding: DataFrame) -> DataFrame:
