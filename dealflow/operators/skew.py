@@ -24,8 +24,13 @@ _SALT = "_salt"
 
 def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
     """Keys that may hold more than ``support`` of the rows (at most about ``1 / support``)."""
-    found = df.where(F.col(key).isNotNull()).stat.freqItems([key], support).first()
-    return [k for k in (found[0] if found is not None else []) if k is not None]
+    return hot_keys_of(df, [key], support)[key]
+
+
+def hot_keys_of(df: DataFrame, keys: list, support: float = 0.01) -> dict:
+    """:func:`hot_keys` for several columns in one pass over ``df``."""
+    found = df.stat.freqItems(list(keys), support).first()
+    return {k: [v for v in (found[i] if found is not None else []) if v is not None] for i, k in enumerate(keys)}
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, how: str = "left",

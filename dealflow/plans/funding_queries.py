@@ -14,7 +14,7 @@ from dealflow.functions.scoring import activity_score
 from dealflow.operators import funding as FO
 from dealflow.operators.scoring import agency_investment_counts as count_agencies
 from dealflow.operators.scoring import score_rows
-from dealflow.operators.skew import hot_keys
+from dealflow.operators.skew import hot_keys_of
 from dealflow.plans.sqlparts import trim_sql
 from dealflow.session import read_table, scratch_path
 from dealflow.sources.tally import agency_tally
@@ -251,7 +251,8 @@ AGENCY_ID_DICTIONARY_SQL = f"WITH {DIMENSIONS_CTE} SELECT * FROM agency_dim"
 def ratings_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored funding rows as recommender ratings with dense company and agency ids."""
     funding = _funding(spark, data_dir)
-    hot_a, hot_c = hot_keys(funding, "agency_name"), hot_keys(funding, "company_name")
+    hot = hot_keys_of(funding, ["agency_name", "company_name"])
+    hot_a, hot_c = hot["agency_name"], hot["company_name"]
     scored = score_rows(funding, _tally(spark, data_dir), hot=hot_a)
     return FO.rated_rows(scored, FO.company_dimension(funding), FO.agency_dictionary(funding), hot_c, hot_a)
 
@@ -270,7 +271,8 @@ def run_funding_score_job(funding: DataFrame, tally: DataFrame, out_dir: str) ->
     score), ``company`` (one row per company name) and ``quarantine`` (rows
     with a null agency or company name, with the reason).
     """
-    hot_a, hot_c = hot_keys(funding, "agency_name"), hot_keys(funding, "company_name")
+    hot = hot_keys_of(funding, ["agency_name", "company_name"])
+    hot_a, hot_c = hot["agency_name"], hot["company_name"]
     scored = score_rows(funding, tally, hot=hot_a)
     companies = FO.company_dimension(funding)
     rated = FO.rated_rows(scored, companies, FO.agency_dictionary(funding), hot_c, hot_a)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealflow.operators import funding as FO
 from dealflow.operators import recommend as R
 from dealflow.operators.scoring import agency_investment_counts, score_rows
-from dealflow.operators.skew import hot_keys, lookup_join
+from dealflow.operators.skew import hot_keys, hot_keys_of, lookup_join
 from dealflow.session import read_table, scratch_path
 from dealflow.sources.sinks import write_recommendation_file
 from dealflow.sources.tally import agency_tally
@@ -116,7 +116,8 @@ def funding_recommendations_named(spark: SparkSession, data_dir: str) -> DataFra
     funding = read_table(spark, data_dir, "fund_rows")
     companies = FO.company_dimension(funding)
     agencies = FO.agency_dictionary(funding)
-    hot_a, hot_c = hot_keys(funding, "agency_name"), hot_keys(funding, "company_name")
+    hot = hot_keys_of(funding, ["agency_name", "company_name"])
+    hot_a, hot_c = hot["agency_name"], hot["company_name"]
     scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")), hot=hot_a)
     ratings = FO.rated_rows(scored, companies, agencies, hot_c, hot_a).select("company_id", "agency_id", "score")
     table = scratch_path(spark, "named-recommendations")
