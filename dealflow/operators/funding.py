@@ -148,7 +148,7 @@ def company_summary(scored: DataFrame) -> DataFrame:
 
 
 def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame,
-               hot_companies: list | None = None, hot_agencies: list | None = None) -> DataFrame:
+               hot_companies=None, hot_agencies=None) -> DataFrame:
     """``(funding_id, company_id, agency_id, score)`` for rows with both names.
 
     Pass the hot names of the funding scan (``operators.skew.hot_keys``) to

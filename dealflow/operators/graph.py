@@ -85,8 +85,8 @@ def graph_edges(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     dst = vertices.select(F.col("vertex_id").alias("dst_id"), F.col("name").alias("_dst"))
     # Pairs are aggregated first, so a hub contributes one row per partner; hubs are salted in the
     # name -> id joins, found exactly from the (already materialized) degree table.
-    named = lookup_join(counted, src, "agency_name", "_src", "inner", hot=hub_names(vertices, "out_degree"))
-    return (lookup_join(named, dst, "company_name", "_dst", "inner", hot=hub_names(vertices, "in_degree"))
+    named = lookup_join(counted, src, "agency_name", "_src", "inner", hot=lambda: hub_names(vertices, "out_degree"))
+    return (lookup_join(named, dst, "company_name", "_dst", "inner", hot=lambda: hub_names(vertices, "in_degree"))
             .select("src_id", "dst_id", "multiplicity"))
 
 

@@ -3,7 +3,8 @@
 The funding rows are dominated by a few names - the "investor undisclosed"
 placeholder alone can hold a third of them.  A lookup join of such rows
 against a one-row-per-key table would send every row of the hot name to one
-reducer.  :func:`lookup_join` finds the hot keys of the big side with a
+reducer.  :func:`lookup_join` broadcasts a lookup whose counted size is
+within a bound; beyond it, it finds the hot keys of the big side with a
 one-pass frequent-items sketch (at most about ``1 / support`` keys, so the
 list is bounded), salts only those keys on the big side - each of their rows
 draws one of ``salts`` buckets - and repeats their lookup rows once per
@@ -34,15 +35,27 @@ def hot_keys_of(df: DataFrame, keys: list, support: float = 0.01) -> dict:
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, how: str = "left",
-                support: float = 0.01, hot: list | None = None, salts: int = 64) -> DataFrame:
-    """``big`` joined to ``lookup`` (one row per key) on ``big_key == lookup_key``, hot keys salted.
+                support: float = 0.01, hot=None, salts: int = 64,
+                broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``big`` joined to ``lookup`` (one row per key) on ``big_key == lookup_key``.
 
-    ``hot`` passes keys found earlier (for example on the scan ``big`` derives
-    from), which saves the sketch pass.  A streaming ``big`` side is joined
-    directly: each micro-batch is a bounded slice.
+    A lookup of at most ``broadcast_rows`` rows (counted, so the bound is
+    checked, not guessed) is broadcast and the big side is not shuffled at
+    all.  A larger lookup is joined with hot keys salted.  ``hot`` may pass
+    the hot keys, or a function that finds them (for example on the scan
+    ``big`` derives from), so the sketch pass runs only when it is needed.
+    A streaming ``big`` side is joined directly: each micro-batch is a
+    bounded slice.
     """
+    if big.isStreaming:
+        return big.join(lookup, big[big_key] == lookup[lookup_key], how)
+    if lookup.count() <= broadcast_rows:
+        small = F.broadcast(lookup)
+        return big.join(small, big[big_key] == small[lookup_key], how)
+    if callable(hot):
+        hot = hot()
     if hot is None:
-        hot = [] if big.isStreaming else hot_keys(big, big_key, support)
+        hot = hot_keys(big, big_key, support)
     if not hot:
         return big.join(lookup, big[big_key] == lookup[lookup_key], how)
     is_hot_big = F.col(big_key).isin(hot)

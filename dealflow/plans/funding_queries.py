@@ -251,8 +251,13 @@ AGENCY_ID_DICTIONARY_SQL = f"WITH {DIMENSIONS_CTE} SELECT * FROM agency_dim"
 def ratings_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored funding rows as recommender ratings with dense company and agency ids."""
     funding = _funding(spark, data_dir)
-    hot = hot_keys_of(funding, ["agency_name", "company_name"])
-    hot_a, hot_c = hot["agency_name"], hot["company_name"]
+    found = {}
+
+    def hot_names(key):
+        # Sketched once, on the funding scan, and only if a lookup is too large to broadcast.
+        return lambda: found.setdefault("k", hot_keys_of(funding, ["agency_name", "company_name"]))[key]
+
+    hot_a, hot_c = hot_names("agency_name"), hot_names("company_name")
     scored = score_rows(funding, _tally(spark, data_dir), hot=hot_a)
     return FO.rated_rows(scored, FO.company_dimension(funding), FO.agency_dictionary(funding), hot_c, hot_a)
 
@@ -271,8 +276,13 @@ def run_funding_score_job(funding: DataFrame, tally: DataFrame, out_dir: str) ->
     score), ``company`` (one row per company name) and ``quarantine`` (rows
     with a null agency or company name, with the reason).
     """
-    hot = hot_keys_of(funding, ["agency_name", "company_name"])
-    hot_a, hot_c = hot["agency_name"], hot["company_name"]
+    found = {}
+
+    def hot_names(key):
+        # Sketched once, on the funding scan, and only if a lookup is too large to broadcast.
+        return lambda: found.setdefault("k", hot_keys_of(funding, ["agency_name", "company_name"]))[key]
+
+    hot_a, hot_c = hot_names("agency_name"), hot_names("company_name")
     scored = score_rows(funding, tally, hot=hot_a)
     companies = FO.company_dimension(funding)
     rated = FO.rated_rows(scored, companies, FO.agency_dictionary(funding), hot_c, hot_a)

@@ -116,8 +116,13 @@ def funding_recommendations_named(spark: SparkSession, data_dir: str) -> DataFra
     funding = read_table(spark, data_dir, "fund_rows")
     companies = FO.company_dimension(funding)
     agencies = FO.agency_dictionary(funding)
-    hot = hot_keys_of(funding, ["agency_name", "company_name"])
-    hot_a, hot_c = hot["agency_name"], hot["company_name"]
+    found = {}
+
+    def hot_names(key):
+        # Sketched once, on the funding scan, and only if a lookup is too large to broadcast.
+        return lambda: found.setdefault("k", hot_keys_of(funding, ["agency_name", "company_name"]))[key]
+
+    hot_a, hot_c = hot_names("agency_name"), hot_names("company_name")
     scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")), hot=hot_a)
     ratings = FO.rated_rows(scored, companies, agencies, hot_c, hot_a).select("company_id", "agency_id", "score")
     table = scratch_path(spark, "named-recommendations")

@@ -146,7 +146,13 @@ def test_lookup_join_with_a_hot_key(spark):
     lookup = spark.createDataFrame([("hot", 1), ("n1", 2), ("n7", 3), ("absent", 4)], "k string, v long")
     assert "hot" in hot_keys(big, "name", 0.05)
     plain = sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k, "left").collect())
-    split = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "left", support=0.05).collect())
-    assert split == plain
-    inner = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "inner", support=0.05).collect())
-    assert inner == sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k).collect())
+    for limit in (0, 10):
+        # limit 0 forces the salted path, 10 the broadcast of the counted lookup.
+        split = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "left", support=0.05,
+                                                     broadcast_rows=limit).collect())
+        assert split == plain
+        inner = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "inner", support=0.05,
+                                                     broadcast_rows=limit).collect())
+        assert inner == sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k).collect())
+    salted = lookup_join(big, lookup, "name", "k", "left", hot=lambda: ["hot"], broadcast_rows=0)
+    assert sorted(tuple(r) for r in salted.collect()) == plain
