@@ -5,15 +5,17 @@ order.  Three orders filter here:
 
 1. by hash: each document keeps its first ``HEAD`` shingles.  Documents whose
    kept shingles mostly occur nowhere else cannot have a partner and drop out.
-2. by rarity among the kept shingles: only the rarest few of each document
-   open a candidate, so phrases that many documents share open none.
+2. by rarity: of the whole sets of the rest, only the rarest few shingles of
+   each document open a candidate, so phrases that many documents share open
+   none.
 3. by hash from the other end: candidates must also share one of their last
    ``TAIL`` shingles.
 
-What passes all three is verified on the whole sets.  Large groups are
-compared with one member per shingle first and joined up; only documents still
-apart are then compared with the rest, so a group of n copies costs about n
-comparisons and no group is ever gathered in one task.
+What passes all three is verified on the whole sets.  Each shingle's documents
+are first compared with the most typical one among them and joined up; only
+documents still apart are then compared with the rest, and only where their
+sizes and their unique shingles leave room for a link.  So a group of n copies
+costs about n comparisons, and no group is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -23,15 +25,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.tables import staged
 from dealflow.llm.word_arrays import byte_values, even_slices, scramble, windows, word_hashes
 
-HEAD, TAIL = 96, 32
+HEAD, TAIL = 64, 32
 #: Of HEAD random shingles of a large set, a partner at 0.8 shares fewer than this with a chance below 1e-15.
-SURE = 38
+SURE = 19
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
@@ -73,17 +75,20 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (one node of its component) for every node of the links ``a``, ``b``.
 
-    Each round every node moves to the neighbour of lowest hashed rank, which
-    removes a fixed share of the nodes; the hash differs by round, so chains
-    shrink as fast as stars.  No node gathers its neighbours in one task.
+    Each round every node moves to the neighbour with most neighbours (or
+    stays, if it has more), so a star falls together at once; a hash that
+    differs by round breaks ties, so chains shrink by a fixed share.  No node
+    gathers its neighbours in one task.
     """
     edges = staged(links.select("a", "b").where("a <> b").distinct(), "links")
     roots, number = None, 0
     while roots is None or not edges.isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(F.lit(number), c).alias("rank"), c.alias("to"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = staged(both.groupBy("a").agg(F.least(F.min(rank(F.col("b"))), F.first(rank(F.col("a")))).alias("m"))
-                       .select(F.col("a").alias("node"), F.col("m.to").alias("root")), "moves")
+        ranks = both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("links")).select("b", F.struct(
+            F.col("links"), F.xxhash64(F.lit(number), "b").alias("hash"), F.col("b").alias("to")).alias("rank"))
+        near = both.join(ranks, "b").select(F.col("a").alias("node"), "rank").unionByName(
+            ranks.select(F.col("b").alias("node"), "rank"))
+        moves = staged(near.groupBy("node").agg(F.max("rank")["to"].alias("root")), "moves")
         if roots is None:
             roots = moves
         else:
@@ -117,11 +122,13 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     nodes = staged(profiles.where("n > 0").groupBy("same").agg(
         F.min("id").alias("node"), F.first("n").alias("n"), F.first("head").alias("head"), F.first("tail").alias("tail")),
         "nodes")
-    openers = staged(_openers(nodes), "openers")
-    sets = staged(rows.join(openers.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    sets = staged(rows.join(_with_partners(nodes), "id", "left_semi")
                   .mapInArrow(_whole_sets, f"id {kind}, shingles array<long>"), "shingles")
-    first = openers.groupBy("token").agg(F.min("node").alias("b"), F.count("*").alias("docs")).where("docs > 1")
-    stars = openers.join(first, "token").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    openers = staged(_openers(sets), "openers")
+    typical = openers.groupBy("token").agg(F.min(F.struct("before", "node", "n")).alias("t"), F.count("*").alias("docs"))
+    stars = (openers.join(typical.where("docs > 1"), "token").where("node <> t.node")
+             .where(_may_link("n", "before", "t.n", "t.before"))
+             .select(F.col("node").alias("a"), F.col("t.node").alias("b")).distinct())
     links = staged(_verified(stars, nodes, sets, percent), "links")
     links = links.unionByName(_verified(_apart(openers, components(links)), nodes, sets, percent))
     found = components(links)
@@ -133,33 +140,52 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
-def _openers(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``token`` for the rarest kept shingles of each node that can have a partner."""
+def _with_partners(nodes: DataFrame) -> DataFrame:
+    """The ``id`` of each node whose first shingles occur elsewhere as often as a partner would need."""
     n, kept = F.col("n"), F.least("n", F.lit(HEAD))
-    # Kept shingles that any partner must share: all but the fifth it may lack; a larger partner's list may end earlier.
+    # A partner lacks at most a fifth of them; the list of a larger partner may end earlier.
     must = F.least(kept - F.floor(n / 5), F.when(5 * n > 4 * HEAD, HEAD - F.floor(n / 4)).otherwise(kept))
     posts = nodes.select("node", F.greatest(must, F.least(F.lit(SURE), kept - F.floor(kept / 5))).alias("must"),
                          F.explode("head").alias("token"))
+    often = posts.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1").select("token")
+    return (posts.join(often, "token").groupBy("node").agg(F.count("*").alias("shared"), F.min("must").alias("must"))
+            .where("shared >= must").select(F.col("node").alias("id")))
+
+
+def _openers(sets: DataFrame) -> DataFrame:
+    """The rarest shared shingles of each set: ``token``, ``node``, size ``n``, and how many rarer ones come ``before``."""
+    posts = sets.select(F.col("id").alias("node"), F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
     often = posts.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    shared = posts.join(often, "token").groupBy("node").agg(
-        F.first("must").alias("must"), F.array_sort(F.collect_list(F.struct("docs", "token"))).alias("shared"))
-    spare = F.size("shared") - F.col("must") + 1
-    return (shared.where(spare > 0).select("node", F.explode(F.slice("shared", F.lit(1), spare.cast("int"))).alias("x"))
-            .select("node", F.col("x.token").alias("token")))
+    shared = posts.join(often, "token").groupBy("node", "n").agg(
+        F.array_sort(F.collect_list(F.struct("docs", "token"))).alias("shared"))
+    unique = F.greatest(F.col("n") - F.size("shared"), F.lit(0))
+    # A partner lacks at most a fifth of the set, the unique shingles first of all.
+    spare = (F.floor(F.col("n") / 5) - F.col("unique") + 1).cast("int")
+    return (shared.withColumn("unique", unique).where(spare > 0)
+            .select("node", "n", "unique", F.posexplode(F.slice("shared", F.lit(1), spare)))
+            .select(F.col("col.token").alias("token"), "node", "n", (F.col("unique") + F.col("pos")).alias("before")))
+
+
+def _may_link(n_a: str, before_a: str, n_b: str, before_b: str) -> Column:
+    """Whether sets of these sizes can overlap by 80 percent if this is their first common shingle by rarity.
+
+    Each then lacks all that come before it in the other's order.
+    """
+    n_a, before_a, n_b, before_b = map(F.col, (n_a, before_a, n_b, before_b))
+    return (9 * before_a <= 5 * n_a - 4 * n_b) & (9 * before_b <= 5 * n_b - 4 * n_a)
 
 
 def _apart(openers: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs that share an opener but no component: documents outside a shingle's largest component, with the rest."""
-    placed = staged(openers.join(roots, "node", "left").select("token", "node", F.coalesce("root", "node").alias("root")),
-                    "placed")
+    placed = staged(openers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
     parts = placed.groupBy("token", "root").agg(F.count("*").alias("docs"))
     mixed = (parts.groupBy("token").agg(F.max(F.struct("docs", "root"))["root"].alias("largest"),
                                         F.count("*").alias("parts")).where("parts > 1"))
     open_ = placed.join(mixed, "token")
-    few = open_.where("root <> largest").select("token", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    rest = open_.select("token", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    return (few.join(rest, "token").where("root_a <> root_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    side = lambda df, c: df.select("token", *[F.col(x).alias(f"{x}_{c}") for x in ("node", "root", "n", "before")])
+    return (side(open_.where("root <> largest"), "a").join(side(open_, "b"), "token")
+            .where(F.col("root_a") != F.col("root_b")).where(_may_link("n_a", "before_a", "n_b", "before_b"))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
