@@ -80,12 +80,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives all pages, reads the archives back and lists what each capture stored."""
     path = scratch_path(spark, "archive")
     web_archive.write_archive(text_table(spark, data_dir, "pages"), path)
-    response, stored = F.col("response"), F.col("response.payload").isNotNull()
-    captures = staged(web_archive.transactions(web_archive.read_records(spark, path)).select(
-        F.col("metadata.page_id").cast("long").alias("page_id"), "record_id", response["refers_to"].alias("refers"),
-        F.when(stored, F.octet_length(response["payload"])).otherwise(response["payload_length"]).cast("long").alias("payload_bytes"),
-        F.when(stored, web_archive.base32_sha1(response["payload"])).otherwise(response["digest"]).alias("payload_digest"),
-        response["type"].alias("record_type")), "captures")
+    payload, stored = F.col("payload"), F.col("payload").isNotNull()
+    # Stored payloads are measured where they are read; only the figures travel on.
+    records = web_archive.read_records(spark, path).withColumns({
+        "payload_length": F.when(stored, F.octet_length(payload)).otherwise(F.col("payload_length")).cast("long"),
+        "digest": F.when(stored, web_archive.base32_sha1(payload)).otherwise(F.col("digest")),
+        "payload": F.lit(None).cast("string")})
+    captures = staged(web_archive.transactions(records).select(
+        F.col("metadata.page_id").cast("long").alias("page_id"), F.col("capture_id").alias("record_id"),
+        F.col("response.refers_to").alias("refers"), F.col("response.payload_length").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"), F.col("response.type").alias("record_type")), "captures")
     targets = captures.where("refers IS NOT NULL").select("refers").distinct()
     named = (captures.select(F.col("record_id").alias("refers"), F.col("page_id").alias("refers_to"))
              .join(targets, "refers", "left_semi").distinct())

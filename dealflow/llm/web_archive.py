@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.llm.tables import staged
+
 VERSION, BREAK = "WARC/1.1\r\n", "\r\n"
 DATE = "2000-01-01T00:00:00Z"
 
@@ -44,9 +46,13 @@ def _record(fields: dict[str, Column], block: Column) -> Column:
 
 
 def _http_body(payload: Column) -> tuple[Column, Column]:
-    """Extra header and body of a response; a payload that looks like a record start is sent in chunks."""
+    """Extra header and body of a response.
+
+    The line that opens a record marks where archives are cut on reading, so a
+    payload that holds it is sent in chunks that part the line.
+    """
     part = lambda p: F.concat(F.lower(F.hex(F.octet_length(p))), F.lit(BREAK), p, F.lit(BREAK))
-    pieces = F.filter(F.split(payload, r"(?=WARC/1\.1\r\n)"), lambda p: p != "")
+    pieces = F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)")
     chunked = F.concat(F.array_join(F.transform(pieces, part), ""), F.lit("0\r\n\r\n"))
     odd = F.contains(payload, F.lit(VERSION))
     return F.when(odd, "Transfer-Encoding: chunked\r\n").otherwise(""), F.when(odd, chunked).otherwise(payload)
@@ -58,20 +64,20 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
     Of equal payloads of at least ``revisit_bytes`` bytes, the one with the
     largest id is stored and the others refer to it.  A null page has an empty
-    payload; line breaks in an address become blanks.
+    payload; line breaks in an address become blanks; repeated rows are one
+    capture.
     """
     page = pages.select(pages[id_col].alias("id"), F.coalesce(pages[html_col], F.lit("")).alias("html"),
                         F.translate(F.coalesce(pages[url_col], F.lit("")), "\r\n", "  ").alias("url"))
     page = page.withColumn("digest", base32_sha1(F.col("html")))
-    keys = page.where(F.octet_length("html") >= revisit_bytes).select("id", "digest")
-    kept = keys.groupBy("digest").agg(F.max("id").alias("kept"), F.count("*").alias("times")).where("times > 1")
-    again = (keys.join(kept, "digest").where("id <> kept")
-             .select("id", F.col("digest").alias("same"), "kept").distinct())
-    page = page.join(again, (page["id"] == again["id"]) & (page["digest"] == again["same"]), "left").select(
-        page["*"], "kept")
+    keys = staged(page.where(F.octet_length("html") >= revisit_bytes).select("id", F.col("digest").alias("same")), "payloads")
+    kept = keys.groupBy("same").agg(F.max("id").alias("kept"), F.count("*").alias("times")).where("times > 1")
+    again = (keys.join(kept, "same").where("id <> kept")
+             .select(F.col("id").alias("again"), "same", "kept").distinct())
+    page = page.join(again, (F.col("id") == F.col("again")) & (F.col("digest") == F.col("same")), "left")
     capture = _record_id("capture", F.col("id"), F.col("digest"))
     revisit = F.col("kept").isNotNull()
-    shared = {"WARC-Date": F.lit(DATE), "WARC-Target-URI": F.col("url")}
+    shared = {"WARC-Date": F.lit(DATE), "WARC-Target-URI": F.concat(F.lit("<"), F.col("url"), F.lit(">"))}
     extra, body = _http_body(F.col("html"))
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
                       F.when(revisit, "").otherwise(extra), F.lit("X-Payload-Length: "),
@@ -87,26 +93,28 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         _record({"WARC-Type": F.lit("metadata"), "WARC-Record-ID": _record_id("metadata", F.col("id"), F.col("digest")),
                  "WARC-Concurrent-To": capture, **shared, "Content-Type": F.lit("application/warc-fields")},
                 F.concat(F.lit("pageId: "), F.col("id").cast("string"), F.lit(BREAK))))
-    page.select(F.explode(records)).write.text(path, compression="gzip", lineSep="\n")
+    page.select(F.explode(records)).write.option("zlib.compress.level", "BEST_SPEED").text(
+        path, compression="gzip", lineSep="\n")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives in ``path``: type, ids, address, digest, and HTTP or metadata content."""
     record = F.col("value")
-    lines = spark.read.text(path, lineSep=BREAK * 2 + VERSION)
+    lines = spark.read.text(path, lineSep=VERSION).where("value <> ''")  # nothing precedes the first record
     head = F.substring_index(record, BREAK * 2, 1)
     field = lambda name, of=head: F.nullif(F.regexp_extract(of, rf"(?im)^{name}: *([^\r\n]*)", 1), F.lit(""))
     parts = lines.select(
         field("WARC-Type").alias("type"), field("WARC-Record-ID").alias("record_id"),
         field("WARC-Concurrent-To").alias("concurrent_to"), field("WARC-Refers-To").alias("refers_to"),
-        field("WARC-Target-URI").alias("uri"), F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("digest"),
+        F.nullif(
+            F.regexp_extract(field("WARC-Target-URI"), "^<?(.*?)>?$", 1), F.lit("")).alias("uri"), F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("digest"),
         field("Content-Length").cast("long").alias("length"), F.substring(record, F.length(head) + 5, F.length(record)).alias("rest"))
-    # The last record of a file still has its closing line breaks.
+    # What follows the stated length is the record's closing line breaks.
     block = F.substring(F.col("rest").cast("binary"), F.lit(1), F.col("length").cast("int")).cast("string")
     parts = parts.withColumn("block", block)
     http_head = F.substring_index("block", BREAK * 2, 1)
     body = F.substring(F.col("block"), F.length(http_head) + 5, F.length("block"))
-    whole = F.regexp_replace(F.regexp_replace(body, r"^[0-9a-f]+\r\n", ""), r"\r\n[0-9a-f]+\r\n(?=WARC/1\.1\r\n)", "")
+    whole = F.regexp_replace(F.regexp_replace(body, r"^[0-9a-f]+\r\n", ""), r"(?<=WARC/)\r\n[0-9a-f]+\r\n(?=1\.1\r\n)", "")
     whole = F.regexp_replace(whole, r"\r\n0\r\n\r\n\z", "")
     payload = F.when(F.contains(http_head, F.lit("Transfer-Encoding: chunked")), whole).otherwise(body)
     return parts.select(
@@ -119,15 +127,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def transactions(records: DataFrame) -> DataFrame:
     """One row per capture: its ``response`` or revisit record, ``request`` and ``metadata``, each a struct.
 
-    A capture without a request or metadata record has null there; of several,
-    one stays.
+    Records meet on the id of the capture that ``WARC-Concurrent-To`` names, in
+    one pass over the archives.  A capture without a request or metadata record
+    has null there; of several, or of repeated captures, one stays.
     """
-    def side(kind: str, *fields: str) -> DataFrame:
-        return (records.where((F.col("type") == kind) & F.col("concurrent_to").isNotNull())
-                .groupBy(F.col("concurrent_to").alias("record_id"))
-                .agg(F.min(F.struct("record_id", *fields)).alias(kind)))
-
-    captures = records.where(F.col("type").isin("response", "revisit")).select("record_id", F.struct(
-        "type", "record_id", "refers_to", "uri", "digest", "payload", "payload_length").alias("response"))
-    return (captures.join(side("request", "uri"), "record_id", "left")
-            .join(side("metadata", "page_id"), "record_id", "left"))
+    def one(kinds: tuple, *fields: str) -> Column:
+        return F.min(F.when(F.col("type").isin(*kinds), F.struct("record_id", *fields)))
+
+    return (records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))
+            .agg(one(("response", "revisit"), "type", "refers_to", "uri", "digest", "payload_length", "payload").alias("response"),
+                 one(("request",), "uri").alias("request"), one(("metadata",), "page_id").alias("metadata"))
+            .where("response IS NOT NULL"))

@@ -174,6 +174,18 @@ def test_archive_round_trip(llm_spark):
     assert web_archive.transactions(web_archive.read_records(llm_spark, empty)).count() == 0
 
 
+def test_archive_keeps_every_record(llm_spark):
+    """Line breaks at the end of payloads, wherever a read buffer of the text source ends, cost no record."""
+    pages = llm_spark.range(3000).selectExpr("id AS page_id", "'http://a.example/WARC/1.1' AS url",
+                                             r"concat(repeat('x', int(id % 97) * 7), '\r\n\r\n', id, '\r\n') AS html")
+    path = scratch_path(llm_spark, "test-archive")
+    web_archive.write_archive(pages.repartition(1), path)
+    found = web_archive.transactions(web_archive.read_records(llm_spark, path))
+    assert found.where("request IS NOT NULL AND metadata IS NOT NULL").count() == 3000
+    back = found.selectExpr("bigint(metadata.page_id) AS page_id", "response.payload AS html")
+    assert back.exceptAll(pages.select("page_id", "html")).count() == 0
+
+
 def test_preference_chat(llm_spark):
     """Conversations made up for the test: shared start, equal sides, nulls, a forged mark, and one side missing."""
     kind = "conv_id long, turn long, role string, text string, id string"
