@@ -19,18 +19,18 @@ def parse_event_date(text) -> Column:
     an impossible day) is null.
     """
     norm = F.translate(col_of(text), "./", "--")
-    shaped = norm.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+    shaped = norm.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
     return F.when(shaped, F.try_to_date(norm, "y-M-d"))
 
 
 def iso_date(text) -> Column:
     """A strict ``yyyy-MM-dd`` value -> date, else null."""
     text = col_of(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def sheet_date(cell) -> Column:
     """Workbook founding date: a day serial or an ISO date; anything else is null."""
     cell = col_of(cell)
-    serial = F.when(cell.rlike(r"^[0-9]{1,7}$"), cell.try_cast("int"))
+    serial = F.when(cell.rlike(r"^[0-9]+\z"), cell.try_cast("int"))
     return F.when(serial.isNotNull(), F.date_add(F.lit(SHEET_EPOCH).cast("date"), serial)).otherwise(iso_date(cell))

@@ -147,18 +147,13 @@ def company_summary(scored: DataFrame) -> DataFrame:
         F.avg("score").alias("mean_score")))
 
 
-def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame,
-               hot_companies=None, hot_agencies=None) -> DataFrame:
-    """``(funding_id, company_id, agency_id, score)`` for rows with both names.
-
-    Pass the hot names of the funding scan (``operators.skew.hot_keys``) to
-    skip re-deriving them from the scored rows.
-    """
+def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame) -> DataFrame:
+    """``(funding_id, company_id, agency_id, score)`` for rows with both names."""
     rows = scored.where(F.col("company_name").isNotNull() & F.col("agency_name").isNotNull())
     cdim = companies.select(F.col("company_id"), F.col("name").alias("_cn"))
     adim = agencies.select(F.col("agency_id"), F.col("agency_name").alias("_an"))
-    with_company = lookup_join(rows, cdim, "company_name", "_cn", "inner", hot=hot_companies)
-    return (lookup_join(with_company, adim, "agency_name", "_an", "inner", hot=hot_agencies)
+    with_company = lookup_join(rows, cdim, "company_name", "_cn", "inner")
+    return (lookup_join(with_company, adim, "agency_name", "_an", "inner")
             .select(F.col("id").alias("funding_id"), "company_id", "agency_id", "score"))
 
 

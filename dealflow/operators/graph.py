@@ -30,7 +30,7 @@ from dealflow.operators.skew import lookup_join
 
 def _pieces(investors) -> "F.Column":
     """Investor pieces after trailing empty pieces are removed (``''`` -> no pieces)."""
-    stripped = F.regexp_replace(investors, ";+$", "")
+    stripped = F.regexp_replace(investors, r";+\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(stripped, ";", -1))
 
 
@@ -83,17 +83,8 @@ def graph_edges(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     counted = pairs.groupBy("agency_name", "company_name").agg(F.count(F.lit(1)).alias("multiplicity"))
     src = vertices.select(F.col("vertex_id").alias("src_id"), F.col("name").alias("_src"))
     dst = vertices.select(F.col("vertex_id").alias("dst_id"), F.col("name").alias("_dst"))
-    # Pairs are aggregated first, so a hub contributes one row per partner; hubs are salted in the
-    # name -> id joins, found exactly from the (already materialized) degree table.
-    named = lookup_join(counted, src, "agency_name", "_src", "inner", hot=lambda: hub_names(vertices, "out_degree"))
-    return (lookup_join(named, dst, "company_name", "_dst", "inner", hot=lambda: hub_names(vertices, "in_degree"))
-            .select("src_id", "dst_id", "multiplicity"))
-
-
-def hub_names(vertices: DataFrame, degree: str, share: float = 0.01) -> list:
-    """Names whose ``degree`` exceeds ``share`` of all edges (at most ``1 / share`` names)."""
-    total = vertices.agg(F.sum(degree)).first()[0] or 0
-    return [r.name for r in vertices.where(F.col(degree) > share * total).select("name").collect()]
+    named = lookup_join(counted, src, "agency_name", "_src", "inner")
+    return lookup_join(named, dst, "company_name", "_dst", "inner").select("src_id", "dst_id", "multiplicity")
 
 
 def rank_by_degree(vertices: DataFrame, degree: str) -> DataFrame:
@@ -123,26 +114,31 @@ def expand_edges(edges: DataFrame, chunk: int = 10000) -> DataFrame:
     return chunks.withColumn("_r", F.explode(F.array_repeat(F.lit(1), size.cast("int")))).drop("_c", "_r")
 
 
-def top_agency_hub_edges(vertices: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
+def _hub_pairs(pairs: DataFrame, hubs: DataFrame, hub_end: str, hub_name: str, vertices: DataFrame) -> DataFrame:
+    """The edges at the few ``hubs``, counted, with the id of the vertex at their other end as ``_other``."""
+    other_end = "company_name" if hub_end == "agency_name" else "agency_name"
+    near = (pairs.join(F.broadcast(hubs), pairs[hub_end] == hubs[hub_name])
+            .groupBy(*hubs.columns, F.col(other_end).alias("_name")).agg(F.count(F.lit(1)).alias("multiplicity")))
+    ids = vertices.select(F.col("vertex_id").alias("_other"), F.col("name").alias("_vertex"))
+    return expand_edges(near.join(ids, near["_name"] == ids["_vertex"]))
+
+
+def top_agency_hub_edges(vertices: DataFrame, pairs: DataFrame, k: int = 5) -> DataFrame:
     """Every edge leaving the ``k`` highest out-degree vertices, parallel edges repeated."""
     hubs = top_vertices(vertices, "out_degree", k).select(
         F.col("vertex_id").alias("hub_id"), F.col("name").alias("hub_name"),
         F.col("out_degree").alias("hub_out_degree"))
-    hub_edges = edges.join(F.broadcast(hubs), edges.src_id == hubs.hub_id)
-    names = vertices.select(F.col("vertex_id").alias("company_id"), F.col("name").alias("company_name"))
-    named = hub_edges.join(names, hub_edges.dst_id == names.company_id)
-    return expand_edges(named).select("hub_id", "hub_name", "hub_out_degree", "company_id", "company_name")
+    return _hub_pairs(pairs, hubs, "agency_name", "hub_name", vertices).select(
+        "hub_id", "hub_name", "hub_out_degree", F.col("_other").alias("company_id"), F.col("_name").alias("company_name"))
 
 
-def top_company_hub_edges(vertices: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
+def top_company_hub_edges(vertices: DataFrame, pairs: DataFrame, k: int = 5) -> DataFrame:
     """Every edge entering the ``k`` highest in-degree vertices, written company -> agency."""
     hubs = top_vertices(vertices, "in_degree", k).select(
         F.col("vertex_id").alias("source_id"), F.col("name").alias("source_name"),
         F.col("in_degree").alias("hub_in_degree"))
-    hub_edges = edges.join(F.broadcast(hubs), edges.dst_id == hubs.source_id)
-    names = vertices.select(F.col("vertex_id").alias("target_id"), F.col("name").alias("target_name"))
-    named = hub_edges.join(names, hub_edges.src_id == names.target_id)
-    return expand_edges(named).select("source_id", "source_name", "hub_in_degree", "target_id", "target_name")
+    return _hub_pairs(pairs, hubs, "company_name", "source_name", vertices).select(
+        "source_id", "source_name", "hub_in_degree", F.col("_other").alias("target_id"), F.col("_name").alias("target_name"))
 
 
 def node_size(weight, max_out, span: float = 90.0, base: float = 10.0) -> "F.Column":

@@ -22,9 +22,10 @@ def check_ratings(ratings: DataFrame) -> DataFrame:
     score = F.col("score")
     bad = (F.col("company_id").isNull() | F.col("agency_id").isNull() | score.isNull() | F.isnan(score)
            | (F.abs(score) == F.lit(float("inf"))))
-    checked = F.when(bad, F.raise_error(F.concat(F.lit("bad rating row: "), F.to_json(F.struct("*")))))
-    return ratings.select(F.col("company_id").cast("int"), F.col("agency_id").cast("int"),
-                          F.coalesce(checked.cast("double"), score.cast("double")).alias("score"))
+    failure = F.raise_error(F.concat(F.lit("bad rating row: "), F.to_json(F.struct("*")))).cast("boolean")
+    # A filter, unlike a computed column, also runs when no column or only another one is read.
+    return ratings.where(F.when(bad, failure).otherwise(True)).select(
+        F.col("company_id").cast("int"), F.col("agency_id").cast("int"), score.cast("double").alias("score"))
 
 
 def rating_summary(ratings: DataFrame) -> DataFrame:

@@ -16,16 +16,16 @@ from dealflow.functions.scoring import activity_score, deal_score, era_score, ro
 from dealflow.operators.skew import lookup_join
 
 
-def attach_counts(funding: DataFrame, counts: DataFrame, default: int = 1, hot=None) -> DataFrame:
+def attach_counts(funding: DataFrame, counts: DataFrame, default: int = 1) -> DataFrame:
     """Add ``c``: the exact-name count, ``default`` when unknown or the name is null."""
     lookup = counts.select(F.col("agency_name").alias("_cname"), F.col("invest_count").alias("_count"))
-    joined = lookup_join(funding, lookup, "agency_name", "_cname", "left", hot=hot)
+    joined = lookup_join(funding, lookup, "agency_name", "_cname", "left")
     return joined.withColumn("c", F.coalesce(F.col("_count"), F.lit(default)).cast("long")).drop("_cname", "_count")
 
 
-def score_rows(funding: DataFrame, counts: DataFrame, hot=None) -> DataFrame:
+def score_rows(funding: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``activity``, ``round_score``, ``era`` and ``score`` to each funding row."""
-    with_c = attach_counts(funding, counts, hot=hot)
+    with_c = attach_counts(funding, counts)
     return (with_c
             .withColumn("activity", activity_score("c"))
             .withColumn("round_score", round_score("round_rank"))

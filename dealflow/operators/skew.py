@@ -1,67 +1,18 @@
-"""Joins that keep a hot key (one name holding a large share of rows) off a single task.
-
-The funding rows are dominated by a few names - the "investor undisclosed"
-placeholder alone can hold a third of them.  A lookup join of such rows
-against a one-row-per-key table would send every row of the hot name to one
-reducer.  :func:`lookup_join` broadcasts a lookup whose counted size is
-within a bound; beyond it, it finds the hot keys of the big side with a
-one-pass frequent-items sketch (at most about ``1 / support`` keys, so the
-list is bounded), salts only those keys on the big side - each of their rows
-draws one of ``salts`` buckets - and repeats their lookup rows once per
-bucket.  The join stays one shuffle join on ``(key, salt)``; a hot key's rows
-spread over ``salts`` tasks, and every other key keeps salt 0.  Because each
-lookup row exists in every bucket of its key, the result does not depend on
-which bucket a row drew, so a retried task that draws differently still
-joins correctly.
+"""Joins of many rows to a table with one row per name.
+
+A few names (above all the "investor undisclosed" placeholder) hold a large
+share of the funding rows.  The join type is left to adaptive execution: it
+measures the lookup when it is ready and broadcasts it if it is small;
+otherwise it splits the oversized shuffle partitions of hot and of null names
+over several tasks (``spark.sql.adaptive.skewJoin``, on by default and in
+``session.build_session``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_SALT = "_salt"
-
-
-def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
-    """Keys that may hold more than ``support`` of the rows (at most about ``1 / support``)."""
-    return hot_keys_of(df, [key], support)[key]
-
-
-def hot_keys_of(df: DataFrame, keys: list, support: float = 0.01) -> dict:
-    """:func:`hot_keys` for several columns in one pass over ``df``."""
-    found = df.stat.freqItems(list(keys), support).first()
-    return {k: [v for v in (found[i] if found is not None else []) if v is not None] for i, k in enumerate(keys)}
-
 
-def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, how: str = "left",
-                support: float = 0.01, hot=None, salts: int = 64,
-                broadcast_rows: int = 1_000_000) -> DataFrame:
-    """``big`` joined to ``lookup`` (one row per key) on ``big_key == lookup_key``.
 
-    A lookup of at most ``broadcast_rows`` rows (counted, so the bound is
-    checked, not guessed) is broadcast and the big side is not shuffled at
-    all.  A larger lookup is joined with hot keys salted.  ``hot`` may pass
-    the hot keys, or a function that finds them (for example on the scan
-    ``big`` derives from), so the sketch pass runs only when it is needed.
-    A streaming ``big`` side is joined directly: each micro-batch is a
-    bounded slice.
-    """
-    if big.isStreaming:
-        return big.join(lookup, big[big_key] == lookup[lookup_key], how)
-    if lookup.count() <= broadcast_rows:
-        small = F.broadcast(lookup)
-        return big.join(small, big[big_key] == small[lookup_key], how)
-    if callable(hot):
-        hot = hot()
-    if hot is None:
-        hot = hot_keys(big, big_key, support)
-    if not hot:
-        return big.join(lookup, big[big_key] == lookup[lookup_key], how)
-    is_hot_big = F.col(big_key).isin(hot)
-    salted_big = big.withColumn(_SALT, F.when(is_hot_big, F.floor(F.rand() * salts)).otherwise(0).cast("int"))
-    is_hot_lookup = F.col(lookup_key).isin(hot)
-    buckets = F.when(is_hot_lookup, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lookup.withColumn(_SALT + "_l", F.explode(buckets))
-    cond = (salted_big[big_key] == salted_lookup[lookup_key]) & (salted_big[_SALT] == salted_lookup[_SALT + "_l"])
-    return salted_big.join(salted_lookup, cond, how).drop(_SALT, _SALT + "_l")
+def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, how: str = "left") -> DataFrame:
+    """``big`` joined to ``lookup`` (one row per key) on ``big_key == lookup_key``."""
+    return big.join(lookup, big[big_key] == lookup[lookup_key], how)

@@ -153,8 +153,7 @@ FROM vertices WHERE in_degree > 0
 
 def _hub_edges(spark, data_dir, k=5):
     pairs, vertices = _graph(spark, data_dir)
-    edges = G.graph_edges(pairs, vertices)
-    return (vertices, G.top_agency_hub_edges(vertices, edges, k), G.top_company_hub_edges(vertices, edges, k))
+    return (vertices, G.top_agency_hub_edges(vertices, pairs, k), G.top_company_hub_edges(vertices, pairs, k))
 
 
 def top_agency_hub_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,9 +263,8 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
     spark = lines.sparkSession
     pairs = G.event_pairs(E.strict_events(lines), min_investors=2).persist()
     vertices = G.vertex_degrees(pairs).persist()
-    edges = G.graph_edges(pairs, vertices)
-    agency = G.top_agency_hub_edges(vertices, edges, k)
-    company = G.top_company_hub_edges(vertices, edges, k)
+    agency = G.top_agency_hub_edges(vertices, pairs, k)
+    company = G.top_company_hub_edges(vertices, pairs, k)
     rows = (_node_rows(G.neighbourhood_nodes(agency, company, vertices))
             .unionByName(_edge_rows(agency, "agency", "hub_id", "company_id"))
             .unionByName(_edge_rows(company, "company", "source_id", "target_id")))

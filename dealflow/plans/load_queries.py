@@ -16,6 +16,7 @@ from dealflow.operators import funding as FO
 from dealflow.operators import loading as L
 from dealflow.plans.sqlparts import trim_sql
 from dealflow.session import read_table, scratch_path
+from dealflow.streaming.common import folder_exists
 from dealflow.sources import agency_lines as A
 from dealflow.sources import event_lines as E
 from dealflow.sources import sheets as S
@@ -64,11 +65,20 @@ FROM agency_lines WHERE length(line) - length(replace(line, ';', '')) < 9
 """
 
 
+def after_stored(rows: DataFrame, table: str, id_name: str) -> DataFrame:
+    """``rows`` with ids that continue after the largest one stored in ``table``, if it exists."""
+    spark = rows.sparkSession
+    if not folder_exists(spark, table):
+        return rows
+    last = spark.read.parquet(table).agg(F.max(id_name)).first()[0] or 0
+    return rows.withColumn(id_name, (F.col(id_name) + F.lit(last)).cast(rows.schema[id_name].dataType))
+
+
 def run_agency_file_load(lines: DataFrame, table_dir: str) -> dict:
     """Load agency lines: append accepted rows to the agency table, quarantine the rest."""
     rows = L.agency_table_rows(A.parse_agency_lines(lines))
     paths = {"agency": f"{table_dir}/agency", "quarantine": f"{table_dir}/agency_quarantine"}
-    L.accepted_agencies(rows).write.mode("append").parquet(paths["agency"])
+    after_stored(L.accepted_agencies(rows), paths["agency"], "agency_id").write.mode("append").parquet(paths["agency"])
     (rows.where(F.size("violations") > 0)
      .unionByName(A.agency_line_quarantine(lines).select(
          "line_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in L.AGENCY_TABLE_COLUMNS],
@@ -97,14 +107,20 @@ FROM ok
 """
 
 
+def run_agency_upsert(lines: DataFrame, target: str, stored: DataFrame | None = None) -> DataFrame:
+    """Merge agency lines by name into the ``stored`` table; the result is written to the new folder ``target``."""
+    incoming = L.latest_agencies(A.parse_agency_lines(lines))
+    merged = L.merge_agencies(stored, incoming) if stored is not None else incoming
+    merged.write.mode("errorifexists").parquet(target)
+    return lines.sparkSession.read.parquet(target)
+
+
 def agency_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per agency name across repeated crawls, merged into the agency table."""
-    parsed = A.parse_agency_lines(_agency_lines(spark, data_dir))
-    table = scratch_path(spark, "agency-table")
-    empty = L.latest_agencies(parsed).limit(0)
-    merged = L.merge_agencies(empty, L.latest_agencies(parsed))
-    merged.write.mode("errorifexists").parquet(table)
-    return spark.read.parquet(table)
+    """One current record per agency name across repeated crawls, each crawl's half merged into the table."""
+    lines, table = _agency_lines(spark, data_dir), scratch_path(spark, "agency-table")
+    later = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 1
+    stored = run_agency_upsert(lines.where(~later), f"{table}/version=1")
+    return run_agency_upsert(lines.where(later), f"{table}/version=2", stored)
 
 
 AGENCY_TABLE_UPSERT_SQL = f"""
@@ -182,7 +198,8 @@ def run_company_workbook_load(sheet_rows: DataFrame, table_dir: str) -> dict:
     rows = S.company_rows(sheet_rows)
     paths = {"company": f"{table_dir}/company", "quarantine": f"{table_dir}/company_quarantine"}
     accepted = accepted_company_rows(rows)
-    numbered = dense_index(accepted, ["workbook", "row_no", "row_id"], "company_row_id")
+    numbered = after_stored(dense_index(accepted, ["workbook", "row_no", "row_id"], "company_row_id"), paths["company"],
+                            "company_row_id")
     numbered.select("company_row_id", "workbook", "row_no", *S.COMPANY_CELLS).write.mode("append").parquet(
         paths["company"])
     checked = rows.withColumn("violations", S.company_violations(rows))
@@ -253,7 +270,7 @@ def event_rows(lines: DataFrame) -> DataFrame:
 
 def run_event_file_load(lines: DataFrame, table: str) -> str:
     """Append the funding rows of ``lines`` to the funding table at ``table``."""
-    event_rows(lines).write.mode("append").parquet(table)
+    after_stored(event_rows(lines), table, "funding_id").write.mode("append").parquet(table)
     return table
 
 

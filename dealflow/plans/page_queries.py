@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import parse_event_date
+from dealflow.functions.text import trim_ascii
 from dealflow.operators.keys import dense_index
 from dealflow.operators.loading import expand_investors
 from dealflow.operators.scoring import agency_investment_counts, score_rows
+from dealflow.plans.load_queries import agency_table_upsert
 from dealflow.session import read_table, scratch_path
 from dealflow.sources import pages as P
 from dealflow.sources import sinks
+from dealflow.sources.event_lines import lenient_events
 
 EVENT_ITEM_COLUMNS = ("page_id", "item_pos", "fund_time", "company_name", "sector", "round_rank", "location",
                       "fund_amount", "link")
 
 
-def _pages(spark, data_dir):
-    return read_table(spark, data_dir, "web_pages")
+def _pages(spark, data_dir, name="web_pages"):
+    return read_table(spark, data_dir, name)
+
+
+def _all_pages(spark, data_dir):
+    """The pages of both crawls."""
+    return _pages(spark, data_dir).unionByName(_pages(spark, data_dir, "recrawl_pages"))
 
 
 def event_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +174,59 @@ def crawl_to_score_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     scored.drop("score").write.mode("errorifexists").parquet(f"{out}/funding")
     scored.write.mode("errorifexists").parquet(f"{out}/score")
     return spark.read.parquet(f"{out}/score")
+
+
+def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency and investor pages that listings link to but no crawl has stored: the crawler's next round."""
+    pages = _all_pages(spark, data_dir)
+    agencies = P.extract_agency_listings(pages).select(F.lit("agency").alias("kind"), F.explode("items.link").alias("url"))
+    people = P.extract_person_listings(pages).select(F.lit("investor").alias("kind"), F.col("profile_url").alias("url"))
+    listed = (agencies.unionByName(people).where("url <> ''").groupBy("kind", "url")
+              .agg(F.count(F.lit(1)).alias("listed")))
+    tries = pages.groupBy(F.col("url").alias("_url")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max((F.col("http_status") == 200) & F.col("html").isNotNull()).alias("_stored"))
+    return (listed.join(tries, listed["url"] == tries["_url"], "left").where(~F.coalesce("_stored", F.lit(False)))
+            .select("kind", "url", "listed", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")))
+
+
+def crawl_coverage_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per link in the event files and on stored listing pages, to see what each crawl path misses."""
+    files = lenient_events(read_table(spark, data_dir, "event_lines")).select("link", F.lit(1).alias("f"), F.lit(0).alias("p"))
+    items = P.extract_event_items(_all_pages(spark, data_dir)).select("link", F.lit(0).alias("f"), F.lit(1).alias("p"))
+    known = F.when(F.col("link") != "None", F.col("link")).otherwise("")
+    counts = (files.unionByName(items).groupBy(known.alias("link"))
+              .agg(F.sum("f").alias("file_lines"), F.sum("p").alias("page_items")))
+    found_in = (F.when(F.col("link") == "", "unmatched").when(F.col("page_items") == 0, "files")
+                .when(F.col("file_lines") == 0, "pages").otherwise("both"))
+    return counts.withColumn("found_in", found_in)
+
+
+AGENCY_VALUES = ("fund_count", "inf_from", "telephone", "address", "invest_area", "website", "round_rank", "agency_des")
+
+
+def refresh_agencies(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """``stored`` agencies with what newer ``pages`` say of them, new agencies added; ``change`` tells which.
+
+    Of several listings of a name the one fetched last counts.  Missing values
+    (null, empty, ``N/A``, a deal count of 0) leave the stored ones.
+    """
+    fetched = pages.select(F.col("page_id").alias("_page"), "fetched_at")
+    records = agency_records(pages).withColumn("name", trim_ascii("name")).where("name <> ''")
+    records = records.withColumn("fund_count", F.col("fund_count").try_cast("int"))
+    last = (records.join(fetched, records["page_id"] == fetched["_page"]).groupBy("name")
+            .agg(F.max_by(F.struct(*AGENCY_VALUES), F.struct("fetched_at", "page_id", "item_pos")).alias("new")))
+    old = stored.select("name", F.struct(*AGENCY_VALUES).alias("old"))
+
+    def value(c: str):
+        new = F.col(f"new.{c}")
+        known = (new != 0) if c == "fund_count" else ~new.isin("", P.MISSING)
+        return F.when(F.col("old").isNull() | known, new).otherwise(F.col(f"old.{c}")).alias(c)
+
+    change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
+    return old.join(last, "name", "full").select("name", *map(value, AGENCY_VALUES), change.alias("change"))
+
+
+def agency_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agency table after merging the agency pages of the second crawl."""
+    return refresh_agencies(agency_table_upsert(spark, data_dir), _pages(spark, data_dir, "recrawl_pages"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealflow.operators import funding as FO
 from dealflow.operators import recommend as R
 from dealflow.operators.scoring import agency_investment_counts, score_rows
-from dealflow.operators.skew import hot_keys, hot_keys_of, lookup_join
+from dealflow.operators.skew import lookup_join
 from dealflow.session import read_table, scratch_path
 from dealflow.sources.sinks import write_recommendation_file
 from dealflow.sources.tally import agency_tally
@@ -116,22 +116,14 @@ def funding_recommendations_named(spark: SparkSession, data_dir: str) -> DataFra
     funding = read_table(spark, data_dir, "fund_rows")
     companies = FO.company_dimension(funding)
     agencies = FO.agency_dictionary(funding)
-    found = {}
-
-    def hot_names(key):
-        # Sketched once, on the funding scan, and only if a lookup is too large to broadcast.
-        return lambda: found.setdefault("k", hot_keys_of(funding, ["agency_name", "company_name"]))[key]
-
-    hot_a, hot_c = hot_names("agency_name"), hot_names("company_name")
-    scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")), hot=hot_a)
-    ratings = FO.rated_rows(scored, companies, agencies, hot_c, hot_a).select("company_id", "agency_id", "score")
+    scored = score_rows(funding, agency_tally(read_table(spark, data_dir, "tally_lines")))
+    ratings = FO.rated_rows(scored, companies, agencies).select("company_id", "agency_id", "score")
     table = scratch_path(spark, "named-recommendations")
     R.recommend(R.train(ratings), 10).write.parquet(table)
     recs = spark.read.parquet(table)
     cnames = companies.select(F.col("company_id").alias("_cid"), F.col("name").alias("company_name"))
     anames = agencies.select(F.col("agency_id").alias("_aid"), "agency_name")
-    # An agency can be recommended to most companies, so its id is salted in the name join.
-    named = lookup_join(recs, anames, "agency_id", "_aid", "inner", hot=hot_keys(recs, "agency_id"))
+    named = lookup_join(recs, anames, "agency_id", "_aid", "inner")
     return (named.join(cnames, named.company_id == cnames._cid)
             .select("company_name", "rank", "agency_name", "score"))
 
@@ -156,8 +148,10 @@ def approx_top_agencies(spark: SparkSession, data_dir: str, k: int = 20, support
     there is no exact count per agency and the candidate list is bounded.
     """
     named = read_table(spark, data_dir, "fund_rows").where(F.col("agency_name").isNotNull()).select("agency_name")
-    cands = named.stat.freqItems(["agency_name"], support).select(
+    # With many equally rare names the sketch may keep none, so any ``k`` names fill the list up.
+    cands = (named.stat.freqItems(["agency_name"], support).select(
         F.explode("agency_name_freqItems").alias("agency_name"))
+             .unionByName(named.distinct().limit(k)).distinct())
     counted = (named.join(F.broadcast(cands), "agency_name", "left_semi")
                .groupBy("agency_name").agg(F.count(F.lit(1)).alias("invest_count"))
                .orderBy(F.col("invest_count").desc(), F.col("agency_name").asc()).limit(k))

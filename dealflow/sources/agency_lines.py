@@ -19,7 +19,7 @@ AGENCY_LINE_FIELDS = ("name", "fund_count_text", "inf_from", "telephone", "addre
 
 def _unquote(c):
     """Drop a leading ``"`` and, if present, one final ``"``."""
-    return F.when(c.startswith('"'), F.regexp_replace(c, r'(?s)^"(.*?)"?$', "$1")).otherwise(c)
+    return F.when(c.startswith('"'), F.regexp_replace(c, r'(?s)^"(.*?)"?\z', "$1")).otherwise(c)
 
 
 def parse_agency_lines(lines: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def parse_agency_lines(lines: DataFrame) -> DataFrame:
               .select("line_id", F.split("line", ";", 10).alias("_f")))
     fields = {name: F.col("_f")[i] for i, name in enumerate(AGENCY_LINE_FIELDS)}
     count_text = fields["fund_count_text"]
-    fund_count = F.when(count_text.rlike(r"^[0-9]+$"), count_text.try_cast("int"))
+    fund_count = F.when(count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("int"))
     return staged.select(
         "line_id", fields["name"].alias("name"), fund_count.alias("fund_count"),
         count_text.alias("fund_count_text"),

@@ -29,7 +29,7 @@ def _flags(lines: DataFrame) -> DataFrame:
         (strip_bom(line) == F.lit(EVENT_HEADER)).alias("_is_header"),
         is_blank(line).alias("_is_blank"),
         trim_ascii(line).startswith("#").alias("_is_comment"),
-        F.split(F.regexp_replace(line, ",+$", ""), ",", -1).alias("_fields"),
+        F.split(F.regexp_replace(line, r",+\z", ""), ",", -1).alias("_fields"),
     )
 
 

@@ -166,7 +166,9 @@ def _pair(el: Element | None) -> tuple[str, str]:
     anchor = el.find("a")
     head = anchor.text() if anchor is not None else MISSING
     text = el.text()
-    tail = text.split("·", 1)[1].strip() if "·" in text else MISSING
+    # Only a separator after the link counts: the linked name may hold one itself.
+    rest = text[text.find(head) + len(head):] if anchor is not None and head in text else text
+    tail = rest.split("·", 1)[1].strip() if "·" in rest else MISSING
     return head or MISSING, tail or MISSING
 
 

@@ -34,7 +34,7 @@ def company_violations(rows: DataFrame) -> "F.Column":
     checks = [F.when(name.isNull() | (name == F.lit("")), F.lit("name_required"))]
     checks += [F.when(F.char_length(c) > n, F.lit(f"too_long:{c}")) for c, n in COMPANY_LIMITS]
     found = F.col("found_time")
-    bad_date = found.isNotNull() & ~found.rlike(r"^[0-9]+$") & iso_date(found).isNull()
+    bad_date = found.isNotNull() & ~found.rlike(r"^[0-9]+\z") & iso_date(found).isNull()
     checks.append(F.when(bad_date, F.lit("bad_date")))
     return F.array_compact(F.array(*checks))
 

@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.text import EVENT_FIELDS, EVENT_HEADER
 
-# Node colours for graph drawings, in palette order.
-NODE_PALETTE = (
-    "#00FF00", "#00FFFF", "#000066", "#0000FF", "#33CCCC", "#336600", "#660000", "#669900",
-    "#993300", "#9933FF", "#993399", "#CC3300", "#CC0099", "#CCCC00", "#CCFF00", "#CC66FF",
-    "#FF0000", "#FF3366", "#FF00FF", "#FFFF00", "#FFFFCC", "#FFCC66",
-)
 # Drawing area: x in [-100, 749], y in [-200, 99].
 X_RANGE = (-100, 850)
 Y_RANGE = (-200, 300)
@@ -29,6 +23,7 @@ def write_headed_lines(df: DataFrame, header: str, path: str, mode: str = "appen
     (df.toDF(header).write.mode(mode)
      .option("header", True).option("sep", "\u0001").option("quote", "")
      .option("escapeQuotes", False).option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -62,6 +57,7 @@ def write_person_file(records: DataFrame, path: str, mode: str = "append") -> No
     """Append person records as a fully quoted CSV with a header."""
     (records.select(*PERSON_FIELDS).write.mode(mode)
      .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -72,10 +68,9 @@ def _hash_pick(seed: int, key, salt: str, modulus: int):
 def styled_nodes(nodes: DataFrame, seed: int = 0, keep: tuple = ()) -> DataFrame:
     """Add colour and position; repeatable because they hash the seed and the id."""
     key = F.col("id")
-    palette = F.array(*[F.lit(c) for c in NODE_PALETTE])
     return nodes.select(
         *keep,
-        F.element_at(palette, _hash_pick(seed, key, "colour", len(NODE_PALETTE)) + 1).alias("color"),
+        F.concat(F.lit("#"), F.lpad(F.hex(_hash_pick(seed, key, "colour", 1 << 24)), 6, "0")).alias("color"),
         F.col("label"),
         F.create_map().cast("map<string,string>").alias("attributes"),
         (_hash_pick(seed, key, "y", Y_RANGE[1]) + F.lit(Y_RANGE[0])).alias("y"),
@@ -115,10 +110,10 @@ def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False,
 def write_recommendation_file(recs: DataFrame, path: str) -> None:
     """One sorted file of ``company_id,agency_id,score`` lines.
 
-    The sort is a distributed range sort; ``coalesce(1)`` then concatenates
-    the sorted partitions in order, so only the final write is single-task.
+    The task that writes the file also sorts it (spilling to disk as needed),
+    so the order does not depend on where earlier tasks ran.
     """
     line = F.concat_ws(",", F.col("company_id").cast("string"), F.col("agency_id").cast("string"),
                        F.col("score").cast("string"))
-    (recs.orderBy("company_id", "rank").select(line.alias("value"))
-     .coalesce(1).write.mode("errorifexists").text(path))
+    (recs.repartition(1).sortWithinPartitions("company_id", "rank").select(line.alias("value"))
+     .write.mode("errorifexists").text(path))

@@ -15,7 +15,7 @@ TALLY_SEPARATORS = ",\t "
 
 def tally_pattern(separators: str = TALLY_SEPARATORS) -> str:
     """A name, one separator character and a trailing run of ASCII digits."""
-    return "(?s)^(.*)[" + re.escape(separators) + "]([0-9]+)$"
+    return "(?s)^(.*)[" + re.escape(separators) + "]([0-9]+)\\z"
 
 
 def parse_tally_lines(lines: DataFrame, separators: str = TALLY_SEPARATORS) -> DataFrame:

@@ -36,7 +36,8 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def new_attempt() -> str:
-    return uuid.uuid4().hex[:12]
+    """A fresh attempt id; it starts with a letter, so partition discovery always reads it as text."""
+    return "a" + uuid.uuid4().hex[:12]
 
 
 def batch_path(folder: str, batch_id: int, attempt: str) -> str:

@@ -92,8 +92,8 @@ def test_graph_example(spark):
     got = sorted(tuple(r) for r in vertices.collect())
     assert got == [(1, "Ash", 3, 0), (2, "Birch", 1, 2), (3, "Cedar", 2, 0), (4, "Kite", 0, 4)]
     edges = G.graph_edges(pairs, vertices)
-    agency = G.top_agency_hub_edges(vertices, edges, 3)
-    company = G.top_company_hub_edges(vertices, edges, 1)
+    agency = G.top_agency_hub_edges(vertices, pairs, 3)
+    company = G.top_company_hub_edges(vertices, pairs, 1)
     nodes = {(r.view, r.label): r.size for r in G.neighbourhood_nodes(agency, company, vertices).collect()}
     assert nodes[("agency", "Ash")] == 100 and nodes[("agency", "Cedar")] == 70
     assert nodes[("agency", "Birch")] == 40 and nodes[("agency", "Kite")] == 10
@@ -139,20 +139,99 @@ def test_decode_ids(spark):
 
 
 def test_lookup_join_with_a_hot_key(spark):
-    from dealflow.operators.skew import hot_keys, lookup_join
+    """The result is the plain join's, however adaptive execution carries it out."""
+    from dealflow.operators.skew import lookup_join
     # Made-up rows for the test: one name holds a third of them, a few names are null.
     rows = [(i, "hot" if i % 3 == 0 else (None if i % 50 == 1 else f"n{i % 40}")) for i in range(3000)]
     big = spark.createDataFrame(rows, "id long, name string")
-    lookup = spark.createDataFrame([("hot", 1), ("n1", 2), ("n7", 3), ("absent", 4)], "k string, v long")
-    assert "hot" in hot_keys(big, "name", 0.05)
-    plain = sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k, "left").collect())
-    for limit in (0, 10):
-        # limit 0 forces the salted path, 10 the broadcast of the counted lookup.
-        split = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "left", support=0.05,
-                                                     broadcast_rows=limit).collect())
-        assert split == plain
-        inner = sorted(tuple(r) for r in lookup_join(big, lookup, "name", "k", "inner", support=0.05,
-                                                     broadcast_rows=limit).collect())
-        assert inner == sorted(tuple(r) for r in big.join(lookup, big.name == lookup.k).collect())
-    salted = lookup_join(big, lookup, "name", "k", "left", hot=lambda: ["hot"], broadcast_rows=0)
-    assert sorted(tuple(r) for r in salted.collect()) == plain
+    known = {"hot": 1, "n1": 2, "n7": 3, "absent": 4}
+    lookup = spark.createDataFrame(list(known.items()), "k string, v long")
+    want = {(i, n, n if n in known else None, known.get(n)) for i, n in rows}
+    for limit in ("-1", "10MB"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            assert {tuple(r) for r in lookup_join(big, lookup, "name", "k", "left").collect()} == want
+            inner = {tuple(r) for r in lookup_join(big, lookup, "name", "k", "inner").collect()}
+            assert inner == {r for r in want if r[3]}
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_text_ends_at_its_last_character(spark):
+    """Lines made up for the test end in a carriage return or line break, which are characters like any other."""
+    from dealflow.functions.dates import sheet_date
+    from dealflow.sources.agency_lines import parse_agency_lines
+    from dealflow.sources.event_lines import strict_events
+    from dealflow.sources.tally import parse_tally_lines
+
+    events = spark.createDataFrame([(1, "f", 1, "2016.7.9,Co,s,A,x,1,Ash,link,\r"), (2, "f", 2, "2016.7.9,Co,s,A,x,1,Ash,link,")],
+                                   "line_id long, file_name string, line_no int, line string")
+    assert [r.line_id for r in strict_events(events).collect()] == [2]
+    tally = spark.createDataFrame([(1, "Ash,3\r"), (2, "Ash,4")], "line_no long, line string")
+    assert [r.invest_count for r in parse_tally_lines(tally).collect()] == [4]
+    agency = spark.createDataFrame([(1, 'Ash;12\r;u;t;a;l;i;w;r;"d"\r')], "line_id long, line string")
+    row = parse_agency_lines(agency).first()
+    assert row.fund_count is None and row.agency_des == 'd"\r'
+    cells = spark.createDataFrame([("41275\n",), ("0000041275",), ("41275",), ("2013-01-01\n",)], "c string")
+    got = [str(r[0]) for r in cells.select(sheet_date("c").cast("string")).collect()]
+    assert got == ["None", "2013-01-01", "2013-01-01", "None"]
+
+
+def test_a_bad_rating_fails_whatever_is_read(spark):
+    import pytest
+
+    from dealflow.operators.recommend import check_ratings
+    bad = check_ratings(spark.createDataFrame([(1, 2, 5.0), (1, None, 6.0)], "company_id int, agency_id int, score double"))
+    for read in (bad.count, bad.select("company_id").collect):
+        with pytest.raises(Exception, match="bad rating row"):
+            read()
+
+
+def test_loads_continue_the_ids(spark):
+    """Loading again numbers new rows after the stored ones; merging again counts listings on."""
+    from dealflow.plans import load_queries as Q
+    from dealflow.session import scratch_path
+
+    kind = "line_id long, file_name string, line_no int, line string"
+    events = spark.createDataFrame([(k, "f", k, f"2016.7.9,Co{k},s,A,x,1,Ash;Elm,l{k}") for k in (1, 2)], kind)
+    table = scratch_path(spark, "twice")
+    for _ in range(2):
+        Q.run_event_file_load(events, f"{table}/funding")
+    assert sorted(r.funding_id for r in spark.read.parquet(f"{table}/funding").collect()) == list(range(1, 9))
+    agencies = spark.createDataFrame([(k, "f", k, f"Ash{k};3;u;t;a;l;i;w;r;d") for k in (1, 2)], kind)
+    for _ in range(2):
+        Q.run_agency_file_load(agencies, table)
+    assert sorted(r.agency_id for r in spark.read.parquet(f"{table}/agency").collect()) == [1, 2, 3, 4]
+    first = Q.run_agency_upsert(agencies, f"{table}/merged-1")
+    newer = spark.createDataFrame([(9, "g", 1, "Ash1;7;u;t;a;l;i;w;r;new"), (10, "g", 2, "Oak;1;u;t;a;l;i;w;r;d")], kind)
+    merged = Q.run_agency_upsert(newer, f"{table}/merged-2", stored=first)
+    assert {(r.name, r.fund_count, r.listings) for r in merged.collect()} == {("Ash1", 7, 2), ("Ash2", 3, 1), ("Oak", 1, 1)}
+
+
+def test_top_agencies_with_a_flat_tail(spark):
+    """A thousand equally rare names still give twenty rows."""
+    from dealflow.plans.recommend_queries import approx_top_agencies
+    from dealflow.session import scratch_path
+
+    folder = scratch_path(spark, "flat")
+    spark.range(30000).selectExpr("concat('n', id % 10000) AS agency_name").write.parquet(f"{folder}/fund_rows.parquet")
+    rows = approx_top_agencies(spark, folder).collect()
+    assert [r.position for r in rows] == list(range(1, 21)) and {r.invest_count for r in rows} == {3}
+
+
+def test_title_follows_the_linked_agency():
+    """An agency whose name holds the separator, made up for the test."""
+    from dealflow.sources.pages import person_profile
+
+    page = '<div class="main"></div><span><a href="/investfirm/7">Ash·Birch</a> · Partner</span>'
+    found = person_profile(page)
+    assert "Ash·Birch" in found.values() and "Partner" in found.values()
+
+
+def test_event_files_keep_outer_blanks(spark):
+    from dealflow.session import scratch_path
+    from dealflow.sources.sinks import write_headed_lines
+
+    path = scratch_path(spark, "blanks")
+    write_headed_lines(spark.createDataFrame([("  a b ",)], "line string"), "head", path)
+    assert {r.value for r in spark.read.text(path).collect()} == {"head", "  a b "}
