@@ -263,8 +263,8 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
     spark = lines.sparkSession
     pairs = G.event_pairs(E.strict_events(lines), min_investors=2).persist()
     vertices = G.vertex_degrees(pairs).persist()
-    agency = G.top_agency_hub_edges(vertices, pairs, k)
-    company = G.top_company_hub_edges(vertices, pairs, k)
+    agency = G.top_agency_hub_edges(vertices, pairs, k).persist()
+    company = G.top_company_hub_edges(vertices, pairs, k).persist()
     rows = (_node_rows(G.neighbourhood_nodes(agency, company, vertices))
             .unionByName(_edge_rows(agency, "agency", "hub_id", "company_id"))
             .unionByName(_edge_rows(company, "company", "source_id", "target_id")))
@@ -272,7 +272,8 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
     try:
         rows.write.mode("errorifexists").parquet(paths["rows"])
     finally:
-        pairs.unpersist()
+        for kept in (agency, company, pairs):
+            kept.unpersist()
         vertices.unpersist()
     saved = spark.read.parquet(paths["rows"])
     nodes = sinks.node_json(saved.where(F.col("element") == "node"), seed, keep=("view",))
