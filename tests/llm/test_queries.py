@@ -172,6 +172,24 @@ def test_benchmark_passages(llm_spark, folder):
     assert whole and whole <= found and not found & clean
 
 
+def test_every_place_of_replaced_words():
+    """A passage is found wherever up to a fifth of its words were replaced; with one more replaced it is not."""
+    from itertools import combinations
+
+    import pyarrow as pa
+
+    from dealflow.llm.contamination import SeedBlock
+
+    for size in range(8, 14):
+        item = [f"word{k}" for k in range(size)]
+        block = SeedBlock.build([7], [" ".join(item)])
+        for replaced, found in ((size // 5, True), (size // 5 + 1, False)):
+            texts = [" ".join("other" if k in places else w for k, w in enumerate(item))
+                     for places in combinations(range(size), replaced)]
+            hit = {text for text, *_ in block.passages(pa.array(texts), 13, 0.8)}
+            assert hit == (set(range(len(texts))) if found else set())
+
+
 def test_length_buckets(llm_spark, folder):
     import tiktoken
 
