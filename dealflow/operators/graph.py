@@ -62,6 +62,13 @@ def event_pairs(events: DataFrame, min_investors: int = 1) -> DataFrame:
             .where(F.col("agency_name") != F.lit("")))
 
 
+def partner_names(events: DataFrame, min_investors: int = 2) -> DataFrame:
+    """``(line_id, names)``: the distinct trimmed agency names of each event with enough investor tokens."""
+    pieces = _pieces(F.col("investors"))
+    names = F.array_distinct(F.filter(F.transform(pieces, trim_ascii), lambda n: n != F.lit("")))
+    return events.where(F.size(pieces) >= min_investors).select("line_id", names.alias("names"))
+
+
 def named_degrees(pairs: DataFrame) -> DataFrame:
     """``(name, out_degree, in_degree)`` for every vertex, in one aggregation."""
     ends = pairs.select(F.explode(F.array(

@@ -77,6 +77,19 @@ def pair_weighted_rmse(model: ALSModel, ratings: DataFrame) -> DataFrame:
                  F.sqrt(F.sum(sq) / F.sum(F.col("n") * F.col("n"))).alias("rmse"))
 
 
+def split_ratings(ratings: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out ratings: about one pair in ``parts`` is held out, always the same ones."""
+    held = F.pmod(F.xxhash64("company_id", "agency_id"), F.lit(parts)) == 0
+    return ratings.where(~held), ratings.where(held)
+
+
+def known_ratings(held_out: DataFrame, training: DataFrame) -> DataFrame:
+    """Held-out ratings whose company and agency both occur in ``training``."""
+    for side in ("company_id", "agency_id"):
+        held_out = held_out.join(training.select(side).distinct(), side, "left_semi")
+    return held_out.select("company_id", "agency_id", "score")
+
+
 def recommend(model: ALSModel, k: int = 10) -> DataFrame:
     """Best ``k`` agencies per company, rated ones included; ties order by agency id."""
     recs = model.recommendForAllUsers(k)

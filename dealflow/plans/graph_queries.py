@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators import graph as G
+from dealflow.operators.influence import influence, partner_pairs
 from dealflow.plans.sqlparts import FLAGGED_EVENT_LINES_SQL, STRICT_EVENTS_SQL, pairs_sql, trim_sql, vertices_sql
 from dealflow.session import read_table, scratch_path
 from dealflow.sources import event_lines as E
@@ -344,3 +345,10 @@ UNION ALL
 SELECT 'edge', NULL, NULL, 1, CAST(a.vertex_id AS VARCHAR), CAST(c.vertex_id AS VARCHAR)
 FROM pairs p JOIN vertices a ON p.agency_name = a.name JOIN vertices c ON p.company_name = c.name
 """
+
+
+def agency_syndicate_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's influence among those it invests with; the partner pairs are written as a table."""
+    pairs = scratch_path(spark, "partner-pairs")
+    partner_pairs(_strict(spark, data_dir)).write.parquet(pairs)
+    return influence(spark.read.parquet(pairs))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.operators.keys import dense_index
 from dealflow.operators.loading import FUNDING_TABLE_COLUMNS
 from dealflow.plans.load_queries import event_rows
 from dealflow.streaming.common import (commit_batch, committed, committed_marks, folder_exists, new_attempt,
@@ -21,38 +22,49 @@ from dealflow.streaming.common import (commit_batch, committed, committed_marks,
 
 
 def pending_files(lines: DataFrame, table: str) -> DataFrame:
-    """Files of ``lines`` not yet committed to ``table``, with their first line id."""
+    """Files of ``lines`` not yet committed to ``table``, with their first line id; lines of no file are file ``''``."""
     spark = lines.sparkSession
-    files = lines.groupBy("file_name").agg(F.min("line_id").alias("first_line"))
+    files = lines.groupBy(F.coalesce("file_name", F.lit("")).alias("file_name")).agg(F.min("line_id").alias("first_line"))
     if folder_exists(spark, f"{table}/commits"):
         loaded = committed(spark, f"{table}/manifest", f"{table}/commits").select("file_name")
         files = files.join(loaded, "file_name", "left_anti")
     return files
 
 
-def load_pending_files(lines: DataFrame, table: str, max_files: int | None = None) -> int:
-    """Load the next pending files (oldest first line first); return how many were committed."""
+def load_pending_files(lines: DataFrame, table: str, max_files: int = 50, loads: int | None = 1) -> int:
+    """Load pending files, oldest first line first, in up to ``loads`` commits (None: all); return how many files.
+
+    The files are listed once.  Each commit then reads only the lines of its
+    own ``max_files`` files, through a filter that reaches the scan.
+    """
     spark = lines.sparkSession
     marks = f"{table}/commits"
     offset, batch = 0, 0
     if folder_exists(spark, marks):
         last_id, last_batch = committed_marks(spark, marks).agg(F.max("last_id"), F.max("batch")).first()
         offset, batch = int(last_id or 0), int(last_batch) + 1
-    chunk = pending_files(lines, table).orderBy("first_line")
-    if max_files:
-        chunk = chunk.limit(max_files)
-    chunk = chunk.select("file_name")
-    files = chunk.count()
-    if files == 0:
-        return 0
-    attempt = new_attempt()
-    chosen = lines.join(F.broadcast(chunk) if max_files else chunk, "file_name", "left_semi")
-    rows = event_rows(chosen).withColumn("funding_id", F.col("funding_id") + F.lit(offset))
+    pending = dense_index(pending_files(lines, table), ["first_line"], "place", start=0)
+    starts = range(0, pending.count(), max_files)[:loads]
+    done = 0
+    for batch, start in enumerate(starts, batch):
+        chunk = pending.where(F.col("place").between(start, start + max_files - 1)).select("file_name")
+        names = [r["file_name"] for r in chunk.collect()]
+        chosen = F.col("file_name").isin(names)
+        offset = _load(lines.where(chosen | F.col("file_name").isNull() if "" in names else chosen), chunk, table, batch,
+                       offset)
+        done += len(names)
+    return done
+
+
+def _load(lines: DataFrame, files: DataFrame, table: str, batch: int, offset: int) -> int:
+    """Write and commit one load; return the last id it gave."""
+    spark, attempt = lines.sparkSession, new_attempt()
+    rows = event_rows(lines).withColumn("funding_id", F.col("funding_id") + F.lit(offset))
     target = write_batch(rows, f"{table}/data", batch, attempt)
-    write_batch(chunk, f"{table}/manifest", batch, attempt)
-    last = spark.read.parquet(target).agg(F.max("funding_id")).first()[0]
-    commit_batch(spark, marks, batch, attempt, last_id=int(last if last is not None else offset))
-    return files
+    write_batch(files, f"{table}/manifest", batch, attempt)
+    last = spark.read.parquet(target).agg(F.coalesce(F.max("funding_id"), F.lit(offset))).first()[0]
+    commit_batch(spark, f"{table}/commits", batch, attempt, last_id=int(last))
+    return int(last)
 
 
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:

@@ -185,26 +185,17 @@ accepted AS (
 COMPANY_SHEET_VIOLATIONS_SQL = f"WITH {_SHEET_CTE} SELECT row_id, workbook, row_no, violations FROM checked WHERE len(violations) > 0"
 
 
-def accepted_company_rows(rows: DataFrame) -> DataFrame:
-    """Rows without a name or length violation, founding dates converted."""
-    checked = rows.withColumn("violations", S.company_violations(rows))
-    blocking = F.exists("violations", lambda v: (v == F.lit("name_required")) | v.startswith("too_long:"))
-    return S.converted_company_rows(checked.where(~blocking).drop("violations"))
-
-
 def run_company_workbook_load(sheet_rows: DataFrame, table_dir: str) -> dict:
     """Append accepted workbook rows to the company table, quarantine the others."""
     from dealflow.operators.keys import dense_index
     rows = S.company_rows(sheet_rows)
     paths = {"company": f"{table_dir}/company", "quarantine": f"{table_dir}/company_quarantine"}
-    accepted = accepted_company_rows(rows)
+    accepted = S.accepted_company_rows(rows)
     numbered = after_stored(dense_index(accepted, ["workbook", "row_no", "row_id"], "company_row_id"), paths["company"],
                             "company_row_id")
     numbered.select("company_row_id", "workbook", "row_no", *S.COMPANY_CELLS).write.mode("append").parquet(
         paths["company"])
-    checked = rows.withColumn("violations", S.company_violations(rows))
-    blocking = F.exists("violations", lambda v: (v == F.lit("name_required")) | v.startswith("too_long:"))
-    checked.where(blocking).write.mode("append").parquet(paths["quarantine"])
+    S.rejected_company_rows(rows).write.mode("append").parquet(paths["quarantine"])
     return paths
 
 
@@ -226,7 +217,7 @@ FROM accepted
 def company_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook details upserted into the funding-derived company table by name."""
     dim = FO.company_dimension(read_table(spark, data_dir, "fund_rows"))
-    accepted = accepted_company_rows(_company_rows(spark, data_dir))
+    accepted = S.accepted_company_rows(_company_rows(spark, data_dir))
     table = scratch_path(spark, "company-table")
     L.merge_companies(dim, accepted).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)

@@ -83,6 +83,34 @@ def recommender_model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("side", "id", "features", "recommendations"))
 
 
+#: Rank and regularization of the models that are compared.
+CANDIDATES = ((R.RANK, R.REG), (R.RANK, 0.1), (R.RANK, 0.3), (3, 0.1), (3, 0.3))
+
+
+def compare_models(ratings: DataFrame, candidates: tuple = CANDIDATES) -> DataFrame:
+    """The error of each (rank, regularization) on ratings held out from training; the best one is ``chosen``."""
+    spark = ratings.sparkSession
+    training, held_out = R.split_ratings(ratings)
+    path = scratch_path(spark, "held-out-ratings")
+    R.known_ratings(held_out, training).write.parquet(path)
+    test = spark.read.parquet(path)
+    trained, mean = training.agg(F.count(F.lit(1)), F.avg("score")).first()
+    known, mean_rmse = test.agg(F.count(F.lit(1)), F.sqrt(F.avg((F.col("score") - F.lit(mean)) ** 2))).first()
+    unscored = held_out.count() - known
+    errors = [R.training_rmse(R.predict(R.train(training, rank=rank, reg=reg), test)).first()["rmse"]
+              for rank, reg in candidates]
+    best = min(range(len(errors)), key=lambda k: (errors[k] is None, errors[k]))
+    rows = [(rank, reg, trained, known, unscored, errors[k], mean_rmse, k == best)
+            for k, (rank, reg) in enumerate(candidates)]
+    return spark.createDataFrame(rows, "rank int, regularization double, training_rows long, test_rows long, "
+                                       "unscored_rows long, test_rmse double, mean_rmse double, chosen boolean")
+
+
+def recommender_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate settings of the recommender with their errors on held-out ratings."""
+    return compare_models(_ratings(spark, data_dir))
+
+
 def run_recommender_job(ratings_raw: DataFrame, out_dir: str, k: int = 10) -> dict:
     """Check ratings, report counts, train, report RMSE and write one sorted recommendation file.
 

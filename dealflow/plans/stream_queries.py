@@ -74,8 +74,7 @@ def event_load_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files loaded file by file with a durable record, resumable after a stop."""
     table = scratch_path(spark, "restartable-load")
     lines = read_table(spark, data_dir, "event_lines")
-    while load_pending_files(lines, table, max_files=50):
-        pass
+    load_pending_files(lines, table, max_files=50, loads=None)
     return read_loaded_table(spark, table)
 
 

@@ -38,7 +38,7 @@ def strict_events(lines: DataFrame) -> DataFrame:
     flagged = _flags(lines)
     kept = flagged.where(~F.col("_is_header") & ~F.col("_is_comment") & ~F.col("_is_blank")
                          & (F.size("_fields") == 8))
-    return kept.select("line_id", *[F.col("_fields")[i].alias(name) for i, name in enumerate(EVENT_FIELDS)])
+    return kept.select("line_id", *[F.get("_fields", i).alias(name) for i, name in enumerate(EVENT_FIELDS)])
 
 
 def event_line_quarantine(lines: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def lenient_events(lines: DataFrame) -> DataFrame:
     staged = lines.where(strip_bom(line) != F.lit(EVENT_HEADER)).select("line_id", parts.alias("_p"))
     staged = staged.where(F.size("_p") >= 8)
     n = F.size("_p")
-    tail = [F.element_at("_p", -7 + i).alias(name) for i, name in enumerate(EVENT_FIELDS[1:])]
+    tail = [F.try_element_at("_p", F.lit(-7 + i)).alias(name) for i, name in enumerate(EVENT_FIELDS[1:])]
     return staged.select(
         "line_id",
         F.array_join(F.slice("_p", F.lit(1), n - 7), ",").alias("fund_time"),

@@ -42,3 +42,19 @@ def company_violations(rows: DataFrame) -> "F.Column":
 def converted_company_rows(rows: DataFrame) -> DataFrame:
     """Company rows with ``found_time`` as a date (day serial or ISO date)."""
     return rows.withColumn("found_time", sheet_date("found_time"))
+
+
+def _blocked() -> "F.Column":
+    """Whether a row breaks a rule that keeps it out of the table; an unreadable date does not."""
+    return F.exists("violations", lambda v: (v == F.lit("name_required")) | v.startswith("too_long:"))
+
+
+def accepted_company_rows(rows: DataFrame) -> DataFrame:
+    """Rows without a name or length violation, founding dates converted."""
+    checked = rows.withColumn("violations", company_violations(rows))
+    return converted_company_rows(checked.where(~_blocked()).drop("violations"))
+
+
+def rejected_company_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a name or length violation, and all their ``violations``."""
+    return rows.withColumn("violations", company_violations(rows)).where(_blocked())

@@ -1,34 +1,36 @@
 """Uploaded ``.xlsx`` workbooks -> rows of cells, the shape of ``company_sheet_rows``.
 
-An ``.xlsx`` file is a zip of XML parts.  Each workbook is read as one
-binary file and decoded inside ``mapInPandas`` with ``zipfile`` and
-``xml.etree``: sheet names from the workbook part, shared and inline strings,
-and cells placed by their column letters (omitted cells are null, trailing
-ones dropped).  Numbers stay text, so date serials such as ``41275`` reach
-the company loader unchanged.
+An ``.xlsx`` file is a zip of XML parts.  Each file is decoded where its row
+lies, inside ``mapInArrow``: sheet names from the workbook part, shared and
+inline strings, and cells placed by their column letters (omitted cells are
+null, trailing ones dropped).  Numbers stay text, so date serials such as
+``41275`` reach the company loader unchanged.
 """
 
 from __future__ import annotations
 
 import io
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators.keys import dense_index
 from dealflow.session import ship_package
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_REF = re.compile(r"([A-Z]+)([0-9]+)")
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_OFFICE = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_REF = re.compile(r"[A-Z]+")
+_DATE_COLUMN = 3
 
-ROW_SCHEMA = "workbook string, sheet string, row_no int, cells array<string>"
+#: What a broken upload raises: no zip, cut or damaged parts, missing parts, bad XML or bad references.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, ArithmeticError, ET.ParseError,
+              NotImplementedError, RuntimeError)
 
 
 def _column_index(letters: str) -> int:
@@ -38,60 +40,78 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+def _text(el: ET.Element) -> str:
+    """The text of a string item: its own or that of its formatted pieces, without reading aids."""
+    return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in el.findall(path))
+
+
+def _cell(c: ET.Element, column: int, shared: list[str]) -> str | None:
+    kind, v = c.get("t", "n"), c.find(f"{_MAIN}v")
+    if kind == "inlineStr":
+        found = c.find(f"{_MAIN}is")
+        return _text(found) or None if found is not None else None
+    if v is None or not v.text:
+        return None
+    if kind == "s":
+        return shared[int(v.text)] or None
+    # A date is a number of days; its fraction is the time of day.
+    return str(int(float(v.text) // 1)) if kind == "n" and column == _DATE_COLUMN else v.text
 
 
-def workbook_rows(data: bytes) -> list[tuple[str, int, list]]:
-    """``(sheet, row_no, cells)`` for every non-empty row of every sheet."""
+def workbook_rows(data: bytes, sheet: str | None = None) -> list[tuple[str, int, list]]:
+    """``(sheet, row_no, cells)`` for every non-empty row of every sheet, or of the one named ``sheet``.
+
+    A broken file, or one without that sheet, raises one of :data:`UNREADABLE`.
+    """
     out = []
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        names = set(zf.namelist())
         shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        target = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", _NS)}
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
-        for sheet in book.findall("m:sheets/m:sheet", _NS):
-            part = target[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-            part = part if part.startswith("xl/") else f"xl/{part}"
-            grid = ET.fromstring(zf.read(part))
-            for row in grid.findall("m:sheetData/m:row", _NS):
-                cells: dict[int, str | None] = {}
-                for pos, c in enumerate(row.findall("m:c", _NS)):
-                    ref = _REF.match(c.get("r") or "")
-                    col = _column_index(ref.group(1)) if ref else pos
-                    kind, v = c.get("t"), c.find("m:v", _NS)
-                    if kind == "inlineStr":
-                        value = _text(c)
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
-                    else:
-                        value = v.text
-                    cells[col] = None if value == "" else value
-                filled = [k for k, val in cells.items() if val is not None]
-                if not filled:
-                    continue
-                width = max(filled) + 1
-                out.append((sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]))
+        if "xl/sharedStrings.xml" in zf.namelist():
+            shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall(f"{_MAIN}si")]
+        target = {r.get("Id"): r.get("Target") for r in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))}
+        sheets = {s.get("name"): target[s.get(f"{_OFFICE}id")].lstrip("/")
+                  for s in ET.fromstring(zf.read("xl/workbook.xml")).findall(f"{_MAIN}sheets/{_MAIN}sheet")}
+        for name, part in {sheet: sheets[sheet]}.items() if sheet else sheets.items():
+            grid, row_no = ET.fromstring(zf.read(part if part.startswith("xl/") else f"xl/{part}")), 0
+            for row in grid.findall(f"{_MAIN}sheetData/{_MAIN}row"):
+                row_no, column, cells = int(row.get("r", row_no + 1)), -1, {}
+                for c in row.findall(f"{_MAIN}c"):
+                    ref = _REF.match(c.get("r", ""))
+                    column = _column_index(ref[0]) if ref else column + 1
+                    if (value := _cell(c, column, shared)) is not None:
+                        cells[column] = value
+                if cells:
+                    out.append((name, row_no, [cells.get(i) for i in range(max(cells) + 1)]))
     return out
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [(path, sheet, row_no, cells) for path, content in zip(batch["path"], batch["content"])
-                for sheet, row_no, cells in workbook_rows(bytes(content))]
-        yield pd.DataFrame(rows, columns=["workbook", "sheet", "row_no", "cells"])
+def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """``(workbook_id, workbook, content)`` -> ``(workbook_id, workbook, sheet, row_no, cells, problem)``.
+
+    An unreadable file gives one row that only tells its ``problem``.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, name, content in zip(*(batch.column(c) for c in ("workbook_id", "workbook", "content"))):
+                try:
+                    rows = [(*r, None) for r in workbook_rows(content.as_py() or b"", sheet)]
+                except UNREADABLE as problem:
+                    rows = [(None, None, None, f"{type(problem).__name__}: {problem}")]
+                yield pa.RecordBatch.from_pylist(
+                    [{"workbook_id": key.as_py(), "workbook": name.as_py(),
+                      **dict(zip(("sheet", "row_no", "cells", "problem"), r))} for r in rows], schema)
+
+    schema = pa.schema([("workbook_id", pa.int64()), ("workbook", pa.string()), ("sheet", pa.string()),
+                        ("row_no", pa.int32()), ("cells", pa.list_(pa.string())), ("problem", pa.string())])
+    ship_package(files.sparkSession)
+    return files.select("workbook_id", "workbook", "content").mapInArrow(
+        decode, "workbook_id long, workbook string, sheet string, row_no int, cells array<string>, problem string")
 
 
 def read_company_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of ``.xlsx`` uploads -> ``(row_id, workbook, sheet, row_no, cells)``."""
-    ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    rows = files.mapInPandas(_decode, ROW_SCHEMA)
+    """A folder of ``.xlsx`` uploads -> ``(row_id, workbook, sheet, row_no, cells)``; unreadable files give no rows."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    rows = decode_workbooks(files.select(F.lit(0).cast("long").alias("workbook_id"), F.col("path").alias("workbook"),
+                                         "content")).where("problem IS NULL")
     return dense_index(rows, ["workbook", "sheet", "row_no"], "row_id").select(
-        "row_id", "workbook", "sheet", "row_no", F.col("cells"))
+        "row_id", "workbook", "sheet", "row_no", "cells")

@@ -29,6 +29,19 @@ def test_restartable_load_survives_a_partial_batch(spark, data_root, workdir):
     assert _rows(read_loaded_table(spark, table)) == expected
 
 
+def test_restartable_load_of_all_files(spark, workdir):
+    """Lines of no file load once, and a second run adds only what is new."""
+    # Deals made up for the test.
+    rows = [(1, "b"), (2, "b"), (3, None), (4, "a"), (5, "c")]
+    deals = [(i, f, i, f"2016.7.{i},Kite,Games,A轮,Wuhan,1M,Ash;Birch,u{i}") for i, f in rows]
+    lines = spark.createDataFrame(deals, "line_id long, file_name string, line_no int, line string")
+    table = os.path.join(workdir, "funding")
+    assert load_pending_files(lines.where("line_id < 5"), table, max_files=2, loads=None) == 3
+    assert load_pending_files(lines, table, max_files=2, loads=None) == 1
+    assert load_pending_files(lines, table, loads=None) == 0
+    assert _rows(read_loaded_table(spark, table)) == _rows(event_rows(lines))
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, data_root, workdir):
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "event_lines")
     expected = _rows(event_rows(lines))

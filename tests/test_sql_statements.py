@@ -7,10 +7,7 @@ import pytest
 
 from compare import diff, duck
 
-MODULES = ("graph_queries", "funding_queries", "load_queries", "recommend_queries", "stream_queries")
-SLOW = {"streaming_event_load", "streaming_agency_counts", "streaming_graph_degrees", "streaming_funding_scores",
-        "event_load_restartable", "syndicate_graph_job"}
-
+MODULES = ("graph_queries", "funding_queries", "load_queries", "recommend_queries", "stream_queries", "table_queries")
 
 def _pairs():
     out = []
@@ -28,7 +25,5 @@ def _pairs():
 @pytest.mark.parametrize("query,sql", _pairs())
 def test_query_matches_its_sql(spark, data_root, dataset, query, sql):
     data_dir = os.path.join(data_root, dataset)
-    if query.__name__ in SLOW and dataset == "odd":
-        pytest.skip("streamed and job variants are covered on sf0.001")
     problem = diff(query(spark, data_dir), duck(data_dir), sql)
     assert problem is None, problem
