@@ -8,7 +8,7 @@ shared ``spark.checkpoint.dir`` (range bounds are sampled, so every later
 read must see this one partitioning, also after an executor is lost), the
 per-partition row counts - one number per shuffle partition - are collected,
 and each row's id is its partition's offset plus its position.  Downstream
-plans then read a plain checkpointed relation with one projection on top.
+plans then read a plain checkpointed relation joined to that short list.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dealflow.session import ensure_checkpoint_dir
 
 _PART = "_dense_part"
 _LOCAL = "_dense_local"
+_OFFSET = "_dense_offset"
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -48,10 +49,11 @@ def dense_index(df: DataFrame, order: list, name: str, start: int = 1,
                           - F.shiftleft(F.col(_PART).cast("long"), 33))
               .checkpoint(eager=True))
     sizes = dict(staged.groupBy(_PART).count().collect())
-    parts = max(sizes, default=-1) + 1
-    offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(parts)))[:-1] if parts else [0]
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
-    out = staged.withColumn(name, offset + F.col(_LOCAL) + F.lit(start)).drop(_PART, _LOCAL)
+    parts = sorted(sizes)
+    starts = accumulate((sizes[p] for p in parts), initial=start)
+    offsets = df.sparkSession.createDataFrame(list(zip(parts, starts)), f"{_PART} int, {_OFFSET} long")
+    out = (staged.join(F.broadcast(offsets.coalesce(1)), _PART)
+           .withColumn(name, F.col(_OFFSET) + F.col(_LOCAL)).drop(_PART, _LOCAL, _OFFSET))
     if as_int:
         out = out.withColumn(name, F.col(name).cast("int"))
     return out
