@@ -18,8 +18,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the lines that ten or more documents hold."""
-    return line_runs.clean_documents(docs)
+    """Texts without the lines that ten or more documents hold; each such line stays in one of them."""
+    return line_runs.clean_documents(docs, keep_one=True)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

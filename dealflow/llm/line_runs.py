@@ -94,13 +94,15 @@ def _without(text_col: str):
 
 
 def drop_common_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
-                      batches: int = 4, fanout: int = 3) -> DataFrame:
+                      batches: int = 4, fanout: int = 3, keep_one: bool = False) -> DataFrame:
     """``df`` without the lines found in at least ``min_docs`` documents, plus ``_n_lines`` and ``_n_dropped``.
 
     Lines are compared without outer white space and ASCII case; blank lines
     always stay.  Null texts stay null and count as one empty line.  All other
     columns pass through.  Rows that share an id lose the same lines.  The
     table enters the index in ``batches`` parts, as separate deliveries would.
+    ``keep_one`` leaves each common line in the document with the smallest id
+    that holds it, so a text with many copies stays in one of them.
     """
     rows = df.select(df[id_col].alias("id"), df[text_col].alias("text"),
                      F.pmod(F.xxhash64(df[id_col]), F.lit(batches)).cast("int").alias("batch"))
@@ -110,8 +112,15 @@ def drop_common_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for batch in range(batches):
         runs.add(keys.where(F.col("batch") == batch).select(F.explode("keys").alias("key")))
     common = staged(runs.common(), "common-lines")
-    lost = (keys.select("id", F.explode("keys").alias("key")).join(common, "key", "left_semi")
-            .groupBy("id").agg(F.collect_set("key").alias("_common")))
+    held = keys.select("id", F.explode("keys").alias("key"))
+    if keep_one:
+        # Aggregated before the join, so a line that very many documents hold is one row per task.
+        first = held.groupBy("key").agg(F.min("id").alias("first"))
+        common = staged(first.join(common, "key", "left_semi"), "first-holders")
+        held = held.join(common, "key").where(F.col("id") != F.col("first"))
+    else:
+        held = held.join(common, "key", "left_semi")
+    lost = held.groupBy("id").agg(F.collect_set("key").alias("_common"))
     joined = df.join(lost, df[id_col] == lost["id"], "left").select(df["*"], lost["_common"])
     fields = [*df.schema.fields, StructField("_n_lines", LongType()), StructField("_n_dropped", LongType())]
     return joined.mapInArrow(_without(text_col), StructType(fields))

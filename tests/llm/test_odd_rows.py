@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dealflow.llm import (contamination, jaccard_join, language_masks, line_runs, packing, preference_chat, private_spans,
                           quality_trees, token_lengths, web_archive)
 from dealflow.session import scratch_path
@@ -59,6 +60,14 @@ def test_line_runs(odd_docs, no_docs):
     assert line_runs.clean_documents(no_docs).count() == 0
 
 
+def test_shared_lines_stay_in_one_document(llm_spark):
+    """A text with twelve copies stays whole in the first of them; elsewhere only lines of one's own are left."""
+    texts = {k: "Shared line one\nshared line two" for k in range(3, 15)} | {1: "own line", 20: "shared LINE two \nlast line"}
+    docs = llm_spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = dict(rows(corpus_pipeline.drop_shared_lines(llm_spark, docs, ""), "doc_id", "text"))
+    assert kept == {k: "" for k in range(4, 15)} | {1: "own line", 3: texts[3], 20: "last line"}
+
+
 def test_line_runs_keep_counts_over_many_batches(llm_spark):
     """Keys spread over batches reach the limit together, whatever was merged on the way."""
     runs = line_runs.LineRuns(min_docs=4, fanout=2)
