@@ -138,6 +138,17 @@ def test_private_spans(odd_docs, no_docs):
     assert private_spans.private_spans(no_docs, None).count() == 0
 
 
+def test_phone_numbers_without_plus_sign(llm_spark):
+    """Made-up numbers: national phone numbers are likely ones however many there are; part numbers are not."""
+    texts = [f"call +1 (555) {k:03}-{7 * k:04} now" if k % 3 == 0 else f"call (555) {k:03}-{7 * k:04} now" if k % 3 == 1
+             else f"part {k:03}-{k:03}-{k:03}-{k:03}-{k:03}-{k:03}-{k:03} is out" for k in range(100, 700)]
+    docs = llm_spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string")
+    found = dict(rows(private_spans.private_spans(docs, private_spans.learn(docs)), "doc_id", "spans"))
+    for k, text in enumerate(texts, 100):
+        likely = [text[s["start"]:s["end"]] for s in found[k] if s["kind"] == "likely_number"]
+        assert likely == ([text[5:-4]] if k % 3 == 1 else [])
+
+
 def test_redaction(llm_spark):
     """Made-up addresses and numbers; a phone number's digits may also form a card."""
     texts = [(1, "é mail a.b@c.example, call +1 (555) 010-9999 now"), (2, None), (3, "nothing"), (4, "9" * 5000 + ".1.1.1")]
