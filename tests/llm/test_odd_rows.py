@@ -1,6 +1,7 @@
 """Every operator on nulls, blanks, repeated rows, an empty table and columns with clashing names."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +150,19 @@ def test_phone_numbers_without_plus_sign(llm_spark):
         assert likely == ([text[5:-4]] if k % 3 == 1 else [])
 
 
+def test_spelled_out_addresses_are_candidates():
+    """Made-up addresses: each way to write @ is enough to propose one, and no match of the pattern is missed."""
+    for address in ("jane.doe(at)site.org", "jane.doe [at] site.org", "jane.doe at site.org", "jane.doe@site.org"):
+        text = f"write to {address} today"
+        assert ("likely_email", 9, 9 + len(address)) in private_spans.candidates(text)
+    pieces = ["a", "b.c", "@", "(at)", "[at]", " at ", " ", ".", " dot ", "(dot)", "é-", "\n"]
+    pick = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(pick.choices(pieces, k=12))
+        want = [("likely_email", *m.span()) for m in private_spans.ADDRESS_LIKE.finditer(text)]
+        assert [c for c in private_spans.candidates(text) if c[0] == "likely_email"] == want, text
+
+
 def test_redaction(llm_spark):
     """Made-up addresses and numbers; a phone number's digits may also form a card."""
     texts = [(1, "é mail a.b@c.example, call +1 (555) 010-9999 now"), (2, None), (3, "nothing"), (4, "9" * 5000 + ".1.1.1")]
