@@ -46,8 +46,10 @@ class PieceCounter:
 
     def count(self, texts: list[bytes | None]) -> list[int]:
         """Tokens of each text (0 for null)."""
-        # Case is folded by the tokenizer itself, but a special token's own spelling must stay.
-        cut = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
+        # Case is folded by the tokenizer itself, but a special token's own spelling must stay.  Pieces beyond
+        # ASCII stay too: a capital and its accent may be composed only after folding, which changes the count.
+        cut = [[] if not t else t.split() if b"<|" in t else t.lower().split() if t.isascii() else
+               [p.lower() if p.isascii() else p for p in t.split()] for t in texts]
         new = {p for pieces in cut for p in pieces if p not in self.known}
         if len(self.known) + len(new) > self.most:
             self.known.clear()

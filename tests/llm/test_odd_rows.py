@@ -31,6 +31,14 @@ def test_token_lengths(odd_docs, no_docs):
     assert token_lengths.token_lengths(no_docs, path).count() == 0
 
 
+def test_token_counts_of_decomposed_capitals():
+    """J with a separate caron has a composed form only as a small letter; the count is the tokenizer's own."""
+    counter = token_lengths.PieceCounter(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["J\u030c", "Plain J\u030c Words", "PLAIN Words", "\u00c9A Word"]
+    want = [len(counter.tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+    assert counter.count([t.encode() for t in texts]) == want
+
+
 def test_packing(odd_docs, no_docs):
     ranks = packing.default_ranks()
     packed = packing.pack(packing.sequences(odd_docs, ranks, max_tokens=64), max_tokens=64, budget=128)
