@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm import (contamination, jaccard_join, language_masks, line_runs, packing, private_spans, quality_trees,
-                          token_lengths, web_archive)
+                          suffix_repeats, token_lengths, web_archive)
 from dealflow.llm.tables import staged, text_table
 from dealflow.session import scratch_path
 
@@ -95,3 +95,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
              .join(targets, "refers", "left_semi").distinct())
     return captures.join(named, "refers", "left").select("page_id", "payload_bytes", "payload_digest", "record_type",
                                                          "refers_to")
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes removed because 200-byte strings over them also occur elsewhere, and a digest of the rest."""
+    kept = suffix_repeats.drop_repeated_strings(text_table(spark, data_dir), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
