@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.dates import parse_event_date
 from dealflow.functions.text import char_count, trim_ascii
-from dealflow.operators.keys import dense_index
+from dealflow.operators.keys import dense_index, running_total
 
 FUNDING_TABLE_COLUMNS = ("funding_id", "agency_name", "leaderorfollow", "company_name", "fund_amount",
                          "round_rank", "fund_time", "inf_from", "project", "line_id", "token_pos")
@@ -32,12 +32,13 @@ def expand_investors(records: DataFrame, keys: tuple = ("line_id",)) -> DataFram
 
 def funding_rows(lenient: DataFrame) -> DataFrame:
     """Leniently parsed event records -> funding table rows with ``funding_id``."""
-    expanded = expand_investors(lenient)
-    rows = expanded.select(
-        "agency_name", F.lit(2).alias("leaderorfollow"), "company_name", "fund_amount", "round_rank",
+    pieces = F.when(F.col("investors").isNotNull(), F.size(F.split("investors", ";", -1))).otherwise(0)
+    expanded = expand_investors(running_total(lenient, "line_id", pieces, "earlier_rows"))
+    return expanded.select(
+        (F.col("earlier_rows") + F.col("token_pos") + 1).alias("funding_id"), "agency_name",
+        F.lit(2).alias("leaderorfollow"), "company_name", "fund_amount", "round_rank",
         parse_event_date(F.col("fund_time")).alias("fund_time"), F.col("link").alias("inf_from"),
         F.col("sector").alias("project"), "line_id", "token_pos")
-    return dense_index(rows, ["line_id", "token_pos"], "funding_id").select(*FUNDING_TABLE_COLUMNS)
 
 
 # Character limits of the agency table's text columns.
@@ -61,10 +62,10 @@ def agency_table_rows(parsed: DataFrame) -> DataFrame:
                          agency_violations().alias("violations"))
 
 
-def accepted_agencies(rows: DataFrame) -> DataFrame:
-    """Rows without violations, numbered ``agency_id`` 1, 2, ... in line order."""
+def accepted_agencies(rows: DataFrame, number: str = "agency_id") -> DataFrame:
+    """Rows without violations, numbered 1, 2, ... in line order."""
     ok = rows.where(F.size("violations") == 0).drop("violations")
-    return dense_index(ok, ["line_id"], "agency_id", as_int=True).select("agency_id", "line_id", *AGENCY_TABLE_COLUMNS)
+    return dense_index(ok, ["line_id"], number, as_int=True).select(number, "line_id", *AGENCY_TABLE_COLUMNS)
 
 
 AGENCY_UPSERT_FIELDS = ("line_id", "fund_count", "inf_from", "telephone", "address", "invest_area", "website",

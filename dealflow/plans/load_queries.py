@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from dealflow.operators import funding as FO
 from dealflow.operators import loading as L
+from dealflow.operators.keys import dense_index
 from dealflow.plans.sqlparts import trim_sql
 from dealflow.session import read_table, scratch_path
-from dealflow.streaming.common import folder_exists
 from dealflow.sources import agency_lines as A
 from dealflow.sources import event_lines as E
+from dealflow.sources import load_log
 from dealflow.sources import sheets as S
 
 _HEADER = "'fund_time,company_name,sector,round_rank,location,fund_amount,investors,link'"
@@ -65,32 +66,21 @@ FROM agency_lines WHERE length(line) - length(replace(line, ';', '')) < 9
 """
 
 
-def after_stored(rows: DataFrame, table: str, id_name: str) -> DataFrame:
-    """``rows`` with ids that continue after the largest one stored in ``table``, if it exists."""
-    spark = rows.sparkSession
-    if not folder_exists(spark, table):
-        return rows
-    last = spark.read.parquet(table).agg(F.max(id_name)).first()[0] or 0
-    return rows.withColumn(id_name, (F.col(id_name) + F.lit(last)).cast(rows.schema[id_name].dataType))
-
-
-def run_agency_file_load(lines: DataFrame, table_dir: str) -> dict:
-    """Load agency lines: append accepted rows to the agency table, quarantine the rest."""
+def run_agency_file_load(lines: DataFrame, table: str) -> dict:
+    """Load agency lines into the parts ``agency`` and, with the reasons, ``quarantine`` of the stored table ``table``."""
     rows = L.agency_table_rows(A.parse_agency_lines(lines))
-    paths = {"agency": f"{table_dir}/agency", "quarantine": f"{table_dir}/agency_quarantine"}
-    after_stored(L.accepted_agencies(rows), paths["agency"], "agency_id").write.mode("append").parquet(paths["agency"])
-    (rows.where(F.size("violations") > 0)
-     .unionByName(A.agency_line_quarantine(lines).select(
-         "line_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in L.AGENCY_TABLE_COLUMNS],
-         F.array(F.col("reason")).alias("violations")))
-     .write.mode("append").parquet(paths["quarantine"]))
-    return paths
+    refused = rows.where(F.size("violations") > 0).unionByName(A.agency_line_quarantine(lines).select(
+        "line_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in L.AGENCY_TABLE_COLUMNS],
+        F.array(F.col("reason")).alias("violations")))
+    return load_log.append(lines.sparkSession, table, {
+        "agency": L.accepted_agencies(rows, load_log.PLACE), "quarantine": refused}, numbered="agency")
 
 
 def agency_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency files loaded into the agency table; returns the accepted rows as written."""
-    paths = run_agency_file_load(_agency_lines(spark, data_dir), scratch_path(spark, "agency-load"))
-    return spark.read.parquet(paths["agency"])
+    table = scratch_path(spark, "agency-load")
+    run_agency_file_load(_agency_lines(spark, data_dir), table)
+    return load_log.read_part(spark, table, "agency", "agency_id")
 
 
 AGENCY_FILE_LOAD_SQL = f"""
@@ -185,25 +175,20 @@ accepted AS (
 COMPANY_SHEET_VIOLATIONS_SQL = f"WITH {_SHEET_CTE} SELECT row_id, workbook, row_no, violations FROM checked WHERE len(violations) > 0"
 
 
-def run_company_workbook_load(sheet_rows: DataFrame, table_dir: str) -> dict:
-    """Append accepted workbook rows to the company table, quarantine the others."""
-    from dealflow.operators.keys import dense_index
+def run_company_workbook_load(sheet_rows: DataFrame, table: str) -> dict:
+    """Load workbook rows into the parts ``company`` and ``quarantine`` of the stored table ``table``."""
     rows = S.company_rows(sheet_rows)
-    paths = {"company": f"{table_dir}/company", "quarantine": f"{table_dir}/company_quarantine"}
-    accepted = S.accepted_company_rows(rows)
-    numbered = after_stored(dense_index(accepted, ["workbook", "row_no", "row_id"], "company_row_id"), paths["company"],
-                            "company_row_id")
-    numbered.select("company_row_id", "workbook", "row_no", *S.COMPANY_CELLS).write.mode("append").parquet(
-        paths["company"])
-    S.rejected_company_rows(rows).write.mode("append").parquet(paths["quarantine"])
-    return paths
+    numbered = dense_index(S.accepted_company_rows(rows), ["workbook", "row_no", "row_id"], load_log.PLACE)
+    return load_log.append(sheet_rows.sparkSession, table, {
+        "company": numbered.select(load_log.PLACE, "workbook", "row_no", *S.COMPANY_CELLS),
+        "quarantine": S.rejected_company_rows(rows)}, numbered="company")
 
 
 def company_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook company rows loaded into the company table; returns the accepted rows."""
-    paths = run_company_workbook_load(read_table(spark, data_dir, "company_sheet_rows"),
-                                      scratch_path(spark, "company-load"))
-    return spark.read.parquet(paths["company"])
+    table = scratch_path(spark, "company-load")
+    run_company_workbook_load(read_table(spark, data_dir, "company_sheet_rows"), table)
+    return load_log.read_part(spark, table, "company", "company_row_id")
 
 
 COMPANY_WORKBOOK_LOAD_SQL = f"""
@@ -259,17 +244,17 @@ def event_rows(lines: DataFrame) -> DataFrame:
     return L.funding_rows(E.lenient_events(lines))
 
 
-def run_event_file_load(lines: DataFrame, table: str) -> str:
-    """Append the funding rows of ``lines`` to the funding table at ``table``."""
-    after_stored(event_rows(lines), table, "funding_id").write.mode("append").parquet(table)
-    return table
+def run_event_file_load(lines: DataFrame, table: str) -> dict:
+    """Load event ``lines`` into the part ``funding`` of the stored table ``table``."""
+    rows = event_rows(lines).withColumnRenamed("funding_id", load_log.PLACE)
+    return load_log.append(lines.sparkSession, table, {"funding": rows}, numbered="funding")
 
 
 def event_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event files loaded into the funding table with consecutive row ids."""
-    table = run_event_file_load(read_table(spark, data_dir, "event_lines", spread=True),
-                                scratch_path(spark, "funding-table"))
-    return spark.read.parquet(table)
+    table = scratch_path(spark, "funding-table")
+    run_event_file_load(read_table(spark, data_dir, "event_lines", spread=True), table)
+    return load_log.read_part(spark, table, "funding", "funding_id")
 
 
 EVENT_FILE_LOAD_SQL = f"""

@@ -18,6 +18,7 @@ from dealflow.operators.loading import expand_investors
 from dealflow.operators.scoring import agency_investment_counts, score_rows
 from dealflow.plans.load_queries import agency_table_upsert
 from dealflow.session import read_table, scratch_path
+from dealflow.sources import load_log
 from dealflow.sources import pages as P
 from dealflow.sources import sinks
 from dealflow.sources.event_lines import lenient_events
@@ -227,6 +228,14 @@ def refresh_agencies(stored: DataFrame, pages: DataFrame) -> DataFrame:
     return old.join(last, "name", "full").select("name", *map(value, AGENCY_VALUES), change.alias("change"))
 
 
+def run_agency_refresh(pages: DataFrame, table: str) -> dict:
+    """Store the part ``agency`` of ``table`` anew, refreshed from ``pages``; earlier versions stay on disk."""
+    return load_log.replace(pages.sparkSession, table, "agency", lambda stored: refresh_agencies(stored, pages))
+
+
 def agency_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency table after merging the agency pages of the second crawl."""
-    return refresh_agencies(agency_table_upsert(spark, data_dir), _pages(spark, data_dir, "recrawl_pages"))
+    table = scratch_path(spark, "agency-refresh")
+    load_log.append(spark, table, {"agency": agency_table_upsert(spark, data_dir).select("name", *AGENCY_VALUES)})
+    run_agency_refresh(_pages(spark, data_dir, "recrawl_pages"), table)
+    return load_log.read_part(spark, table, "agency")

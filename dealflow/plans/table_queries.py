@@ -3,7 +3,8 @@
 Each public query takes ``(spark, data_dir)`` and returns the table as
 written under a fresh folder of the shared checkpoint directory.  The
 ``run_*`` functions take a table folder and may be called again with further
-input: ids continue after the largest one stored.
+input, also several at once: each load becomes visible as a whole, and ids
+continue after the largest one stored (``sources.load_log``).
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from dealflow.functions.text import ASCII_SPACE
 from dealflow.operators.keys import dense_index
 from dealflow.operators.skew import lookup_join
 from dealflow.operators.tables import TABLES, accepted, conform, rejected
-from dealflow.plans.load_queries import EVENT_FILE_LOAD_SQL, after_stored, event_rows
+from dealflow.plans.load_queries import EVENT_FILE_LOAD_SQL, event_rows
 from dealflow.session import read_table, scratch_path
+from dealflow.sources import load_log
 from dealflow.sources import pages as P
 from dealflow.sources import sheets as S
 from dealflow.sources.workbooks import decode_workbooks
@@ -26,19 +28,21 @@ FUNDING_VALUES = tuple(name for name, *_ in TABLES["fund_inf"])
 # -- event files into a table that holds rows ----------------------------------------
 
 
-def run_funding_append(lines: DataFrame, table: str) -> None:
-    """Append the funding rows of event ``lines`` to the funding table at ``table``, marked as added."""
-    rows = event_rows(lines).select(F.col("funding_id").alias("id"), *FUNDING_VALUES, F.lit(True).alias("added"))
-    after_stored(rows, table, "id").write.mode("append").parquet(table)
+def run_funding_append(lines: DataFrame, table: str) -> dict:
+    """Add the funding rows of event ``lines`` to the part ``funding`` of the stored table, marked as added."""
+    rows = event_rows(lines).select(F.col("funding_id").alias(load_log.PLACE), *FUNDING_VALUES, F.lit(True).alias("added"))
+    return load_log.append(lines.sparkSession, table, {"funding": rows}, numbered="funding")
 
 
 def funding_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding table after crawled event files were added to the rows it already held."""
     table = scratch_path(spark, "funding-append")
-    stored = read_table(spark, data_dir, "fund_rows").select("id", *FUNDING_VALUES, F.lit(False).alias("added"))
-    stored.write.parquet(table)
+    # In a table's first load, places are ids.
+    stored = read_table(spark, data_dir, "fund_rows").select(F.col("id").alias(load_log.PLACE), *FUNDING_VALUES,
+                                                            F.lit(False).alias("added"))
+    load_log.append(spark, table, {"funding": stored}, numbered="funding")
     run_funding_append(read_table(spark, data_dir, "event_lines", spread=True), table)
-    return spark.read.parquet(table)
+    return load_log.read_part(spark, table, "funding", "id")
 
 
 FUNDING_TABLE_APPEND_SQL = f"""
@@ -127,48 +131,48 @@ def listed_investors(pages: DataFrame) -> DataFrame:
         text("portfolio").alias("invest_experience"))
 
 
-def run_investor_load(pages: DataFrame, table_dir: str) -> dict:
-    """Append the listed investors of ``pages`` to the investor table; those with too long texts are quarantined."""
+def run_investor_load(pages: DataFrame, table: str) -> dict:
+    """Add the listed investors of ``pages`` to the part ``investor``; those with too long texts go to ``quarantine``."""
     spark = pages.sparkSession
-    paths = {"investor": f"{table_dir}/investor", "quarantine": f"{table_dir}/investor_quarantine"}
     staged = scratch_path(spark, "investors")
     conform(listed_investors(pages), "investor", keep=("profile_url", "first")).write.parquet(staged)
     rows = spark.read.parquet(staged)
-    rejected(rows).drop("first").write.mode("append").parquet(paths["quarantine"])
-    numbered = dense_index(accepted(rows), ["first"], "investor_id").drop("first")
-    numbered = numbered.select("investor_id", *[c for c in numbered.columns if c != "investor_id"])
-    after_stored(numbered, paths["investor"], "investor_id").write.mode("append").parquet(paths["investor"])
-    return paths
+    numbered = dense_index(accepted(rows), ["first"], load_log.PLACE).drop("first")
+    return load_log.append(spark, table, {
+        "investor": numbered.select(load_log.PLACE, *[c for c in numbered.columns if c != load_log.PLACE]),
+        "quarantine": rejected(rows).drop("first")}, numbered="investor")
 
 
 def investor_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The investor table, filled from crawled investor listings and profile pages."""
-    paths = run_investor_load(read_table(spark, data_dir, "recrawl_pages"), scratch_path(spark, "investor-load"))
-    return spark.read.parquet(paths["investor"])
+    table = scratch_path(spark, "investor-load")
+    run_investor_load(read_table(spark, data_dir, "recrawl_pages"), table)
+    return load_log.read_part(spark, table, "investor", "investor_id")
 
 
 # -- uploaded workbooks --------------------------------------------------------------------
 
 
-def run_workbook_import(files: DataFrame, table_dir: str) -> dict:
-    """Append ``Sheet1`` of every readable workbook to the company table; bad files and bad rows are quarantined."""
+def run_workbook_import(files: DataFrame, table: str) -> dict:
+    """Add ``Sheet1`` of every readable workbook to the part ``company``.
+
+    Bad rows go to ``company_quarantine``, unreadable files to ``workbook_quarantine``.
+    """
     spark = files.sparkSession
-    paths = {name: f"{table_dir}/{name}" for name in ("company", "company_quarantine", "workbook_quarantine")}
     staged = scratch_path(spark, "workbook-rows")
     decode_workbooks(files, "Sheet1").write.parquet(staged)
     decoded = spark.read.parquet(staged)
-    decoded.where("problem IS NOT NULL").select("workbook_id", "workbook", "problem").write.mode("append").parquet(
-        paths["workbook_quarantine"])
     rows = S.company_rows(decoded.withColumnRenamed("workbook_id", "row_id"))
-    S.rejected_company_rows(rows).withColumnRenamed("row_id", "workbook_id").write.mode("append").parquet(
-        paths["company_quarantine"])
-    numbered = dense_index(S.accepted_company_rows(rows), ["row_id", "row_no"], "company_row_id").select(
-        "company_row_id", F.col("row_id").alias("workbook_id"), "workbook", "row_no", *S.COMPANY_CELLS)
-    after_stored(numbered, paths["company"], "company_row_id").write.mode("append").parquet(paths["company"])
-    return paths
+    numbered = dense_index(S.accepted_company_rows(rows), ["row_id", "row_no"], load_log.PLACE).select(
+        load_log.PLACE, F.col("row_id").alias("workbook_id"), "workbook", "row_no", *S.COMPANY_CELLS)
+    return load_log.append(spark, table, {
+        "company": numbered, "company_quarantine": S.rejected_company_rows(rows).withColumnRenamed("row_id", "workbook_id"),
+        "workbook_quarantine": decoded.where("problem IS NOT NULL").select("workbook_id", "workbook", "problem")},
+        numbered="company")
 
 
 def workbook_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies of the uploaded workbooks, as appended to the company table."""
-    paths = run_workbook_import(read_table(spark, data_dir, "company_workbooks"), scratch_path(spark, "workbook-import"))
-    return spark.read.parquet(paths["company"])
+    """Companies of the uploaded workbooks, as added to the company table."""
+    table = scratch_path(spark, "workbook-import")
+    run_workbook_import(read_table(spark, data_dir, "company_workbooks"), table)
+    return load_log.read_part(spark, table, "company", "company_row_id")

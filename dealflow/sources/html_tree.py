@@ -68,6 +68,18 @@ class Element:
     def child_elements(self, tag: str | None = None) -> list["Element"]:
         return [c for c in self.children if isinstance(c, Element) and (tag is None or c.tag == tag)]
 
+    def following(self, number: int) -> list["Element"]:
+        """Up to ``number`` sibling elements right after this one, with nothing but white space between."""
+        found = []
+        for node in self.parent.children[self.parent.children.index(self) + 1:]:
+            if isinstance(node, Element):
+                found.append(node)
+            elif node.strip():
+                break
+            if len(found) == number:
+                break
+        return found
+
     def has_ancestor(self, tag: str, classes: tuple = ()) -> "Element | None":
         node = self.parent
         while node is not None:

@@ -23,8 +23,8 @@ from dealflow.sources.html_tree import Element, parse_html
 EVENT_LISTING = "/investevents?page="
 AGENCY_LISTING = "/investfirm?page="
 PERSON_LISTING = "/investor?page="
-AGENCY_DETAIL = r"/investfirm/[0-9]+$"
-PERSON_PROFILE = r"/investor/[0-9]+$"
+AGENCY_DETAIL = r"/investfirm/[0-9]+\z"
+PERSON_PROFILE = r"/investor/[0-9]+\z"
 
 MISSING = "N/A"
 # "No information recorded": the value of an empty person field.
@@ -129,12 +129,11 @@ def agency_detail(html: str) -> dict:
             if span is not None:
                 phone = span.text()
     address = MISSING
-    strong = next((e for e in elements if e.tag == "strong"), None)
-    if strong is not None:
-        span = next((e for e in elements if e.tag == "span" and e.order > strong.order
-                     and e.has_classes("c-gray", "t-small")), None)
-        if span is not None:
-            address = f"{strong.text()},{span.text()}"
+    for strong in (e for e in elements if e.tag == "strong"):
+        after = strong.following(2)
+        if [e.tag for e in after] == ["br", "span"] and after[1].has_classes("c-gray", "t-small"):
+            address = f"{strong.text()},{after[1].text()}"
+            break
     logo = MISSING
     img = next((e for e in elements if e.tag == "img" and e.has_ancestor("div", ("pic",)) is not None), None)
     if img is not None and img.get("src") is not None:

@@ -191,17 +191,19 @@ def test_loads_continue_the_ids(spark):
     """Loading again numbers new rows after the stored ones; merging again counts listings on."""
     from dealflow.plans import load_queries as Q
     from dealflow.session import scratch_path
+    from dealflow.sources.load_log import read_part
 
     kind = "line_id long, file_name string, line_no int, line string"
     events = spark.createDataFrame([(k, "f", k, f"2016.7.9,Co{k},s,A,x,1,Ash;Elm,l{k}") for k in (1, 2)], kind)
     table = scratch_path(spark, "twice")
     for _ in range(2):
         Q.run_event_file_load(events, f"{table}/funding")
-    assert sorted(r.funding_id for r in spark.read.parquet(f"{table}/funding").collect()) == list(range(1, 9))
+    loaded = read_part(spark, f"{table}/funding", "funding", "funding_id").collect()
+    assert sorted(r.funding_id for r in loaded) == list(range(1, 9))
     agencies = spark.createDataFrame([(k, "f", k, f"Ash{k};3;u;t;a;l;i;w;r;d") for k in (1, 2)], kind)
     for _ in range(2):
-        Q.run_agency_file_load(agencies, table)
-    assert sorted(r.agency_id for r in spark.read.parquet(f"{table}/agency").collect()) == [1, 2, 3, 4]
+        Q.run_agency_file_load(agencies, f"{table}/agencies")
+    assert sorted(r.agency_id for r in read_part(spark, f"{table}/agencies", "agency", "agency_id").collect()) == [1, 2, 3, 4]
     first = Q.run_agency_upsert(agencies, f"{table}/merged-1")
     newer = spark.createDataFrame([(9, "g", 1, "Ash1;7;u;t;a;l;i;w;r;new"), (10, "g", 2, "Oak;1;u;t;a;l;i;w;r;d")], kind)
     merged = Q.run_agency_upsert(newer, f"{table}/merged-2", stored=first)

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dealflow.operators.keys import dense_index, first_seen_ids
+from dealflow.operators.keys import dense_index, first_seen_ids, running_total
 
 
 def test_dense_index_matches_row_number(spark):
@@ -29,3 +29,15 @@ def test_first_seen_ids(spark):
     df = spark.createDataFrame([(5, "x"), (2, "y"), (9, "x"), (3, None), (7, "z"), (1, "y")], "id long, name string")
     got = {r.name: (r.nid, r.first_seen) for r in first_seen_ids(df, "name", "id", "nid").collect()}
     assert got == {"y": (1, 1), "x": (2, 5), "z": (3, 7)}
+
+
+def test_running_total_over_far_apart_keys(spark):
+    """Keys in several ranges, below zero too, and a repeated one."""
+    keys = [-2**62, -5, -1, 0, 3, 16383, 16384, 2**34 - 1, 2**34, 2**40, 2**40 + 1, 2**62]
+    rows = [(k, i % 4) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows[::-1], "k long, n int").repartition(3)
+    got = {r.k: r.before for r in running_total(df, "k", F.col("n"), "before").collect()}
+    assert got == {k: sum(n for other, n in rows if other < k) for k, _ in rows}
+    twice = spark.createDataFrame([(1, 2), (1, 2), (5, 1)], "k long, n int")
+    assert sorted(r.before for r in running_total(twice, "k", F.col("n"), "before").collect()) == [0, 2, 4]
+    assert running_total(df.limit(0), "k", F.col("n"), "before").count() == 0

@@ -92,3 +92,12 @@ def test_extraction_on_spark(spark):
     assert [(r.page_id, r.item_pos) for r in sorted(items)] == [(1, 0), (1, 1)]
     details = P.extract_agency_details(pages).collect()
     assert details[0].telephone == "555-0100"
+
+
+def test_address_follows_its_bold_city():
+    """Bold text that no street follows directly is passed over."""
+    street = '<span class="c-gray t-small big">9 Hill St</span>'
+    other = '<strong>Certified</strong> text <br><span class="c-gray t-small">no</span><strong>Ad</strong><br><b></b>'
+    address = lambda html: P.agency_detail(html)["address"]
+    assert address(f"{other}<p><strong>Wuhan</strong> \n<br/>\n {street}</p>") == "Wuhan,9 Hill St"
+    assert address(other) == address(f"<strong>Wuhan</strong>{street}") == "N/A"

@@ -12,6 +12,7 @@ from dealflow.operators.influence import influence, partner_pairs
 from dealflow.plans import graph_queries, recommend_queries, table_queries as T
 from dealflow.session import read_table
 from dealflow.sources.event_lines import strict_events
+from dealflow.sources.load_log import read_part
 
 # All names, deals and workbooks below are made up for the test.
 FUNDING = ("id long, agency_name string, leaderorfollow int, company_name string, fund_amount string, round_rank string, "
@@ -27,7 +28,7 @@ def test_appends_continue_the_ids(spark, workdir):
     table = os.path.join(workdir, "funding")
     for _ in range(2):
         T.run_funding_append(_lines(spark, "2016.7.9,Kite,Games,A轮,Wuhan,1M,Ash;Birch,u1"), table)
-    rows = sorted((r.id, r.agency_name, r.added) for r in spark.read.parquet(table).collect())
+    rows = sorted((r.id, r.agency_name, r.added) for r in read_part(spark, table, "funding", "id").collect())
     assert rows == [(1, "Ash", True), (2, "Birch", True), (3, "Ash", True), (4, "Birch", True)]
 
 
@@ -48,9 +49,9 @@ def test_cleanup_by_hand(spark, workdir):
 def test_investors_are_loaded_once_each(spark, data_root, workdir):
     pages = read_table(spark, os.path.join(data_root, "sf0.01"), "recrawl_pages")
     listed = {r.profile_url: r.first for r in T.listed_investors(pages).collect()}
-    paths = T.run_investor_load(pages, workdir)
-    loaded = spark.read.parquet(paths["investor"]).orderBy("investor_id").collect()
-    refused = {r.profile_url: r.violations for r in spark.read.parquet(paths["quarantine"]).collect()}
+    T.run_investor_load(pages, workdir)
+    loaded = read_part(spark, workdir, "investor", "investor_id").orderBy("investor_id").collect()
+    refused = {r.profile_url: r.violations for r in read_part(spark, workdir, "quarantine").collect()}
     assert loaded and [r.investor_id for r in loaded] == list(range(1, len(loaded) + 1))
     assert {r.profile_url for r in loaded} | set(refused) == set(listed) and len(loaded) + len(refused) == len(listed)
     assert [listed[r.profile_url] for r in loaded] == sorted(listed[r.profile_url] for r in loaded)
@@ -83,14 +84,14 @@ def test_workbook_import_by_hand(spark, workdir):
         '<row r="5"><c r="B5" t="inlineStr"><is><t>no name</t></is></c></row>')})
     files = spark.createDataFrame([(1, "notes", _workbook({"Sheet2": header})), (2, "good", good), (3, "cut", good[:300]),
                                    (4, "none", None)], "workbook_id long, workbook string, content binary")
-    paths = T.run_workbook_import(files, workdir)
+    T.run_workbook_import(files, workdir)
     got = [(r.company_row_id, r.workbook_id, r.row_no, r.name, str(r.found_time), r.round_rank)
-           for r in spark.read.parquet(paths["company"]).orderBy("company_row_id").collect()]
+           for r in read_part(spark, workdir, "company", "company_row_id").orderBy("company_row_id").collect()]
     assert got == [(1, 2, 2, " Kite ", "2013-01-01", "A"), (2, 2, 4, "Lark", "2013-01-15", None)]
-    assert sorted(r.workbook_id for r in spark.read.parquet(paths["workbook_quarantine"]).collect()) == [1, 3, 4]
-    assert [r.row_no for r in spark.read.parquet(paths["company_quarantine"]).collect()] == [5]
+    assert sorted(r.workbook_id for r in read_part(spark, workdir, "workbook_quarantine").collect()) == [1, 3, 4]
+    assert [r.row_no for r in read_part(spark, workdir, "company_quarantine").collect()] == [5]
     T.run_workbook_import(files, workdir)
-    assert sorted(r.company_row_id for r in spark.read.parquet(paths["company"]).collect()) == [1, 2, 3, 4]
+    assert sorted(r.company_row_id for r in read_part(spark, workdir, "company", "company_row_id").collect()) == [1, 2, 3, 4]
 
 
 def test_influence_equals_the_linear_system(spark, data_root):
