@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.session import ensure_checkpoint_dir
+from dealflow.session import ensure_checkpoint_dir, scratch_path
 
 _PART = "_dense_part"
 _LOCAL = "_dense_local"
@@ -72,27 +72,23 @@ def first_seen_ids(df: DataFrame, key: str, order_col: str, id_name: str,
     return dense_index(firsts, [first_name], id_name, as_int=as_int).select(id_name, key, first_name)
 
 
-#: Keys of one slot differ in these low bits only, so a slot of unique keys holds 16,384 rows at most.
-_SLOT_BITS, _GROUP_BITS = 14, 20
+#: Keys of one range differ in these low bits only, so a range of unique keys holds 65,536 rows at most.
+_RANGE_BITS = 16
 
 
 def running_total(df: DataFrame, key: str, amount: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over all rows with a smaller ``key``, a whole number unique per row.
 
-    Amounts are first summed per range of keys.  The short table of these sums,
-    added up, gives what comes before each range; within it the rows are added up
-    where they lie.  Rows move once, and only the sums are checkpointed.  Rows
-    that share a key follow each other in unspecified order.
+    Amounts are first summed per range of keys.  The short table of these sums (a
+    row per 65,536 keys), added up, gives what comes before each range; within it
+    the rows are added up where they lie.  Rows move once, and only the sums are
+    stored.  Rows that share a key follow each other in unspecified order.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    slot, earlier = F.shiftright(F.col(key), _SLOT_BITS), (Window.unboundedPreceding, -1)
-    before = lambda value, window: F.coalesce(F.sum(value).over(window.rowsBetween(*earlier)), F.lit(0))
-    sums = df.groupBy(slot.alias("_slot")).agg(F.sum(amount).alias("_sum")).checkpoint()
-    group = F.shiftright(F.col("_slot"), _GROUP_BITS).alias("_group")
-    groups = sums.groupBy(group).agg(F.sum("_sum").alias("_sum")).select(
-        "_group", before("_sum", Window.partitionBy(F.lit(0)).orderBy("_group")).alias("_earlier"))
-    offsets = (sums.select("_slot", group, before("_sum", Window.partitionBy(group).orderBy("_slot")).alias("_offset"))
-               .join(groups, "_group").select("_slot", (F.col("_offset") + F.col("_earlier")).alias("_offset")))
-    own = before(amount, Window.partitionBy("_slot").orderBy(key))
-    return (df.withColumn("_slot", slot).join(offsets, "_slot").withColumn(name, F.col("_offset") + own)
-            .drop("_slot", "_offset"))
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "range-sums")
+    ranged = df.withColumn("_range", F.shiftright(F.col(key), _RANGE_BITS)).withColumn("_amount", amount.cast("long"))
+    ranged.groupBy("_range").agg(F.sum("_amount").alias("_sum")).write.parquet(path)
+    sums = spark.read.schema("_range long, _sum long").parquet(path)
+    before = lambda value, window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sums.select("_range", before("_sum", Window.partitionBy(F.lit(0)).orderBy("_range")).alias("_offset"))
+    own = before("_amount", Window.partitionBy("_range").orderBy(key))
+    return ranged.join(offsets, "_range").withColumn(name, F.col("_offset") + own).drop("_range", "_amount", "_offset")

@@ -1,17 +1,25 @@
 """Company -> agency recommendation with explicit-feedback ALS.
 
 Ratings are ``(company_id int, agency_id int, score double)``; a pair rated
-twice counts twice in training.  Training, prediction and top-k are
-``pyspark.ml`` (blocked ALS, shuffles per iteration); everything around them
-is DataFrame aggregation, so nothing is collected to the driver.
+twice counts twice in training.  Training and prediction are
+``pyspark.ml`` (blocked ALS, shuffles per iteration); the best agencies are
+searched over its factor vectors, longest first, and everything else is
+DataFrame aggregation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.session import scratch_path, ship_package
+
 RANK = 6
 ITERATIONS = 5
 REG = 0.01
@@ -90,14 +98,81 @@ def known_ratings(held_out: DataFrame, training: DataFrame) -> DataFrame:
     return held_out.select("company_id", "agency_id", "score")
 
 
+#: Agencies sent to the companies at a time, and compared in one product.
+BLOCK, STEP = 10_000, 256
+
+
+def improve_lists(companies: np.ndarray, scores: np.ndarray, agencies: np.ndarray, ids: np.ndarray,
+                  vectors: np.ndarray) -> int:
+    """Enter the agencies ``ids`` into each company's list of best ``scores`` and ``agencies``, both changed in place.
+
+    ``vectors`` come longest first.  No product exceeds the product of both
+    lengths, so a company is done when that can't reach its last entry.  Returns
+    how many products were formed.
+    """
+    k, formed = scores.shape[1], 0
+    reach = np.linalg.norm(companies, axis=1) * (1 + 1e-5)  # products are rounded
+    lengths = np.linalg.norm(vectors, axis=1)
+    for low in range(0, len(ids), STEP):
+        rows = np.flatnonzero(reach * lengths[low] >= scores[:, -1])
+        if not len(rows):
+            break
+        products = companies[rows] @ vectors[low:low + STEP].T
+        formed += products.size
+        enters = (products >= scores[rows, -1:]).any(axis=1)
+        rows, products = rows[enters], products[enters]
+        both = np.concatenate((scores[rows], products), axis=1)
+        names = np.concatenate((agencies[rows], np.broadcast_to(ids[low:low + STEP], products.shape)), axis=1)
+        best = np.lexsort((names, -both))[:, :k]
+        scores[rows], agencies[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+    return formed
+
+
+def _improved(batches: Iterator[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not len(batch):
+            continue
+        matrix = lambda name: batch.column(name).flatten().to_numpy().reshape(len(batch), -1)
+        scores, agencies = matrix("scores").copy(), matrix("agencies").copy()
+        improve_lists(matrix("features"), scores, agencies, ids, vectors)
+        ends = pa.array(np.arange(0, scores.size + 1, k, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("features"), pa.ListArray.from_arrays(ends, pa.array(scores.ravel())),
+             pa.ListArray.from_arrays(ends, pa.array(agencies.ravel()))], ["id", "features", "scores", "agencies"])
+
+
 def recommend(model: ALSModel, k: int = 10) -> DataFrame:
-    """Best ``k`` agencies per company, rated ones included; ties order by agency id."""
-    recs = model.recommendForAllUsers(k)
-    ordered = F.sort_array(F.transform("recommendations", lambda r: F.struct(
-        (-r["rating"]).alias("neg"), r["agency_id"].alias("agency_id"), r["rating"].alias("rating"))))
-    return (recs.select("company_id", F.posexplode(ordered).alias("pos", "r"))
-            .select("company_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("r.agency_id").alias("agency_id"), F.col("r.rating").cast("double").alias("score")))
+    """Best ``k`` agencies per company, rated ones included; ties order by agency id.
+
+    Agencies are tried in blocks, those with the longest factor vectors first,
+    until none of the rest can enter any company's list.  So the search is exact
+    but forms only part of all products, and one block at a time is sent around.
+    """
+    spark = model.userFactors.sparkSession
+    ship_package(spark)
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    agencies = model.itemFactors.select("id", "features", length.alias("length"))
+    lists = model.userFactors.select("id", "features", F.array_repeat(F.lit(float("-inf")).cast("float"), k).alias("scores"),
+                                     F.array_repeat(F.lit(2**31 - 1), k).alias("agencies"))
+    rest = agencies
+    while True:
+        block = rest.orderBy(F.desc("length"), "id").limit(BLOCK).collect()
+        if block:
+            ids, vectors = np.array([r.id for r in block], np.int32), np.array([r.features for r in block], np.float32)
+            lists = lists.mapInArrow(partial(_improved, ids=ids, vectors=vectors, k=k), lists.schema)
+        if len(block) < BLOCK:
+            break
+        last = block[-1]
+        rest = agencies.where((F.col("length") < last.length) | ((F.col("length") == last.length) & (F.col("id") > last.id)))
+        path = scratch_path(spark, "recommendation-lists")
+        lists.write.parquet(path)
+        lists = spark.read.parquet(path)
+        if lists.where(length * last.length * (1 + 1e-5) >= F.element_at("scores", -1)).isEmpty():
+            break
+    return (lists.select(F.col("id").alias("company_id"), F.posexplode(F.arrays_zip("agencies", "scores")).alias("pos", "r"))
+            .where(F.col("r.scores") > float("-inf"))
+            .select("company_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.agencies").alias("agency_id"),
+                    F.col("r.scores").cast("double").alias("score")))
 
 
 def factors(model: ALSModel) -> DataFrame:

@@ -1,17 +1,21 @@
 """Writers for the files the jobs hand on: event, agency and person files,
 graph JSON lines and the recommendation file.
 
-All writers are distributed (one part file per task) except where a single
-sorted file is the product, and then only the final write is funnelled into
-one task after a distributed sort.
+All writers are distributed (one part file per task).  Where a single sorted
+file is the product, its parts are sorted and written in parallel and then
+copied one after the other, unread, into the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.text import EVENT_FIELDS, EVENT_HEADER
+from dealflow.session import scratch_path
+from dealflow.streaming.common import file_system
 
 # Drawing area: x in [-100, 749], y in [-200, 99].
 X_RANGE = (-100, 850)
@@ -107,13 +111,34 @@ def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False,
     lines.write.mode("errorifexists").partitionBy(*partition_by).text(path)
 
 
-def write_recommendation_file(recs: DataFrame, path: str) -> None:
-    """One sorted file of ``company_id,agency_id,score`` lines.
+def join_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the part files of ``folder``, in order, into the new file ``path``, which appears when it is complete."""
+    files, target = file_system(spark, path)
+    if files.exists(target):
+        raise FileExistsError(path)
+    draft = file_system(spark, f"{path}.{uuid.uuid4().hex}")[1]
+    parts = sorted(f.getPath().toString() for f in files.listStatus(file_system(spark, folder)[1])
+                   if f.getPath().getName().startswith("part-"))
+    out = files.create(draft, False)
+    try:
+        for part in parts:
+            source = files.open(file_system(spark, part)[1])
+            try:
+                spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    if not files.rename(draft, target):
+        raise FileExistsError(path)
 
-    The task that writes the file also sorts it (spilling to disk as needed),
-    so the order does not depend on where earlier tasks ran.
-    """
+
+def write_recommendation_file(recs: DataFrame, path: str) -> None:
+    """One file of ``company_id,agency_id,score`` lines, sorted by company and rank; no task sorts or holds it whole."""
+    spark = recs.sparkSession
     line = F.concat_ws(",", F.col("company_id").cast("string"), F.col("agency_id").cast("string"),
                        F.col("score").cast("string"))
-    (recs.repartition(1).sortWithinPartitions("company_id", "rank").select(line.alias("value"))
-     .write.mode("errorifexists").text(path))
+    parts = scratch_path(spark, "recommendation-parts")
+    (recs.repartitionByRange("company_id", "rank").sortWithinPartitions("company_id", "rank").select(line.alias("value"))
+     .write.text(parts))
+    join_files(spark, parts, path)

@@ -1,6 +1,7 @@
 """Laws of the ALS recommender: dot products, brute-force top-k, counts and RMSE."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -65,6 +66,32 @@ def test_top_k_equals_brute_force(model, ratings):
         assert [r.agency_id for r in rows] == [a for _, a in scores]
 
 
+def test_blocks_of_agencies_give_the_same_lists(spark, data_root, monkeypatch):
+    """The search in blocks against the product of all pairs that the model itself can form."""
+    model = R.train(spark.read.parquet(os.path.join(data_root, "sf0.01", "score_export.parquet")))
+    every = model.recommendForAllUsers(10).select("company_id", F.explode("recommendations").alias("r"))
+    want = {(r.company_id, r.r.agency_id): r.r.rating for r in every.collect()}
+    for block in (R.BLOCK, 70):
+        monkeypatch.setattr(R, "BLOCK", block)
+        rows = R.recommend(model, 10).collect()
+        got = {(r.company_id, r.agency_id): r.score for r in rows}
+        assert len(rows) == len(got) and len(set(want) ^ set(got)) <= len(want) // 1000  # but for equal scores, rounded
+        assert all(math.isclose(got[pair], want[pair], rel_tol=1e-5) for pair in set(got) & set(want))
+
+
+def test_short_vectors_are_not_compared():
+    rng = np.random.default_rng(4)
+    companies, vectors = (rng.normal(size=(n, 6)).astype(np.float32) for n in (300, 4000))
+    vectors *= (10 / np.arange(1, 4001, dtype=np.float32) ** 0.5)[:, None]
+    order = np.argsort(-np.linalg.norm(vectors, axis=1))
+    scores, agencies = np.full((300, 10), -np.inf, np.float32), np.full((300, 10), 2**31 - 1, np.int32)
+    formed = R.improve_lists(companies, scores, agencies, order.astype(np.int32), vectors[order])
+    assert formed < 300 * 4000 / 4
+    products = companies.astype(float) @ vectors.T.astype(float)
+    assert np.allclose(scores, -np.sort(-products, axis=1)[:, :10], rtol=1e-4)
+    assert np.allclose(np.take_along_axis(products, agencies.astype(int), 1), scores, rtol=1e-4)
+
+
 def test_fewer_agencies_than_k(spark):
     df = spark.createDataFrame([(1, 1, 5.0), (1, 1, 9.0), (2, 1, 7.0), (2, 2, 6.0), (3, 3, 8.0)],
                                "company_id int, agency_id int, score double")

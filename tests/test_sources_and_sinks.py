@@ -140,10 +140,23 @@ def test_recommendation_file_is_one_sorted_file(spark, workdir):
                                  "company_id int, rank int, agency_id int, score double").repartition(3)
     path = os.path.join(workdir, "recs")
     sinks.write_recommendation_file(recs, path)
-    parts = [p for p in os.listdir(path) if p.startswith("part-")]
-    assert len(parts) == 1
-    with open(os.path.join(path, parts[0])) as f:
+    with open(path) as f:
         assert f.read().split() == ["1,3,9.5", "1,7,8.0", "2,5,9.0", "10,1,7.0"]
+    with pytest.raises(FileExistsError):
+        sinks.write_recommendation_file(recs, path)
+
+
+def test_recommendations_are_sorted_by_several_tasks(spark, workdir):
+    """Sorted in parallel, the parts still follow each other in order in the one file."""
+    recs = spark.range(3000).selectExpr("cast(id % 1000 AS int) AS company_id", "cast(id DIV 1000 AS int) AS rank",
+                                        "cast(id AS int) AS agency_id", "0.5D AS score").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_recommendation_file(recs, os.path.join(workdir, "recs"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with open(os.path.join(workdir, "recs")) as f:
+        assert f.read().splitlines() == [f"{c},{c + 1000 * r},0.5" for c in range(1000) for r in range(3)]
 
 
 def test_conform_to_tables(spark):
