@@ -139,4 +139,4 @@ def benchmark_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **search) -> DataFrame:
     """``df`` without the documents that hold a benchmark passage."""
     leaks = benchmark_passages(df, benchmark, id_col, **search).select(F.col(id_col).alias("_leak")).distinct()
-    return df.join(leaks, df[id_col] == F.col("_leak"), "left_anti")
+    return df.join(leaks, df[id_col] == leaks["_leak"], "left_anti")

@@ -204,4 +204,4 @@ def drop_similar(df: DataFrame, id_col: str = "doc_id", **search) -> DataFrame:
     """``df`` with one document of each group: the one with the smallest id."""
     extra = (similar_groups(df, id_col, **search).where(F.col("component_id") != F.col(id_col))
              .select(F.col(id_col).alias("_extra")))
-    return df.join(extra, df[id_col] == F.col("_extra"), "left_anti")
+    return df.join(extra, df[id_col] == extra["_extra"], "left_anti")

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.tables import hashed_share
 from dealflow.llm.word_arrays import buffers, even_slices, scramble
 
 GRAM = 5
@@ -106,10 +105,10 @@ def learn(df: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    parts = [hashed_share(rows.where(F.col("lang") == lang), "id", docs, n) for lang, n in sorted(sizes.items())]
-    sample = parts[0]
-    for part in parts[1:]:
-        sample = sample.unionByName(part)
+    by_language = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("lang"))
+    # One scan for all languages, each with its own share.
+    share = by_language({lang: int(min(1.0, docs / n) * 2**20) for lang, n in sizes.items()})
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(2**20)) < share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,15 +126,20 @@ def learn(df: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     least = {lang: min_share * min(n, docs) for lang, n in sizes.items()}
     counts = sample.mapInArrow(count, "lang string, gram long, docs long").groupBy("lang", "gram").agg(
         F.sum("docs").alias("docs"))
-    needed = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
-    top = counts.where(F.col("docs") >= F.element_at(needed, F.col("lang"))).select("lang", "gram").toPandas()
+    top = counts.where(F.col("docs") >= by_language(least)).select("lang", "gram").toPandas()
     found = {lang: g["gram"].to_numpy().view(np.uint64) for lang, g in top.groupby("lang")}
     names = sorted(found)
     return LanguageMasks.build(found, max(range(len(names)), key=lambda k: sizes[names[k]])) if found else None
 
 
-def identify(df: DataFrame, masks: LanguageMasks, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score`` for every row of ``df``; only the text is looked at."""
+def identify(df: DataFrame, masks: LanguageMasks | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``lang_pred`` and ``score`` for every row of ``df``; only the text is looked at.
+
+    Null texts and texts without letters are ``und`` with score 0.  So is every
+    text if nothing was learned (``masks`` is None).
+    """
+    if masks is None:
+        return df.select(id_col, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = df.sparkSession.sparkContext.broadcast(masks)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,7 +128,8 @@ def drop_common_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def clean_documents(df: DataFrame, text_col: str = "text", size_col: str = "n_chars", **rules) -> DataFrame:
     """:func:`drop_common_lines` with the columns of ``df`` only; ``size_col``, if there, counts the kept text."""
-    kept = drop_common_lines(df, text_col=text_col, **rules)
+    own = {c: f"{c} of the table" for c in ("_common", "_n_lines", "_n_dropped") if c in df.columns}
+    kept = drop_common_lines(df.withColumnsRenamed(own), text_col=text_col, **rules)
     if size_col in df.columns:
         kept = kept.withColumn(size_col, F.length(text_col).cast(df.schema[size_col].dataType))
-    return kept.select(*df.columns)
+    return kept.select(*[kept[own.get(c, c)].alias(c) for c in df.columns])

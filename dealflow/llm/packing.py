@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,9 @@ from dealflow.llm.word_arrays import even_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the split pattern sees it, in runs so long that matching them could exhaust the stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 def bucket_limits(histogram: dict[int, int], buckets: int) -> list[int]:
     """At most ``buckets`` upper limits for which padding each length to its limit wastes least."""
@@ -61,55 +65,72 @@ def encoding(ranks: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def encode(text: str, ranks: str) -> list[int]:
+    """The tokens of a whole text; a long run of white space, one piece to the pattern, is encoded by itself."""
+    table, tokens, start = encoding(ranks), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))  # its last character goes with the word that follows
+        tokens += table.encode_ordinary(text[start:run.start()])
+        tokens += table._encode_single_piece(text[run.start():end])
+        start = end
+    return tokens + table.encode_ordinary(text[start:])
+
+
 def sequences(df: DataFrame, ranks: str, max_tokens: int, id_col: str = "doc_id",
               text_col: str = "text") -> DataFrame:
-    """Every document's tokens cut into runs of at most ``max_tokens``: id, piece, n_tokens.
+    """Every document's tokens cut into runs of at most ``max_tokens``: id, piece, n_tokens and the ``tokens``.
 
     ``ranks`` is a byte-pair rank file.  Piece k starts at token
-    ``k * max_tokens``.  Null and empty texts have no tokens and give no row.
+    ``k * max_tokens``.  Null and empty texts have no tokens and give no row;
+    repeated rows give theirs again.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
         for batch in batches:
             for part in even_slices(batch, "text"):
-                tokens = np.array([len(encode(t)) if t else 0 for t in part.column("text").to_pylist()], np.int64)
-                pieces = -(-tokens // max_tokens)
-                row = np.repeat(np.arange(len(tokens)), pieces)
+                found = [np.array(encode(t, ranks) if t else [], np.int32) for t in part.column("text").to_pylist()]
+                total = np.array([len(t) for t in found], np.int64)
+                pieces = -(-total // max_tokens)
+                row = np.repeat(np.arange(len(total)), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                size = np.minimum(tokens[row] - piece * max_tokens, max_tokens)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(piece),
-                                                  pa.array(size)], ["id", "piece", "n_tokens"])
+                size = np.minimum(total[row] - piece * max_tokens, max_tokens)
+                tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)),
+                                                  pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(piece), pa.array(size),
+                                                  tokens], ["id", "piece", "n_tokens", "tokens"])
 
     rows = df.select(df[id_col].alias("id"), df[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {kind}, piece long, n_tokens long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(cut, f"id {kind}, piece long, n_tokens long, tokens array<int>").withColumnRenamed("id", id_col)
 
 
 def pack(lengths: DataFrame, id_col: str = "doc_id", buckets: int = 16, budget: int = 65536,
          max_tokens: int = 2048, group_rows: int = 500_000) -> DataFrame:
-    """Put the rows of ``lengths`` (id, piece, n_tokens) into batches of at most ``budget`` padded tokens.
+    """Put the rows of ``lengths`` (id, piece, n_tokens, tokens) into batches of at most ``budget`` padded tokens.
 
     Returns them with ``bucket`` (0 is the shortest), ``padded_tokens`` (the
     bucket's limit) and ``batch`` (counted from 0 in each bucket).  Only the
     last batch of a bucket can have room left.  An empty table gives no rows.
-    The order within a bucket is numbered in groups of about ``group_rows``
-    rows, so a bucket that holds most rows still spreads over many tasks.
+    Rows of a bucket follow each other by a hash of id and piece.  They are
+    numbered in ranges of that hash of about ``group_rows`` rows, so a bucket
+    that holds most rows still spreads over many tasks; how many ranges there are
+    changes no batch.
     """
     if not 0 < max_tokens <= budget:
         raise ValueError("a batch must have room for the longest sequence")
-    rows = staged(lengths.select(id_col, "piece", "n_tokens").where(F.col("n_tokens") > 0), "lengths")
+    rows = staged(lengths.select(id_col, "piece", "n_tokens", "tokens").where(F.col("n_tokens") > 0), "lengths")
     histogram = {n: c for n, c in rows.groupBy("n_tokens").count().collect()}
     limits = bucket_limits(histogram, buckets)
     spark = lengths.sparkSession
     if not limits:
         return rows.selectExpr(f"`{id_col}`", "piece", "n_tokens", "0 AS bucket", "n_tokens AS padded_tokens",
-                               "0L AS batch")
+                               "0L AS batch", "tokens")
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(histogram.values()) // group_rows)
+    bits = max(1, groups.bit_length())
     upper = F.array(*[F.lit(n).cast("long") for n in limits])
     rows = (rows.withColumn("bucket", F.size(F.filter(upper, lambda n: n < F.col("n_tokens"))))
             .withColumn("padded_tokens", F.element_at(upper, F.col("bucket") + 1))
             .withColumn("_order", F.xxhash64(id_col, "piece"))
-            .withColumn("_group", F.pmod(F.col("_order"), F.lit(groups))))
+            .withColumn("_group", F.shiftright("_order", 64 - bits)))
     before = Window.partitionBy("bucket").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("bucket", "_group").agg(F.count("*").alias("_rows"))
                .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows"))
@@ -117,7 +138,7 @@ def pack(lengths: DataFrame, id_col: str = "doc_id", buckets: int = 16, budget:
     return (rows.withColumn("_place", place).join(offsets, ["bucket", "_group"])
             .withColumn("batch", F.floor((F.col("_place") + F.col("_before"))
                                          / F.floor(F.lit(budget) / F.col("padded_tokens"))))
-            .select(id_col, "piece", "n_tokens", "bucket", "padded_tokens", "batch"))
+            .select(id_col, "piece", "n_tokens", "bucket", "padded_tokens", "batch", "tokens"))
 
 
 def default_ranks() -> str:

@@ -146,4 +146,4 @@ def judge(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 def drop_poor_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", **rules) -> DataFrame:
     """``df`` without the documents that :func:`judge` rejects."""
     rejected = judge(df, labels, id_col, **rules).where(~F.col("kept")).select(F.col(id_col).alias("_rejected"))
-    return df.join(rejected, df[id_col] == F.col("_rejected"), "left_anti")
+    return df.join(rejected, df[id_col] == rejected["_rejected"], "left_anti")

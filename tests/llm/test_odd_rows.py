@@ -49,6 +49,36 @@ def test_packing(odd_docs, no_docs):
         packing.pack(packing.sequences(no_docs, ranks, max_tokens=64), max_tokens=64, budget=10)
 
 
+def test_batches_do_not_depend_on_partitions(llm_spark):
+    docs = llm_spark.range(3000).selectExpr("id AS doc_id", "repeat('one two ', cast(1 + id % 90 AS int)) AS text")
+    found, before = [], llm_spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, group_rows in ((4, 500_000), (7, 500_000), (64, 10)):
+            llm_spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            packed = packing.pack(packing.sequences(docs, packing.default_ranks(), max_tokens=64), max_tokens=64, budget=512,
+                                  buckets=4, group_rows=group_rows)
+            found.append(rows(packed, "doc_id", "piece", "bucket", "batch"))
+    finally:
+        llm_spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2] and len({r[2:] for r in found[0]}) > 100
+
+
+def test_tokens_of_long_blank_runs(llm_spark):
+    """White space of a million characters, at the end and before words, has the tokens that any other has."""
+    import tiktoken
+
+    ranks = packing.default_ranks()
+    plain = packing.encoding(ranks)
+    assert isinstance(plain, tiktoken.Encoding)
+    for text in ("a" + " " * 1500 + "b  c", " \n" * 1000, "x\u3000" + "\t" * 2000 + "1", "a  b", "\x1c" * 1200 + " a"):
+        assert packing.encode(text, ranks) == plain.encode_ordinary(text)
+    docs = llm_spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 1_000_000)], "doc_id long, text string")
+    packed = packing.pack(packing.sequences(docs, ranks, max_tokens=2048))
+    tokens = {k: [t for r in sorted(packed.where(f"doc_id = {k}").collect(), key=lambda r: r.piece) for t in r.tokens]
+              for k in (1, 2)}
+    assert plain.decode(tokens[1]) == "a" + " " * 1_000_000 + "b" and plain.decode(tokens[2]) == "\n" * 1_000_000
+
+
 def test_bucket_limits_waste_least():
     from itertools import combinations
 
@@ -60,6 +90,17 @@ def test_bucket_limits_waste_least():
         assert len(limits) <= k and limits == sorted(limits) and waste(limits) == best
 
 
+def test_stages_keep_columns_named_like_their_own(odd_docs, items, llm_spark):
+    """Columns of the table that the stages use as names too come out as they went in."""
+    names = ["_common", "_n_lines", "_n_dropped", "_rejected", "_leak", "_extra"]
+    docs = odd_docs.select("*", *[F.lit(name + "!").alias(name) for name in names])
+    labels = llm_spark.createDataFrame([], "doc_id long, quality int")
+    for kept in (line_runs.clean_documents(docs), quality_trees.drop_poor_documents(docs, labels),
+                 contamination.drop_contaminated(docs, items), jaccard_join.drop_similar(docs)):
+        assert kept.columns == docs.columns
+        assert all(r[name] == name + "!" for r in kept.collect() for name in names)
+
+
 def test_line_runs(odd_docs, no_docs):
     kept = line_runs.clean_documents(odd_docs, min_docs=2)
     assert kept.columns == odd_docs.columns
@@ -92,6 +133,7 @@ def test_languages(odd_docs, no_docs, llm_spark):
     assert found == {k: "und" if k in (0, 1, 2, 7) else "xx" for k in range(10)}
     assert language_masks.identify(no_docs, learned).count() == 0
     assert language_masks.learn(no_docs.withColumn("lang", F.lit("xx"))) is None
+    assert rows(language_masks.identify(odd_docs, None), "lang_pred", "score") == [("und", 0.0)] * odd_docs.count()
 
 
 def test_more_than_eight_languages():
