@@ -104,7 +104,7 @@ def sequences(df: DataFrame, ranks: str, max_tokens: int, id_col: str = "doc_id"
 
 
 def pack(lengths: DataFrame, id_col: str = "doc_id", buckets: int = 16, budget: int = 65536,
-         max_tokens: int = 2048, group_rows: int = 500_000) -> DataFrame:
+         max_tokens: int = 2048, group_rows: int = 50_000) -> DataFrame:
     """Put the rows of ``lengths`` (id, piece, n_tokens, tokens) into batches of at most ``budget`` padded tokens.
 
     Returns them with ``bucket`` (0 is the shortest), ``padded_tokens`` (the
