@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,27 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, attempt: str, fmt: st
     return target
 
 
+def committed_attempts(spark: SparkSession, marks: str, after: int = -1) -> dict[int, str]:
+    """The committed attempt of every batch later than ``after``, from the names of the commit marks alone.
+
+    A mark counts once it holds its finished file, not when its folder appears.
+    """
+    files, folder = file_system(spark, marks)
+    found: dict[int, str] = {}
+    if files.exists(folder):
+        later = [n for n in (f.getPath().getName() for f in files.listStatus(folder))
+                 if n.startswith("batch=") and int(n[len("batch="):]) > after]
+        for name in later:
+            done = files.globStatus(file_system(spark, f"{marks}/{name}/attempt=*/part-*")[1])
+            attempts = [mark.getPath().getParent().getName()[len("attempt="):] for mark in done]
+            if attempts:
+                found[int(name[len("batch="):])] = max(attempts)
+    return found
+
+
 def is_committed(spark: SparkSession, marks: str, batch_id: int) -> bool:
-    return folder_exists(spark, f"{marks}/batch={batch_id}")
+    files, pattern = file_system(spark, f"{marks}/batch={batch_id}/attempt=*/part-*")
+    return len(files.globStatus(pattern)) > 0
 
 
 def commit_batch(spark: SparkSession, marks: str, batch_id: int, attempt: str, **values) -> None:
@@ -81,6 +101,40 @@ def committed(spark: SparkSession, data: str, marks: str) -> DataFrame:
     return rows.join(done, ["batch", "attempt"], "left_semi")
 
 
+#: After so many batches of a running aggregate, its updates are merged into one row per key.
+MERGE_EVERY = 10
+
+
+def save_updates(batch: DataFrame, batch_id: int, table: str, key: str) -> None:
+    """Append a batch of updated aggregate rows unless it is already committed; merge old updates now and then."""
+    spark, attempt = batch.sparkSession, new_attempt()
+    if is_committed(spark, f"{table}/commits", batch_id):
+        return
+    write_batch(batch, f"{table}/updates", batch_id, attempt)
+    commit_batch(spark, f"{table}/commits", batch_id, attempt)
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        write_batch(latest_updates(spark, table, key), f"{table}/merged", batch_id, attempt)
+        commit_batch(spark, f"{table}/merged-commits", batch_id, attempt)
+
+
+def latest_updates(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The last committed row of each ``key``.
+
+    Reads the newest merged table and the batches after it, so the cost does not
+    grow with the number of batches.
+    """
+    merges = committed_attempts(spark, f"{table}/merged-commits")
+    last = max(merges, default=-1)
+    parts = [(last, f"{table}/merged", merges[last])] if merges else []
+    parts += [(b, f"{table}/updates", a) for b, a in committed_attempts(spark, f"{table}/commits", last).items()]
+    rows = [spark.read.parquet(batch_path(folder, b, a)).withColumn("_batch", F.lit(b)) for b, folder, a in parts]
+    if not rows:
+        raise FileNotFoundError(f"no batch of {table} was committed")
+    values = rows[0].drop("_batch").columns
+    latest = F.max_by(F.struct(*values), "_batch").alias("row")
+    return reduce(DataFrame.unionByName, rows).groupBy(key).agg(latest).select("row.*")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input, re-raising its failure."""
     query.awaitTermination()

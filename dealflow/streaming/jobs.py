@@ -30,7 +30,7 @@ from dealflow.sources import event_lines as E
 from dealflow.sources import sinks
 from dealflow.sources.pages import extract_event_items
 from dealflow.streaming.common import (commit_batch, committed, committed_marks, folder_exists, is_committed,
-                                       new_attempt, write_batch)
+                                       latest_updates, new_attempt, save_updates, write_batch)
 
 
 # -- event lines -> funding table --------------------------------------------------
@@ -75,27 +75,16 @@ def start_agency_counts(funding: DataFrame, table: str, checkpoint: str, availab
         F.count(F.lit(1)).alias("invest_count"))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        _save_once(batch, batch_id, table)
+        save_updates(batch, batch_id, table, "agency_name")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _save_once(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Append a batch of updated aggregate rows unless the batch is already committed."""
-    spark = batch.sparkSession
-    if is_committed(spark, f"{table}/commits", batch_id):
-        return
-    attempt = new_attempt()
-    write_batch(batch, f"{table}/updates", batch_id, attempt)
-    commit_batch(spark, f"{table}/commits", batch_id, attempt)
-
-
 def read_agency_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current count per agency: its update from the latest batch."""
-    updates = committed(spark, f"{table}/updates", f"{table}/commits")
-    return updates.groupBy("agency_name").agg(F.max_by("invest_count", "batch").alias("invest_count"))
+    """Current count per agency."""
+    return latest_updates(spark, table, "agency_name")
 
 
 # -- running vertex degrees --------------------------------------------------------
@@ -107,7 +96,7 @@ def start_graph_degrees(lines: DataFrame, table: str, checkpoint: str, min_inves
     degrees = G.named_degrees(pairs)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        _save_once(batch, batch_id, table)
+        save_updates(batch, batch_id, table, "name")
 
     writer = degrees.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -116,10 +105,7 @@ def start_graph_degrees(lines: DataFrame, table: str, checkpoint: str, min_inves
 
 def read_graph_degrees(spark: SparkSession, table: str) -> DataFrame:
     """Latest degrees per vertex, numbered by name order over the current vertex set."""
-    updates = committed(spark, f"{table}/updates", f"{table}/commits")
-    latest = updates.groupBy("name").agg(F.max_by(F.struct("out_degree", "in_degree"), "batch").alias("d"))
-    vertices = latest.select("name", "d.out_degree", "d.in_degree")
-    return dense_index(vertices, ["name"], "vertex_id").select("vertex_id", "name", "out_degree", "in_degree")
+    return dense_index(latest_updates(spark, table, "name"), ["name"], "vertex_id").select("vertex_id", "name", "out_degree", "in_degree")
 
 
 # -- scores against the static count file ----------------------------------------

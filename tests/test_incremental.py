@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dealflow.plans.incremental import load_pending_files, read_loaded_table
 from dealflow.plans.load_queries import event_rows
 from dealflow.session import read_table
-from dealflow.streaming import jobs
+from dealflow.streaming import common, jobs
 from dealflow.streaming.common import run_available, stream_parquet, write_batch
 
 
@@ -117,3 +117,25 @@ def test_streamed_degrees_and_scores_across_a_restart(spark, data_root, workdir)
                                             counts, scores, sckpt))
     expected = score_rows(funding, counts).select("id", "activity", "round_score", "era", "score")
     assert _rows(spark.read.parquet(scores)) == _rows(expected)
+
+
+def test_merged_updates_replace_old_batches(spark, workdir, monkeypatch):
+    """Readers see the last row of each key, but open only the merged table and the batches after it."""
+    monkeypatch.setattr(common, "MERGE_EVERY", 4)
+    want = {}
+    for batch in range(11):
+        rows = [(f"n{batch % 5}", batch), ("all", 10 * batch)]
+        common.save_updates(spark.createDataFrame(rows, "name string, n int"), batch, workdir, "name")
+        common.save_updates(spark.createDataFrame([("all", -1)], "name string, n int"), batch, workdir, "name")  # a replay
+        want.update(rows)
+    latest = common.latest_updates(spark, workdir, "name")
+    assert {r.name: r.n for r in latest.collect()} == want
+    opened = {path.split(workdir)[1].split("/attempt")[0] for path in latest.inputFiles()}
+    assert opened == {"/merged/batch=7", "/updates/batch=8", "/updates/batch=9", "/updates/batch=10"}
+
+
+def test_an_unfinished_commit_mark_is_none(spark, workdir):
+    """A stop while the mark was written leaves its folder; the batch is then saved again."""
+    os.makedirs(os.path.join(workdir, "commits", "batch=0", "attempt=a1", "_temporary"))
+    common.save_updates(spark.createDataFrame([("Ash", 1)], "name string, n int"), 0, workdir, "name")
+    assert [tuple(r) for r in common.latest_updates(spark, workdir, "name").collect()] == [("Ash", 1)]
