@@ -5,8 +5,9 @@ so a replaced word spoils only the masks that look at it.  Together the masks
 hit every passage of 8 to 13 words of which a fifth was replaced, wherever the
 replaced words stand.  Texts are scanned
 against the seeds of the benchmark; around each hit the two word sequences are
-laid over each other and compared word by word.  The benchmark goes to the
-tasks in blocks of bounded size, one scan per block, so it may grow too.
+laid over each other and compared word by word.  Items too short for a mask are
+looked up whole.  The benchmark goes to the tasks in blocks of bounded size, one
+scan per block, so it may grow too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,10 @@ PUNCTUATION = b"\t\n\x0b\x0c\r !\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 @dataclass
 class SeedBlock:
-    """Benchmark items as word hashes, with their seeds sorted for look-up; ``maybe`` rules most hashes out."""
+    """Benchmark items as word hashes, with their seeds sorted for look-up; ``maybe`` rules most hashes out.
+
+    ``short`` has, by number of words, the sorted hashes and the items of under ``SPAN`` words.
+    """
 
     item_ids: list
     words: list[np.ndarray]
@@ -38,12 +43,13 @@ class SeedBlock:
     item: list[np.ndarray]
     place: list[np.ndarray]
     maybe: list[np.ndarray]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, item_ids: list, texts: list[str | None]) -> SeedBlock:
         hashes, n = word_hashes(pa.array(texts, pa.string()), byte_values(True, PUNCTUATION))
         ends = np.cumsum(n)
-        block = cls(item_ids, [hashes[e - k:e] for e, k in zip(ends, n)], [], [], [], [])
+        block = cls(item_ids, [hashes[e - k:e] for e, k in zip(ends, n)], [], [], [], [], {})
         owner = np.repeat(np.arange(len(n)), n)
         place = np.arange(len(hashes)) - np.repeat(ends - n, n)
         for mask in MASKS:
@@ -56,27 +62,60 @@ class SeedBlock:
             maybe = np.zeros(1 << 20, bool)
             maybe[block.seeds[-1] >> np.uint64(44)] = True
             block.maybe.append(maybe)
+        for size in range(1, SPAN):
+            if len(owners := np.flatnonzero(n == size)):
+                seeds = windows(hashes, size)[ends[owners] - size]
+                order = np.argsort(seeds, kind="stable")
+                block.short[size] = seeds[order], owners[order]
         return block
 
-    def overlays(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows (item, position where its first word would lie) for every seed hit."""
+    def overlays(self, hashes: np.ndarray, portion: int = 1_000_000) -> Iterator[tuple[int, int]]:
+        """Each item and the position where its first word would lie, for every seed hit.
+
+        Hits are expanded for a stretch of text at a time, about ``portion`` of
+        them, so a phrase of many items and texts takes time but not memory.
+        """
+        hits, times = [], np.zeros(len(hashes) - SPAN + 1, np.int64)
         for mask, seeds, item, place, maybe in zip(MASKS, self.seeds, self.item, self.place, self.maybe):
             found = windows(hashes, SPAN, mask)
             at = np.flatnonzero(maybe[found >> np.uint64(44)])
             first, last = np.searchsorted(seeds, found[at], "left"), np.searchsorted(seeds, found[at], "right")
-            times = last - first
-            k = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-            yield np.stack((item[k], np.repeat(at, times) - place[k]), axis=1)
+            times[at] += last - first
+            hits.append((at, first, last - first, item, place))
+        cuts = np.flatnonzero(np.diff(np.cumsum(times) // portion)) + 1
+        for low, high in pairwise([0, *cuts.tolist(), len(times)]):
+            rows = []
+            for at, first, n, item, place in hits:
+                part = slice(*np.searchsorted(at, (low, high)))
+                k = np.repeat(first[part] - np.cumsum(n[part]) + n[part], n[part]) + np.arange(n[part].sum())
+                rows.append(np.stack((item[k], np.repeat(at[part], n[part]) - place[k]), axis=1))
+            yield from np.unique(np.concatenate(rows), axis=0).tolist()
+
+    def short_items(self, hashes: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+        """Like :meth:`passages`, for items of under ``SPAN`` words: where each first stands whole in a text."""
+        ends = np.cumsum(n)
+        for size, (seeds, item) in self.short.items():
+            found = windows(hashes, size)
+            first = np.searchsorted(seeds, found, "left")
+            at = np.flatnonzero(seeds[np.minimum(first, len(seeds) - 1)] == found)
+            text = np.searchsorted(ends, at, "right")
+            inside = at + size <= ends[text]
+            at, text = at[inside], text[inside]
+            _, once = np.unique(text * len(seeds) + first[at], return_index=True)
+            for a, t in zip(at[once].tolist(), text[once].tolist()):
+                start = a - int(ends[t] - n[t])
+                for k in range(first[a], np.searchsorted(seeds, found[a], "right")):
+                    yield t, self.item_ids[item[k]], start, start + size - 1, size
 
     def passages(self, texts: pa.Array, window: int, share: float) -> Iterator[tuple]:
         """Text number, item id, first and last word of the passage in the text, and equal words in it."""
         hashes, n = word_hashes(texts, byte_values(True, PUNCTUATION))
+        yield from self.short_items(hashes, n)
         if len(hashes) < SPAN:
             return
         ends = np.cumsum(n)
-        hits = np.unique(np.concatenate(list(self.overlays(hashes))), axis=0)
         best: dict[tuple[int, int], tuple] = {}
-        for item, start in hits.tolist():
+        for item, start in self.overlays(hashes):
             words = self.words[item]
             # A hit near a border may lie in any text that the laid-over item touches.
             for text in range(int(np.searchsorted(ends, max(start, 0), "right")),
@@ -104,8 +143,8 @@ def benchmark_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     A passage is ``window`` words in a row (the whole item if shorter) of
     which at least ``share`` are equal at the same places, ignoring ASCII case
     and punctuation.  Returns ``id_col``, ``item_col``, ``first_word`` and
-    ``last_word`` in the text, and ``equal_words``.  Items under eight words
-    say too little to identify a leak and match nothing; null texts neither.
+    ``last_word`` in the text, and ``equal_words``.  Of items under eight words
+    no word may differ.  Null and empty texts and items match nothing.
     """
     spark = df.sparkSession
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
@@ -136,7 +175,12 @@ def benchmark_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 
-def drop_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **search) -> DataFrame:
-    """``df`` without the documents that hold a benchmark passage."""
-    leaks = benchmark_passages(df, benchmark, id_col, **search).select(F.col(id_col).alias("_leak")).distinct()
+def drop_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", min_words: int = 5,
+                      **search) -> DataFrame:
+    """``df`` without the documents that hold a benchmark passage.
+
+    An item of fewer than ``min_words`` words, such as "yes", is no reason to drop a document.
+    """
+    found = benchmark_passages(df, benchmark, id_col, **search).where(F.col("equal_words") >= min_words)
+    leaks = found.select(F.col(id_col).alias("_leak")).distinct()
     return df.join(leaks, df[id_col] == leaks["_leak"], "left_anti")

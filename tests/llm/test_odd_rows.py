@@ -2,7 +2,11 @@
 
 import os
 import random
+import re
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from dealflow.session import scratch_path
 
 @pytest.fixture(scope="module")
 def items(llm_spark):
-    """A benchmark made up for the test: a null item, one too short to count, and one that two odd texts repeat."""
+    """A benchmark made up for the test: a null item, one of three words, and one, all in two odd texts."""
     rows = [(1, None), (2, "one two three"), (3, "five six seven eight nine ten one two three four")]
     return llm_spark.createDataFrame(rows, "item_id long, text string")
 
@@ -138,7 +142,6 @@ def test_languages(odd_docs, no_docs, llm_spark):
 
 def test_more_than_eight_languages():
     """Nine languages need a second plane of slots; each language's own grams lead to it."""
-    import numpy as np
     import pyarrow as pa
 
     texts = pa.array([chr(97 + k) * 3 + " word " + chr(97 + k) * 9 for k in range(9)])
@@ -166,6 +169,30 @@ def test_benchmark_passages_with_replaced_words(llm_spark):
     assert rows(found, "doc_id", "item_id", "first_word", "last_word", "equal_words") == [(1, 7, 1, 20, 18), (5, 7, 0, 19, 20)]
 
 
+def test_short_benchmark_items(llm_spark):
+    """Items of under eight words count only word for word and within one text; a very short one drops no document."""
+    items = llm_spark.createDataFrame([(1, "Yes."), (2, "who wrote the iliad and when"), (3, "yes"), (4, "...")],
+                                      "item_id long, text string")
+    docs = llm_spark.createDataFrame([(1, "oh yes yes"), (2, "quiz: Who wrote the Iliad, and when? Yes"), (3, "who wrote the"),
+                                      (4, "iliad and when"), (5, "who wrote an iliad and when"), (6, "eyes")],
+                                     "doc_id long, text string")
+    found = contamination.benchmark_passages(docs, items)
+    assert rows(found, "doc_id", "item_id", "first_word", "last_word", "equal_words") == [
+        (1, 1, 1, 1, 1), (1, 3, 1, 1, 1), (2, 1, 7, 7, 1), (2, 2, 1, 6, 6), (2, 3, 7, 7, 1)]
+    assert rows(contamination.drop_contaminated(docs, items), "doc_id") == [(1,), (3,), (4,), (5,), (6,)]
+
+
+def test_phrase_of_many_items_and_texts():
+    """Hits expanded in many small portions are those of one large one."""
+    import pyarrow as pa
+
+    phrase = " ".join(f"p{k}" for k in range(12))
+    block = contamination.SeedBlock.build(list(range(300)), [f"{phrase} item {k}" for k in range(300)])
+    hashes, _ = contamination.word_hashes(pa.array([f"{phrase} text " * 20]), contamination.byte_values(True, contamination.PUNCTUATION))
+    one, many = (list(map(tuple, block.overlays(hashes, portion))) for portion in (10**9, 1000))
+    assert len(one) >= 300 * 20 and set(one) == set(many) and np.array(one).shape[1] == 2
+
+
 def test_benchmark_in_blocks(odd_docs, items):
     one = contamination.benchmark_passages(odd_docs, items)
     many = contamination.benchmark_passages(odd_docs, items, block_bytes=20)
@@ -189,6 +216,37 @@ def test_private_spans(odd_docs, no_docs):
     assert private_spans.private_spans(no_docs, None).count() == 0
 
 
+def test_exact_spans_are_those_of_the_plain_patterns():
+    """Random texts of the marks that matter, read by each pattern from left to right."""
+    pieces = ["a", "b-c", "@", ".", "..", "-", " ", "+1", "1", "300", "4111 1111 1111 1111", "10.0.0.1", "(", ")", "é", "%", "\n"]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    size = lambda s: len(re.sub("[^0-9]", "", s))
+    fits = {"email": lambda s: True, "ip": lambda s: all(int(x) < 256 for x in s.split(".")), "phone": lambda s: 9 <= size(s) <= 15,
+            "card": lambda s: 13 <= size(s) <= 19 and private_spans.luhn(re.sub("[^0-9]", "", s))}
+    pick, seen = random.Random(2), set()
+    for _ in range(30_000):
+        text = "".join(pick.choices(pieces, k=14))
+        want = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if fits[kind](m[0])]
+        assert private_spans.exact_spans(text) == want, text
+        seen |= {kind for kind, *_ in want}
+    assert seen == set(patterns)
+
+
+def test_long_runs_take_little_time(llm_spark):
+    """A million characters of one sort, and texts of very many spans, made up for the test."""
+    million = 1_000_000
+    texts = ["7" * million, "(" * million, "a" * million + "@", "a@" * (million // 2), "1." * (million // 2), "+1" * (million // 2),
+             "+1" + "(" * million, "mail a@b.example or 10.0.0.1, 555-0100 " * 20_000, "1 " * (million // 2), "." * million]
+    model = private_spans.fit(np.array([[k % 2] * 17 for k in range(200)], float), pd.Series([k % 2 == 1 for k in range(200)]))
+    began = time.monotonic()
+    for text in texts:
+        exact = private_spans.exact_spans(text)
+        private_spans.choose(text, exact, model, {"likely_number": 0.0, "likely_email": 0.0})
+    assert time.monotonic() - began < 60
+    assert private_spans.candidates("n " + "12 34 " * 40 + "x") == [("likely_number", 2, 2 + 6 * 40 - 1)]
+
+
 def test_phone_numbers_without_plus_sign(llm_spark):
     """Made-up numbers: national phone numbers are likely ones however many there are; part numbers are not."""
     texts = [f"call +1 (555) {k:03}-{7 * k:04} now" if k % 3 == 0 else f"call (555) {k:03}-{7 * k:04} now" if k % 3 == 1
