@@ -80,12 +80,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives all pages, reads the archives back and lists what each capture stored."""
     path = scratch_path(spark, "archive")
     web_archive.write_archive(text_table(spark, data_dir, "pages"), path)
-    payload, stored = F.col("payload"), F.col("payload").isNotNull()
+    payload = F.col("payload")
     # Stored payloads are measured where they are read; only the figures travel on.
     records = web_archive.read_records(spark, path).withColumns({
-        "payload_length": F.when(stored, F.octet_length(payload)).otherwise(F.col("payload_length")).cast("long"),
-        "digest": F.when(stored, web_archive.base32_sha1(payload)).otherwise(F.col("digest")),
-        "payload": F.lit(None).cast("string")})
+        "digest": F.when(payload.isNotNull(), web_archive.base32_sha1(payload)).otherwise(F.col("digest")),
+        "payload": F.lit(None).cast("binary")})
     captures = staged(web_archive.transactions(records).select(
         F.col("metadata.page_id").cast("long").alias("page_id"), F.col("capture_id").alias("record_id"),
         F.col("response.refers_to").alias("refers"), F.col("response.payload_length").alias("payload_bytes"),

@@ -4,19 +4,36 @@ A capture is three records: the request, the response (or, for a payload that
 another capture already stores, a revisit) and a metadata record with the
 page's id.  Request and metadata name the capture they belong to in
 ``WARC-Concurrent-To``; reading joins the three again into one nested row.
-Files are written and read by Spark's text source with records as lines, so
-they can lie in any store that Spark reaches and no archive is held in memory.
+Files are written and read by Spark's text source, so they can lie in any store
+that Spark reaches and no archive is held in memory.  Archives of other writers
+can be read too: the source cuts them wherever a record might start, and the
+stated length of each record tells which of the pieces belong together.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from dealflow.llm.tables import staged
+from dealflow.session import ship_package
 
 VERSION, BREAK = "WARC/1.1\r\n", "\r\n"
 DATE = "2000-01-01T00:00:00Z"
+MARK = b"WARC/1."
+RECORD_START = re.compile(rb"[0-9]\r?\n")
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+FIELD = re.compile(r"^([^\s:]+):[ \t]*(.*?)[ \t\r]*$", re.M)
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+RECORD = StructType([*[StructField(n, StringType()) for n in ("type", "record_id", "concurrent_to", "refers_to", "uri", "digest")],
+                     StructField("payload", BinaryType()), StructField("payload_length", LongType()),
+                     StructField("page_id", StringType())])
 
 
 def base32_sha1(data: Column) -> Column:
@@ -45,19 +62,6 @@ def _record(fields: dict[str, Column], block: Column) -> Column:
                     F.lit("\r\n\r"))
 
 
-def _http_body(payload: Column) -> tuple[Column, Column]:
-    """Extra header and body of a response.
-
-    The line that opens a record marks where archives are cut on reading, so a
-    payload that holds it is sent in chunks that part the line.
-    """
-    part = lambda p: F.concat(F.lower(F.hex(F.octet_length(p))), F.lit(BREAK), p, F.lit(BREAK))
-    pieces = F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)")
-    chunked = F.concat(F.array_join(F.transform(pieces, part), ""), F.lit("0\r\n\r\n"))
-    odd = F.contains(payload, F.lit(VERSION))
-    return F.when(odd, "Transfer-Encoding: chunked\r\n").otherwise(""), F.when(odd, chunked).otherwise(payload)
-
-
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                   revisit_bytes: int = 0) -> None:
     """Write a capture for every row of ``pages`` to gzipped archives in the new folder ``path``.
@@ -78,10 +82,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     capture = _record_id("capture", F.col("id"), F.col("digest"))
     revisit = F.col("kept").isNotNull()
     shared = {"WARC-Date": F.lit(DATE), "WARC-Target-URI": F.concat(F.lit("<"), F.col("url"), F.lit(">"))}
-    extra, body = _http_body(F.col("html"))
-    answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
-                      F.when(revisit, "").otherwise(extra), F.lit("X-Payload-Length: "),
-                      F.octet_length("html").cast("string"), F.lit(BREAK * 2), F.when(revisit, "").otherwise(body))
+    answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Payload-Length: "),
+                      F.octet_length("html").cast("string"), F.lit(BREAK * 2), F.when(revisit, "").otherwise(F.col("html")))
     records = F.array(
         _record({"WARC-Type": F.lit("request"), "WARC-Record-ID": _record_id("request", F.col("id"), F.col("digest")),
                  "WARC-Concurrent-To": capture, **shared, "Content-Type": F.lit("application/http;msgtype=request")},
@@ -97,31 +99,109 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         path, compression="gzip", lineSep="\n")
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, the first of each; folded lines are joined."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace"))
+    return {name.lower(): value for name, value in reversed(FIELD.findall(lines))}
+
+
+def _parted(data: bytes) -> tuple[bytes, bytes]:
+    """What stands before and after the first blank line."""
+    blank = BLANK_LINE.search(data)
+    return (data[:blank.start()], data[blank.end():]) if blank else (data, b"")
+
+
+def unchunked(body: bytes) -> bytes:
+    """A chunked body without its chunk marks; one that has none, whatever its header says, stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        n, start = int(size[1], 16), size.end()
+        at = start + n + 2
+        if n and len(body) >= at and body[at - 2:at] != b"\r\n":
+            break
+        parts.append(body[start:start + n])
+        if not n:
+            break
+    return b"".join(parts) if parts else body
+
+
+def _record_row(head: bytes, block: bytes) -> tuple:
+    """The values of ``RECORD`` for one record."""
+    field = _fields(head)
+    kind, payload, length, page = field.get("warc-type"), None, None, None
+    if kind in ("response", "revisit") and field.get("content-type", "").startswith("application/http"):
+        http_head, body = _parted(block)
+        http = _fields(http_head)
+        if kind == "response":
+            payload = unchunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+        elif http.get("x-payload-length", "").isdecimal():
+            length = int(http["x-payload-length"])
+    elif kind in ("response", "resource", "conversion"):
+        payload = block
+    elif kind == "metadata":
+        page = _fields(block).get("pageid")
+    uri = field.get("warc-target-uri", "").removeprefix("<").removesuffix(">")
+    return (kind, field.get("warc-record-id"), field.get("warc-concurrent-to"), field.get("warc-refers-to"), uri or None,
+            field.get("warc-payload-digest", "").rpartition(":")[2] or None, payload,
+            length if payload is None else len(payload), page)
+
+
+def whole_records(pieces: Iterator[tuple[int, bytes]]) -> Iterator[tuple[bytes, bytes]]:
+    """Head and block of each record, from the pieces (file, bytes after a mark) of archives cut at ``MARK``.
+
+    A record goes on over further pieces of its file until it has its stated
+    length.  One that its file cuts short comes with what is there.
+    """
+    held, file, start, need = bytearray(), None, 0, None
+
+    def done() -> Iterator[tuple[bytes, bytes]]:
+        if need is not None:
+            yield bytes(held[:start]), bytes(held[start:need])
+
+    for where, piece in pieces:
+        if where != file or not held:
+            yield from done()
+            file, need, held = where, None, bytearray(piece if RECORD_START.match(piece) else b"")
+            seen = 0
+        else:
+            seen = max(0, len(held) - 3)
+            held += MARK + piece
+        if need is None and (blank := BLANK_LINE.search(held, seen)):
+            start = blank.end()
+            size = _fields(bytes(held[:start])).get("content-length", "")
+            need = start + int(size) if size.isdecimal() else len(held)
+        if need is not None and len(held) >= need:
+            yield from done()
+            held, need = bytearray(), None
+    yield from done()
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema, rows, size = to_arrow_schema(RECORD), [], 0
+    pieces = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns))
+    for head, block in whole_records(pieces):
+        rows.append(_record_row(head, block))
+        size += len(block) + 1000
+        if size > 4_000_000:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives in ``path``: type, ids, address, digest, and HTTP or metadata content."""
-    record = F.col("value")
-    lines = spark.read.text(path, lineSep=VERSION).where("value <> ''")  # nothing precedes the first record
-    head = F.substring_index(record, BREAK * 2, 1)
-    field = lambda name, of=head: F.nullif(F.regexp_extract(of, rf"(?im)^{name}: *([^\r\n]*)", 1), F.lit(""))
-    parts = lines.select(
-        field("WARC-Type").alias("type"), field("WARC-Record-ID").alias("record_id"),
-        field("WARC-Concurrent-To").alias("concurrent_to"), field("WARC-Refers-To").alias("refers_to"),
-        F.nullif(
-            F.regexp_extract(field("WARC-Target-URI"), "^<?(.*?)>?$", 1), F.lit("")).alias("uri"), F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("digest"),
-        field("Content-Length").cast("long").alias("length"), F.substring(record, F.length(head) + 5, F.length(record)).alias("rest"))
-    # What follows the stated length is the record's closing line breaks.
-    block = F.substring(F.col("rest").cast("binary"), F.lit(1), F.col("length").cast("int")).cast("string")
-    parts = parts.withColumn("block", block)
-    http_head = F.substring_index("block", BREAK * 2, 1)
-    body = F.substring(F.col("block"), F.length(http_head) + 5, F.length("block"))
-    whole = F.regexp_replace(F.regexp_replace(body, r"^[0-9a-f]+\r\n", ""), r"(?<=WARC/)\r\n[0-9a-f]+\r\n(?=1\.1\r\n)", "")
-    whole = F.regexp_replace(whole, r"\r\n0\r\n\r\n\z", "")
-    payload = F.when(F.contains(http_head, F.lit("Transfer-Encoding: chunked")), whole).otherwise(body)
-    return parts.select(
-        "type", "record_id", "concurrent_to", "refers_to", "uri", "digest",
-        F.when(F.col("type") == "response", payload).alias("payload"),
-        field("X-Payload-Length", http_head).cast("long").alias("payload_length"),
-        F.when(F.col("type") == "metadata", field("pageId", F.col("block"))).alias("page_id"))
+    """The records of the archives in ``path``: type, ids, address, digest, payload and its length, and page id.
+
+    Reads WARC 1.0 and 1.1.  The payload is the body of an HTTP response, without
+    chunk marks, or all that another record stores; requests, revisits and
+    metadata have none.  Archives should be gzipped, as is usual: a plain file of
+    more than ``spark.sql.files.maxPartitionBytes`` is read in several parts, and
+    a record that quotes the start of another one may be cut where they meet.
+    """
+    ship_package(spark)
+    pieces = spark.read.text(path, lineSep=MARK.decode()).select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
+    return pieces.mapInArrow(_read_pieces, RECORD)
 
 
 def transactions(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Every operator on nulls, blanks, repeated rows, an empty table and columns with clashing names."""
 
+import gzip
 import os
 import random
 import re
@@ -309,7 +310,7 @@ def test_archive_round_trip(llm_spark):
     web_archive.write_archive(pages, path, revisit_bytes=1)
     found = web_archive.transactions(web_archive.read_records(llm_spark, path)).collect()
     assert {int(r["metadata"]["page_id"]): r["response"]["payload"] for r in found} == {
-        k: None if k == 2 else p or "" for k, p in payloads.items()}
+        k: None if k == 2 else (p or "").encode() for k, p in payloads.items()}
     assert all(r["request"]["uri"] in (None, "http://a.example/  b") for r in found)
     empty = scratch_path(llm_spark, "test-archive")
     web_archive.write_archive(pages.limit(0), empty)
@@ -324,10 +325,39 @@ def test_archive_keeps_every_record(llm_spark):
     web_archive.write_archive(pages.repartition(1), path)
     found = web_archive.transactions(web_archive.read_records(llm_spark, path))
     assert found.where("request IS NOT NULL AND metadata IS NOT NULL").count() == 3000
-    back = found.selectExpr("bigint(metadata.page_id) AS page_id", "response.payload AS html")
+    back = found.selectExpr("bigint(metadata.page_id) AS page_id", "string(response.payload) AS html")
     assert back.exceptAll(pages.select("page_id", "html")).count() == 0
 
 
+def test_archives_of_other_writers(llm_spark, tmp_path):
+    """Records made up for the test, as other tools write them: WARC 1.0, chunks, bytes that are no text, quoted records."""
+    def record(version, kind, block, length=None, **fields):
+        head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())
+        return (f"WARC/{version}\r\nWARC-Type: {kind}\r\n{head}Content-Length: {length or len(block)}\r\n\r\n".encode() + block
+                + b"\r\n\r\n")
+
+    http = {"Content_Type": "application/http; msgtype=response"}
+    quoted = record("1.0", "response", b"HTTP/1.1 200 OK\r\n\r\nx", **http) + b"WARC/1.WARC/1.1\r\n"
+    binary = bytes(range(256)) * 5
+    first = (record("1.0", "warcinfo", b"format: WARC File Format 1.0\r\nconformsTo: WARC/1.0\r\n", WARC_Record_ID="<i>")
+             + record("1.0", "response", b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n4;a=b\r\nWiki\r\n6\r\npe\r\nd\n\r\n0\r\n\r\n",
+                      warc_record_id="<a>", WARC_Target_URI="http://a.example/WARC/1.0", **http)
+             + record("1.0", "request", b"GET / HTTP/1.1\r\n\r\n", WARC_Record_ID="<q>", WARC_Concurrent_To="<a>")
+             + record("1.1", "response", b"HTTP/1.1 200 OK\r\n\r\n" + quoted, WARC_Record_ID="<b>", **http)
+             + record("1.0", "response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n<p>plain", WARC_Record_ID="<c>", **http))
+    second = (record("1.1", "resource", binary, WARC_Record_ID="<d>")
+              + record("1.1", "response", b"HTTP/1.1 200 OK\r\n\r\ncut sh", length=900, WARC_Record_ID="<e>", **http)[:-4])
+    for name, data in (("a.warc.gz", first), ("b.warc.gz", second)):
+        with gzip.open(tmp_path / name, "wb") as out:
+            out.write(data)
+    records = web_archive.read_records(llm_spark, str(tmp_path)).collect()
+    assert {r["record_id"]: r["payload"] for r in records} == {
+        "<i>": None, "<a>": b"Wikipe\r\nd\n", "<q>": None, "<b>": quoted, "<c>": b"<p>plain", "<d>": binary, "<e>": b"cut sh"}
+    assert len(records) == 7 and {r["uri"] for r in records} == {None, "http://a.example/WARC/1.0"}
+    captures = web_archive.transactions(web_archive.read_records(llm_spark, str(tmp_path)))
+    assert rows(captures.where("request IS NOT NULL"), "capture_id") == [("<a>",)] and captures.count() == 4
+
+
 def test_preference_chat(llm_spark):
     """Conversations made up for the test: shared start, equal sides, nulls, a forged mark, and one side missing."""
     kind = "conv_id long, turn long, role string, text string, id string"
