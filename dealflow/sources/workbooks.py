@@ -15,6 +15,7 @@ import xml.etree.ElementTree as ET
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +59,37 @@ def _cell(c: ET.Element, column: int, shared: list[str]) -> str | None:
     return str(int(float(v.text) // 1)) if kind == "n" and column == _DATE_COLUMN else v.text
 
 
-def workbook_rows(data: bytes, sheet: str | None = None) -> list[tuple[str, int, list]]:
+def _elements(zf: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[ET.Element]:
+    """Each ``tag`` directly below ``parent`` in an XML part, read one after the other and then let go."""
+    with zf.open(part) as stream:
+        path = []
+        for event, el in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                path.append(el)
+                continue
+            path.pop()
+            if el.tag == _MAIN + tag and path and path[-1].tag == _MAIN + parent:
+                yield el
+                path[-1].clear()
+
+
+def workbook_rows(data: bytes, sheet: str | None = None) -> Iterator[tuple[str, int, list]]:
     """``(sheet, row_no, cells)`` for every non-empty row of every sheet, or of the one named ``sheet``.
 
-    A broken file, or one without that sheet, raises one of :data:`UNREADABLE`.
+    Rows are read one by one; only the table of distinct strings is held.  A
+    broken file, or one without that sheet, raises one of :data:`UNREADABLE`,
+    maybe after some rows.
     """
-    out = []
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall(f"{_MAIN}si")]
+            shared = [_text(si) for si in _elements(zf, "xl/sharedStrings.xml", "sst", "si")]
         target = {r.get("Id"): r.get("Target") for r in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))}
         sheets = {s.get("name"): target[s.get(f"{_OFFICE}id")].lstrip("/")
                   for s in ET.fromstring(zf.read("xl/workbook.xml")).findall(f"{_MAIN}sheets/{_MAIN}sheet")}
         for name, part in {sheet: sheets[sheet]}.items() if sheet else sheets.items():
-            grid, row_no = ET.fromstring(zf.read(part if part.startswith("xl/") else f"xl/{part}")), 0
-            for row in grid.findall(f"{_MAIN}sheetData/{_MAIN}row"):
+            row_no = 0
+            for row in _elements(zf, part if part.startswith("xl/") else f"xl/{part}", "sheetData", "row"):
                 row_no, column, cells = int(row.get("r", row_no + 1)), -1, {}
                 for c in row.findall(f"{_MAIN}c"):
                     ref = _REF.match(c.get("r", ""))
@@ -81,8 +97,26 @@ def workbook_rows(data: bytes, sheet: str | None = None) -> list[tuple[str, int,
                     if (value := _cell(c, column, shared)) is not None:
                         cells[column] = value
                 if cells:
-                    out.append((name, row_no, [cells.get(i) for i in range(max(cells) + 1)]))
-    return out
+                    yield name, row_no, [cells.get(i) for i in range(max(cells) + 1)]
+
+
+def whole_workbook(data: bytes, sheet: str | None, portion: int = 4096) -> Iterator[list[tuple]]:
+    """The rows of a file, and the problem None, in portions; of an unreadable file only its problem.
+
+    A file of more than one portion is read to its end before any row is given.
+    """
+    try:
+        rows = workbook_rows(data, sheet)
+        first = list(islice(rows, portion))
+        if len(first) == portion:
+            for _ in rows:
+                pass
+    except UNREADABLE as problem:
+        yield [(None, None, None, f"{type(problem).__name__}: {problem}")]
+        return
+    rows = workbook_rows(data, sheet) if len(first) == portion else iter(first)
+    while part := list(islice(rows, portion)):
+        yield [(*r, None) for r in part]
 
 
 def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
@@ -93,13 +127,10 @@ def decode_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, name, content in zip(*(batch.column(c) for c in ("workbook_id", "workbook", "content"))):
-                try:
-                    rows = [(*r, None) for r in workbook_rows(content.as_py() or b"", sheet)]
-                except UNREADABLE as problem:
-                    rows = [(None, None, None, f"{type(problem).__name__}: {problem}")]
-                yield pa.RecordBatch.from_pylist(
-                    [{"workbook_id": key.as_py(), "workbook": name.as_py(),
-                      **dict(zip(("sheet", "row_no", "cells", "problem"), r))} for r in rows], schema)
+                for rows in whole_workbook(content.as_py() or b"", sheet):
+                    yield pa.RecordBatch.from_pylist(
+                        [{"workbook_id": key.as_py(), "workbook": name.as_py(),
+                          **dict(zip(("sheet", "row_no", "cells", "problem"), r))} for r in rows], schema)
 
     schema = pa.schema([("workbook_id", pa.int64()), ("workbook", pa.string()), ("sheet", pa.string()),
                         ("row_no", pa.int32()), ("cells", pa.list_(pa.string())), ("problem", pa.string())])

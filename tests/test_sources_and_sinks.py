@@ -2,6 +2,7 @@
 
 import json
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -12,7 +13,7 @@ from dealflow.sources import event_lines as E
 from dealflow.sources import sinks
 from dealflow.sources.tally import agency_tally
 from dealflow.sources.text_files import read_ratings_csv, read_text_lines
-from dealflow.sources.workbooks import read_company_workbooks, workbook_rows
+from dealflow.sources.workbooks import read_company_workbooks, whole_workbook, workbook_rows
 
 # Event lines, ratings, workbooks and recommendations below are made up for the test.
 HEADER = "fund_time,company_name,sector,round_rank,location,fund_amount,investors,link"
@@ -97,7 +98,7 @@ def test_workbook_round_trip(spark, workdir):
                    (2, [("A", "Kite"), ("B", "Games"), ("D", 41275)]),
                    (3, [("A", "Lark"), ("C", "Wuhan"), ("H", "A轮")])],
         "Sheet2": [(1, [("A", "notes")])]})
-    direct = workbook_rows(open(os.path.join(folder, "companies-1.xlsx"), "rb").read())
+    direct = list(workbook_rows(open(os.path.join(folder, "companies-1.xlsx"), "rb").read()))
     assert direct[1] == ("Sheet1", 2, ["Kite", "Games", None, "41275"])
     assert direct[2][2] == ["Lark", None, "Wuhan", None, None, None, None, "A轮"]
     rows = read_company_workbooks(spark, folder).orderBy("row_id").collect()
@@ -106,6 +107,25 @@ def test_workbook_round_trip(spark, workdir):
     assert rows[0].cells[0] == "公司名称"
 
 
+def test_long_workbooks_are_read_row_by_row(workdir):
+    """Memory stays the same for ten times the rows, and a file that breaks off late gives no rows."""
+    def peak(rows):
+        path = os.path.join(workdir, f"{rows}.xlsx")
+        _xlsx(path, {"Sheet1": [(i, [("A", "Kite"), ("D", i)]) for i in range(1, rows + 1)]})
+        data = open(path, "rb").read()
+        tracemalloc.start()
+        assert sum(len(part) for part in whole_workbook(data, "Sheet1", 100)) == rows
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(20_000) < 1.5 * peak(2_000)
+    path = os.path.join(workdir, "late.xlsx")
+    _xlsx(path, {"Sheet1": [(i, [("A", "Kite")]) for i in range(1, 301)] + [("x", [("A", "Lark")])]})
+    (problem,), = whole_workbook(open(path, "rb").read(), "Sheet1", 100)
+    assert problem[:3] == (None, None, None) and problem[3].startswith("ValueError")
+
+
 def test_event_file_round_trip(spark, workdir):
     records = spark.createDataFrame(
         [("2016.7.9", "Kite", "Games", "A轮", "Wuhan", "1M", "Ash;Birch", None),
