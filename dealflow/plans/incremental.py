@@ -11,7 +11,7 @@ so every line is loaded exactly once and ids continue without gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators.keys import dense_index
@@ -22,9 +22,10 @@ from dealflow.streaming.common import (commit_batch, committed, committed_marks,
 
 
 def pending_files(lines: DataFrame, table: str) -> DataFrame:
-    """Files of ``lines`` not yet committed to ``table``, with their first line id; lines of no file are file ``''``."""
+    """Files of ``lines`` not yet committed to ``table``, with their range of line ids; lines of no file are file ``''``."""
     spark = lines.sparkSession
-    files = lines.groupBy(F.coalesce("file_name", F.lit("")).alias("file_name")).agg(F.min("line_id").alias("first_line"))
+    files = lines.groupBy(F.coalesce("file_name", F.lit("")).alias("file_name")).agg(
+        F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
     if folder_exists(spark, f"{table}/commits"):
         loaded = committed(spark, f"{table}/manifest", f"{table}/commits").select("file_name")
         files = files.join(loaded, "file_name", "left_anti")
@@ -34,8 +35,9 @@ def pending_files(lines: DataFrame, table: str) -> DataFrame:
 def load_pending_files(lines: DataFrame, table: str, max_files: int = 50, loads: int | None = 1) -> int:
     """Load pending files, oldest first line first, in up to ``loads`` commits (None: all); return how many files.
 
-    The files are listed once.  Each commit then reads only the lines of its
-    own ``max_files`` files, through a filter that reaches the scan.
+    The files are listed once, with their ranges of line ids.  Each commit takes
+    the next ``max_files`` files and filters by their common range, so of a table
+    written in line order it reads only the row groups that hold these files.
     """
     spark = lines.sparkSession
     marks = f"{table}/commits"
@@ -47,15 +49,27 @@ def load_pending_files(lines: DataFrame, table: str, max_files: int = 50, loads:
     starts = range(0, pending.count(), max_files)[:loads]
     done = 0
     for batch, start in enumerate(starts, batch):
-        chunk = pending.where(F.col("place").between(start, start + max_files - 1)).select("file_name")
-        names = [r["file_name"] for r in chunk.collect()]
-        chosen = F.col("file_name").isin(names)
-        offset = _load(lines.where(chosen | F.col("file_name").isNull() if "" in names else chosen), chunk, table, batch,
-                       offset)
+        chunk = pending.where(F.col("place").between(start, start + max_files - 1))
+        files = chunk.collect()
+        names = [r["file_name"] for r in files]
+        offset = _load(lines_of(lines, files), chunk.select("file_name"), table, batch, offset)
         done += len(names)
     return done
 
 
+def lines_of(lines: DataFrame, files: list[Row]) -> DataFrame:
+    """The lines of ``files``; lines without an id are looked for everywhere."""
+    names = [r["file_name"] for r in files]
+    chosen, line = F.col("file_name").isin(names), F.col("line_id")
+    if "" in names:
+        chosen = chosen | F.col("file_name").isNull()
+    ranges = [(r["first_line"], r["last_line"]) for r in files if r["first_line"] is not None]
+    near = line.isNull()
+    if ranges:
+        near = near | line.between(min(a for a, _ in ranges), max(b for _, b in ranges))
+    return lines.where(near & chosen)
+
+
 def _load(lines: DataFrame, files: DataFrame, table: str, batch: int, offset: int) -> int:
     """Write and commit one load; return the last id it gave."""
     spark, attempt = lines.sparkSession, new_attempt()

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from dealflow.plans.incremental import load_pending_files, read_loaded_table
+from dealflow.plans.incremental import lines_of, load_pending_files, pending_files, read_loaded_table
 from dealflow.plans.load_queries import event_rows
 from dealflow.session import read_table
 from dealflow.streaming import common, jobs
@@ -42,6 +42,20 @@ def test_restartable_load_of_all_files(spark, workdir):
     assert _rows(read_loaded_table(spark, table)) == _rows(event_rows(lines))
 
 
+def test_a_load_reads_the_row_groups_of_its_files(spark, workdir):
+    """In a table written in line order, the range of line ids rules out the files of other loads."""
+    rows = [(i, f"f{i // 100}", "x") for i in range(1000)]
+    path = os.path.join(workdir, "lines")
+    spark.createDataFrame(rows, "line_id long, file_name string, line string").write.parquet(path)
+    lines = spark.read.parquet(path)
+    files = pending_files(lines, os.path.join(workdir, "table")).orderBy("first_line").collect()
+    assert [(r.first_line, r.last_line) for r in files] == [(100 * i, 100 * i + 99) for i in range(10)]
+    chosen = lines_of(lines, files[3:5])
+    assert {r.line_id for r in chosen.collect()} == set(range(300, 500))
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(line_id,300)" in plan and "LessThanOrEqual(line_id,499)" in plan
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, data_root, workdir):
     lines = read_table(spark, os.path.join(data_root, "sf0.01"), "event_lines")
     expected = _rows(event_rows(lines))
