@@ -17,7 +17,7 @@ from dealflow.operators.keys import dense_index
 from dealflow.operators.loading import expand_investors
 from dealflow.operators.scoring import agency_investment_counts, score_rows
 from dealflow.plans.load_queries import agency_table_upsert
-from dealflow.session import read_table, scratch_path
+from dealflow.session import page_store, read_table, scratch_path
 from dealflow.sources import load_log
 from dealflow.sources import pages as P
 from dealflow.sources import sinks
@@ -38,7 +38,7 @@ def _all_pages(spark, data_dir):
 
 def event_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One financing event per list item of the stored event listing pages."""
-    return P.extract_event_items(_pages(spark, data_dir)).select(*EVENT_ITEM_COLUMNS)
+    return P.extract_event_items(_pages(spark, data_dir), page_store(spark)).select(*EVENT_ITEM_COLUMNS)
 
 
 def investors_of(items: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def investors_of(items: DataFrame) -> DataFrame:
 
 def event_page_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every investor name of every event item, in page order."""
-    return investors_of(P.extract_event_items(_pages(spark, data_dir)))
+    return investors_of(P.extract_event_items(_pages(spark, data_dir), page_store(spark)))
 
 
 def event_records(items: DataFrame) -> DataFrame:
@@ -76,21 +76,21 @@ def event_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed agencies: link, name, description and deal count."""
-    listings = P.extract_agency_listings(_pages(spark, data_dir))
+    listings = P.extract_agency_listings(_pages(spark, data_dir), page_store(spark))
     return listings.select("page_id", F.explode("items").alias("it")).select(
         "page_id", "it.item_pos", "it.link", "it.name", "it.description", "it.fund_count")
 
 
 def agency_listing_misaligned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency listing pages whose title, description and count lists differ in length."""
-    listings = P.extract_agency_listings(_pages(spark, data_dir))
+    listings = P.extract_agency_listings(_pages(spark, data_dir), page_store(spark))
     return (listings.where((F.col("titles") != F.col("descriptions")) | (F.col("titles") != F.col("counts")))
             .select("page_id", "url", "titles", "descriptions", "counts"))
 
 
 def agency_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone, address, logo, website and tags of every stored agency detail page."""
-    return P.extract_agency_details(_pages(spark, data_dir)).drop("fetched_at")
+    return P.extract_agency_details(_pages(spark, data_dir), page_store(spark)).drop("fetched_at")
 
 
 AGENCY_RECORD_COLUMNS = ("page_id", "item_pos", "name", "fund_count", "inf_from", "telephone", "address", "logo_url",
@@ -99,9 +99,9 @@ AGENCY_RECORD_COLUMNS = ("page_id", "item_pos", "name", "fund_count", "inf_from"
 
 def agency_records(pages: DataFrame) -> DataFrame:
     """Listed agencies combined with their latest detail page into ten-field records."""
-    listings = P.extract_agency_listings(pages).select("page_id", F.explode("items").alias("it"))
+    listings = P.extract_agency_listings(pages, page_store(pages.sparkSession)).select("page_id", F.explode("items").alias("it"))
     items = listings.select("page_id", "it.item_pos", "it.link", "it.name", "it.description", "it.fund_count")
-    details = P.latest_per_url(P.extract_agency_details(pages)).select(
+    details = P.latest_per_url(P.extract_agency_details(pages, page_store(pages.sparkSession))).select(
         F.col("url").alias("_url"), "telephone", "address", "logo_url", "invest_area", "website", "round_rank")
     joined = items.join(details, items.link == details._url, "left")
     na = F.lit(P.MISSING)
@@ -123,18 +123,18 @@ def agency_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile links and names from the stored person listing pages."""
-    return P.extract_person_listings(_pages(spark, data_dir))
+    return P.extract_person_listings(_pages(spark, data_dir), page_store(spark))
 
 
 def person_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency, title, place, stages, sectors, introduction, portfolio, work and education per profile."""
-    return P.extract_person_profiles(_pages(spark, data_dir)).drop("fetched_at")
+    return P.extract_person_profiles(_pages(spark, data_dir), page_store(spark)).drop("fetched_at")
 
 
 def person_records(pages: DataFrame) -> DataFrame:
     """Listed people combined with their latest profile into eleven-field records."""
-    people = P.extract_person_listings(pages)
-    profiles = P.latest_per_url(P.extract_person_profiles(pages))
+    people = P.extract_person_listings(pages, page_store(pages.sparkSession))
+    profiles = P.latest_per_url(P.extract_person_profiles(pages, page_store(pages.sparkSession)))
     joined = people.join(profiles.withColumnRenamed("page_id", "_pid"), people.profile_url == profiles.url, "left")
     na = F.lit(P.MISSING)
     return joined.select(
@@ -180,8 +180,8 @@ def crawl_to_score_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency and investor pages that listings link to but no crawl has stored: the crawler's next round."""
     pages = _all_pages(spark, data_dir)
-    agencies = P.extract_agency_listings(pages).select(F.lit("agency").alias("kind"), F.explode("items.link").alias("url"))
-    people = P.extract_person_listings(pages).select(F.lit("investor").alias("kind"), F.col("profile_url").alias("url"))
+    agencies = P.extract_agency_listings(pages, page_store(spark)).select(F.lit("agency").alias("kind"), F.explode("items.link").alias("url"))
+    people = P.extract_person_listings(pages, page_store(spark)).select(F.lit("investor").alias("kind"), F.col("profile_url").alias("url"))
     listed = (agencies.unionByName(people).where("url <> ''").groupBy("kind", "url")
               .agg(F.count(F.lit(1)).alias("listed")))
     tries = pages.groupBy(F.col("url").alias("_url")).agg(
@@ -194,7 +194,7 @@ def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_coverage_by_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per link in the event files and on stored listing pages, to see what each crawl path misses."""
     files = lenient_events(read_table(spark, data_dir, "event_lines")).select("link", F.lit(1).alias("f"), F.lit(0).alias("p"))
-    items = P.extract_event_items(_all_pages(spark, data_dir)).select("link", F.lit(0).alias("f"), F.lit(1).alias("p"))
+    items = P.extract_event_items(_all_pages(spark, data_dir), page_store(spark)).select("link", F.lit(0).alias("f"), F.lit(1).alias("p"))
     known = F.when(F.col("link") != "None", F.col("link")).otherwise("")
     counts = (files.unionByName(items).groupBy(known.alias("link"))
               .agg(F.sum("f").alias("file_lines"), F.sum("p").alias("page_items")))

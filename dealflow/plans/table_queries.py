@@ -17,7 +17,7 @@ from dealflow.operators.keys import dense_index
 from dealflow.operators.skew import lookup_join
 from dealflow.operators.tables import TABLES, accepted, conform, rejected
 from dealflow.plans.load_queries import EVENT_FILE_LOAD_SQL, event_rows
-from dealflow.session import read_table, scratch_path
+from dealflow.session import page_store, read_table, scratch_path
 from dealflow.sources import load_log
 from dealflow.sources import pages as P
 from dealflow.sources import sheets as S
@@ -121,9 +121,9 @@ FROM usable JOIN named USING (agency) GROUP BY {', '.join(FUNDING_VALUES[1:])},
 
 def listed_investors(pages: DataFrame) -> DataFrame:
     """Investors with a stored profile as investor table columns, with ``profile_url`` and where each is ``first`` listed."""
-    first = (P.extract_person_listings(pages).groupBy("profile_url")
+    first = (P.extract_person_listings(pages, page_store(pages.sparkSession)).groupBy("profile_url")
              .agg(F.min(F.struct("page_id", "item_pos")).alias("first")))
-    profiles = P.latest_per_url(P.extract_person_profiles(pages))
+    profiles = P.latest_per_url(P.extract_person_profiles(pages, page_store(pages.sparkSession)))
     text = lambda c: F.coalesce(c, F.lit(P.MISSING))
     return first.join(profiles, first["profile_url"] == profiles["url"]).select(
         "profile_url", "first", text("agency_name").alias("agency_name"), text("education").alias("education_back"),

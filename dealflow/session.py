@@ -68,6 +68,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/dealflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def page_store(spark: SparkSession) -> str:
+    """The folder where all jobs of the application keep what they extracted from pages."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/dealflow-page-records"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a Parquet table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")

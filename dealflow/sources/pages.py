@@ -2,21 +2,30 @@
 
 Pages are rows ``(page_id, url, fetched_at, http_status, html)``.  Selecting
 the pages of one kind is a column filter on the URL and status (pushed to the
-Parquet scan); each selected page is then parsed once inside ``mapInPandas``
-(Arrow batches, one page at a time) and flattened with ``posexplode``.  The
-per-page functions (``event_items`` ...) are plain Python and easy to test.
+Parquet scan); each selected page is then parsed once inside ``mapInArrow`` and
+its records are flattened with ``inline``.  With a ``store`` folder, markup that
+any earlier job parsed is looked up there instead.  The per-page functions
+(``event_items`` ...) are plain Python and easy to test.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from dealflow.session import ship_package, spread_rows
+from dealflow.sources import html_tree, load_log
 from dealflow.sources.html_tree import Element, parse_html
 
 # URL markers of the page kinds.
@@ -212,90 +221,112 @@ def person_profile(html: str) -> dict:
 
 # -- Spark stages ------------------------------------------------------------------
 
-EVENT_ITEM_SCHEMA = ("page_id long, item_pos int, fund_time string, company_name string, sector string, "
-                     "round_rank string, location string, fund_amount string, link string, "
-                     "investor_names array<string>, investor_linked array<boolean>")
-AGENCY_LISTING_SCHEMA = ("page_id long, url string, titles int, descriptions int, counts int, "
-                         "items array<struct<item_pos:int,link:string,name:string,description:string,"
-                         "fund_count:int>>")
-AGENCY_DETAIL_SCHEMA = ("page_id long, url string, fetched_at timestamp, telephone string, address string, "
-                        "logo_url string, website string, invest_area string, round_rank string")
-PERSON_LISTING_SCHEMA = "page_id long, item_pos int, profile_url string, investor_name string"
-PERSON_PROFILE_SCHEMA = ("page_id long, url string, fetched_at timestamp, agency_name string, title string, "
-                         "city string, district string, stages string, sectors string, introduction string, "
-                         "portfolio string, work_experience string, education string")
-
-
-def _event_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [c.split()[0] for c in EVENT_ITEM_SCHEMA.split(", ")]
-    for batch in batches:
-        rows = [{"page_id": pid, **item} for pid, html in zip(batch["page_id"], batch["html"])
-                for item in event_items(html)]
-        yield pd.DataFrame(rows, columns=cols)
-
-
-def _agency_listing_batches(batches):
-    for batch in batches:
-        rows = []
-        for pid, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
-            got = agency_listing(html)
-            rows.append({"page_id": pid, "url": url, "titles": got["titles"], "descriptions": got["descriptions"],
-                         "counts": got["counts"], "items": got["items"]})
-        yield pd.DataFrame(rows, columns=["page_id", "url", "titles", "descriptions", "counts", "items"])
-
-
-def _agency_detail_batches(batches):
-    cols = [c.split()[0] for c in AGENCY_DETAIL_SCHEMA.split(", ")]
-    for batch in batches:
-        rows = [{"page_id": pid, "url": url, "fetched_at": ts, **agency_detail(html)}
-                for pid, url, ts, html in zip(batch["page_id"], batch["url"], batch["fetched_at"], batch["html"])]
-        yield pd.DataFrame(rows, columns=cols)
-
-
-def _person_listing_batches(batches):
-    cols = [c.split()[0] for c in PERSON_LISTING_SCHEMA.split(", ")]
-    for batch in batches:
-        rows = [{"page_id": pid, **item} for pid, html in zip(batch["page_id"], batch["html"])
-                for item in person_listing(html)]
-        yield pd.DataFrame(rows, columns=cols)
-
-
-def _person_profile_batches(batches):
-    cols = [c.split()[0] for c in PERSON_PROFILE_SCHEMA.split(", ")]
-    for batch in batches:
-        rows = [{"page_id": pid, "url": url, "fetched_at": ts, **person_profile(html)}
-                for pid, url, ts, html in zip(batch["page_id"], batch["url"], batch["fetched_at"], batch["html"])]
-        yield pd.DataFrame(rows, columns=cols)
-
-
-def extract_event_items(pages: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class PageKind:
+    """Which pages are of a kind, by URL, and what ``parse`` finds in their markup: rows of the columns ``record``."""
+
+    name: str
+    parse: Callable[[str], list[dict]]
+    record: str
+    contains: str | None = None
+    pattern: str | None = None
+
+
+EVENT_ITEMS = PageKind(
+    "event_items", event_items, contains=EVENT_LISTING,
+    record="item_pos int, fund_time string, company_name string, sector string, round_rank string, location string, "
+           "fund_amount string, link string, investor_names array<string>, investor_linked array<boolean>")
+AGENCY_LISTINGS = PageKind(
+    "agency_listings", lambda html: [agency_listing(html)], contains=AGENCY_LISTING,
+    record="titles int, descriptions int, counts int, "
+           "items array<struct<item_pos:int,link:string,name:string,description:string,fund_count:int>>")
+AGENCY_DETAILS = PageKind(
+    "agency_details", lambda html: [agency_detail(html)], pattern=AGENCY_DETAIL,
+    record="telephone string, address string, logo_url string, website string, invest_area string, round_rank string")
+PERSON_LISTINGS = PageKind(
+    "person_listings", person_listing, contains=PERSON_LISTING,
+    record="item_pos int, profile_url string, investor_name string")
+PERSON_PROFILES = PageKind(
+    "person_profiles", lambda html: [person_profile(html)], pattern=PERSON_PROFILE,
+    record="agency_name string, title string, city string, district string, stages string, sectors string, "
+           "introduction string, portfolio string, work_experience string, education string")
+
+
+def parse_markup(pages: DataFrame, kind: PageKind) -> DataFrame:
+    """``pages`` with the array ``records`` in place of ``html``."""
+    records = ArrayType(StructType.fromDDL(kind.record))
+    kept = [f for f in pages.schema.fields if f.name != "html"]
+    parse, arrow_type = kind.parse, to_arrow_type(records)
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([parse(html) for html in batch.column("html").to_pylist()], arrow_type)
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], found],
+                                             [*[f.name for f in kept], "records"])
+
+    return pages.mapInArrow(parse_batches, StructType([*kept, StructField("records", records)]))
+
+
+def remembered_records(pages: DataFrame, kind: PageKind, store: str) -> DataFrame:
+    """:func:`parse_markup` that parses only markup new to the folder ``store``, each text once, and keeps its records.
+
+    Records are kept under the SHA-256 of the markup, so a page fetched again
+    unchanged, or under another URL, costs a hash.  Jobs may share a store and
+    run at once.  A new version of the extraction code keeps its records apart.
+    """
+    spark, table = pages.sparkSession, f"{store}/{_code_digest()}/{kind.name}"
+    pages = pages.withColumn("_digest", F.sha2("html", 256))
+    while True:
+        number, new = load_log.last_entry(spark, table)["number"], pages.select("_digest", "html")
+        if number:
+            new = new.join(load_log.read_part(spark, table, "records"), "_digest", "left_anti")
+            if new.select("_digest").isEmpty():
+                break
+        load = load_log.write_load(spark, table, {"records": parse_markup(new.dropDuplicates(["_digest"]), kind)})
+        try:
+            load_log.publish(spark, table, load, after=number)
+            break
+        except load_log.ChangedMeanwhile:
+            continue  # another job may have stored the same pages
+    return pages.drop("html").join(load_log.read_part(spark, table, "records"), "_digest").drop("_digest")
+
+
+@cache
+def _code_digest() -> str:
+    code = "".join(inspect.getsource(m) for m in (sys.modules[__name__], html_tree))
+    return hashlib.sha256(code.encode()).hexdigest()[:16]
+
+
+def _extract(pages: DataFrame, kind: PageKind, keys: tuple[str, ...], store: str | None) -> DataFrame:
+    """``keys`` of the stored pages of one kind with each of their records."""
+    found = stored_pages(pages, kind.contains, kind.pattern).select(*keys, "html")
+    parsed = remembered_records(found, kind, store) if store else parse_markup(found, kind)
+    return parsed.select(*keys, F.inline("records"))
+
+
+def extract_event_items(pages: DataFrame, store: str | None = None) -> DataFrame:
     """One row per event item of every stored event listing page, investors as arrays."""
-    return (stored_pages(pages, contains=EVENT_LISTING).select("page_id", "html")
-            .mapInPandas(_event_batches, EVENT_ITEM_SCHEMA))
+    return _extract(pages, EVENT_ITEMS, ("page_id",), store)
 
 
-def extract_agency_listings(pages: DataFrame) -> DataFrame:
+def extract_agency_listings(pages: DataFrame, store: str | None = None) -> DataFrame:
     """One row per agency listing page: list lengths and the paired items."""
-    return (stored_pages(pages, contains=AGENCY_LISTING).select("page_id", "url", "html")
-            .mapInPandas(_agency_listing_batches, AGENCY_LISTING_SCHEMA))
+    return _extract(pages, AGENCY_LISTINGS, ("page_id", "url"), store)
 
 
-def extract_agency_details(pages: DataFrame) -> DataFrame:
+def extract_agency_details(pages: DataFrame, store: str | None = None) -> DataFrame:
     """One row per stored agency detail page."""
-    return (stored_pages(pages, pattern=AGENCY_DETAIL).select("page_id", "url", "fetched_at", "html")
-            .mapInPandas(_agency_detail_batches, AGENCY_DETAIL_SCHEMA))
+    return _extract(pages, AGENCY_DETAILS, ("page_id", "url", "fetched_at"), store)
 
 
-def extract_person_listings(pages: DataFrame) -> DataFrame:
+def extract_person_listings(pages: DataFrame, store: str | None = None) -> DataFrame:
     """One row per person anchor of every stored person listing page."""
-    return (stored_pages(pages, contains=PERSON_LISTING).select("page_id", "html")
-            .mapInPandas(_person_listing_batches, PERSON_LISTING_SCHEMA))
+    return _extract(pages, PERSON_LISTINGS, ("page_id",), store)
 
 
-def extract_person_profiles(pages: DataFrame) -> DataFrame:
+def extract_person_profiles(pages: DataFrame, store: str | None = None) -> DataFrame:
     """One row per stored person profile page."""
-    return (stored_pages(pages, pattern=PERSON_PROFILE).select("page_id", "url", "fetched_at", "html")
-            .mapInPandas(_person_profile_batches, PERSON_PROFILE_SCHEMA))
+    return _extract(pages, PERSON_PROFILES, ("page_id", "url", "fetched_at"), store)
 
 
 def latest_per_url(details: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 # All markup below - names, phone numbers, addresses and sites - is made up for the test.
 
+import glob
+import os
+from datetime import datetime
+
 from dealflow.sources import pages as P
 
 EVENT_PAGE = """<html><body><ul class="list-main-eventset"><li>column titles</li></ul>
@@ -94,6 +98,27 @@ def test_extraction_on_spark(spark):
     assert details[0].telephone == "555-0100"
 
 
+def test_markup_seen_before_is_not_parsed_again(spark, workdir):
+    """Pages fetched again unchanged, also under another id, take their records from the store."""
+    schema = "page_id long, url string, fetched_at timestamp, http_status int, html string"
+    when = datetime(2016, 6, 1)
+    rows = [(i, f"https://example.com/investevents?page={i}", when, 200, html)
+            for i, html in enumerate([EVENT_PAGE, EVENT_PAGE, "<p>empty</p>", "", None])]
+    first = spark.createDataFrame(rows, schema)
+    changed = EVENT_PAGE.replace("Kite", "Wren")
+    later = first.unionByName(spark.createDataFrame([(9, rows[0][1], when, 200, changed)], schema))
+
+    def stored():
+        loads = glob.glob(f"{workdir}/*/event_items/records/load=*")
+        return [spark.read.parquet(load).count() for load in sorted(loads, key=os.path.getmtime)]
+
+    for pages, parsed in ((first, [3]), (first, [3]), (later, [3, 1]), (later, [3, 1])):
+        found = P.extract_event_items(pages, workdir)
+        assert sorted(map(str, found.collect())) == sorted(map(str, P.extract_event_items(pages).collect()))
+        assert stored() == parsed
+    assert P.extract_event_items(first.limit(0), workdir).count() == 0
+
+
 def test_address_follows_its_bold_city():
     """Bold text that no street follows directly is passed over."""
     street = '<span class="c-gray t-small big">9 Hill St</span>'
