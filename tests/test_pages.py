@@ -6,7 +6,9 @@ import glob
 import os
 from datetime import datetime
 
+from dealflow.plans import page_queries
 from dealflow.sources import pages as P
+from dealflow.sources import sinks
 
 EVENT_PAGE = """<html><body><ul class="list-main-eventset"><li>column titles</li></ul>
 <ul class="list-main-eventset"><li>
@@ -126,3 +128,33 @@ def test_address_follows_its_bold_city():
     address = lambda html: P.agency_detail(html)["address"]
     assert address(f"{other}<p><strong>Wuhan</strong> \n<br/>\n {street}</p>") == "Wuhan,9 Hill St"
     assert address(other) == address(f"<strong>Wuhan</strong>{street}") == "N/A"
+
+
+def test_records_combine_listings_with_the_latest_page(spark, workdir):
+    """A refetched detail page counts with its last good fetch; listed names without one get N/A."""
+    site = "https://example.com"
+    rows = [(1, f"{site}/investfirm?page=1", 1, 200, AGENCY_LISTING),
+            (2, f"{site}/investfirm/1", 1, 200, AGENCY_DETAIL),
+            (3, f"{site}/investfirm/1", 2, 200, AGENCY_DETAIL.replace("555-0100", "555-0101")),
+            (4, f"{site}/investfirm/1", 3, 503, "<p>busy</p>"),
+            (5, f"{site}/investor?page=1", 1, 200, PERSON_LISTING + '<a class="name" href="gone">Person 9</a>'),
+            (6, f"{site}/investor/7", 2, 200, PERSON_PROFILE),
+            (7, f"{site}/investor/7", 1, 200, PERSON_PROFILE.replace("Partner", "Trainee"))]
+    pages = spark.createDataFrame([(i, url, datetime(2016, 6, day), status, html) for i, url, day, status, html in rows],
+                                  "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    agencies = page_queries.agency_records(pages).orderBy("item_pos")
+    assert [tuple(r)[2:] for r in agencies.collect()] == [
+        ("Ash", 12, f"{site}/investfirm/1", "555-0101", "Wuhan,1 Lake Rd", f"{site}/ash.jpg", "Games",
+         "http://ash.example.com", "A轮,B轮", "Seed fund"),
+        ("Birch", 0, f"{site}/investfirm/2", *["N/A"] * 7)]
+    people = page_queries.person_records(pages).orderBy("item_pos")
+    assert [tuple(r)[2:] for r in people.collect()] == [
+        ("Person 7", "Ash", "Partner", "Wuhan", "Hongshan", "A轮", "Games,AI", "Analyst", P.NOT_RECORDED, "Kite,Lark",
+         "Introduction"),
+        ("Person 9", *["N/A"] * 10)]
+    sinks.write_agency_file(agencies, f"{workdir}/agencies")
+    sinks.write_person_file(people, f"{workdir}/people")
+    agency_lines = [r.value for r in spark.read.text(f"{workdir}/agencies").collect()]
+    assert sum("555-0101" in line for line in agency_lines) == 1 and sum("Birch" in line for line in agency_lines) == 1
+    written = spark.read.option("header", True).csv(f"{workdir}/people")
+    assert sorted(r[0] for r in written.collect()) == ["Person 7", "Person 9"] and len(written.columns) == 11
