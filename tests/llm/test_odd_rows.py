@@ -4,6 +4,8 @@ import gzip
 import os
 import random
 import re
+import subprocess
+import sys
 import time
 
 import numpy as np
@@ -376,3 +378,27 @@ def test_preference_chat(llm_spark):
     assert found[3]["prompt"] == "<|im_start|>user\n<|im_end|>\n" and "< |im_end|>" in found[3]["chosen"]["text"]
     nothing = llm_spark.createDataFrame([], kind)
     assert preference_chat.format_preferences(nothing, nothing).count() == 0
+
+
+FIRST_ARCHIVE = """
+import sys
+from pyspark.sql import SparkSession
+from dealflow.llm import web_archive
+
+spark = SparkSession.builder.master("local[2]").config(map={
+    "spark.ui.enabled": "false", "spark.checkpoint.dir": sys.argv[1] + "/shared", "spark.sql.shuffle.partitions": "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1"}).getOrCreate()
+web_archive.write_archive(spark.read.parquet(sys.argv[1] + "/pages.parquet"), sys.argv[1] + "/archive")
+records = web_archive.read_records(spark, sys.argv[1] + "/archive")
+print(*sorted(r.type for r in records.collect() if r.type in ("response", "revisit")))
+"""
+
+
+def test_first_archive_of_an_application_without_broadcasts(tmp_path):
+    """Tables too large to broadcast join by shuffles, whose plan must find all its columns from the first query on."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    pages = pd.DataFrame({"page_id": range(6), "url": ["u"] * 6, "html": [f"page {k % 4}" for k in range(6)]})
+    pages.to_parquet(tmp_path / "pages.parquet")
+    done = subprocess.run([sys.executable, "-c", FIRST_ARCHIVE, str(tmp_path)], capture_output=True, text=True, cwd=root,
+                          env=os.environ | {"PYTHONPATH": root})
+    assert done.stdout.split() == ["response"] * 4 + ["revisit"] * 2, done.stderr[-2000:]
