@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dealflow.operators.graph import event_pairs
-from dealflow.operators.influence import influence, partner_pairs
+from dealflow.operators.influence import influence, numbered_links, partner_pairs
 from dealflow.plans import graph_queries, recommend_queries, table_queries as T
 from dealflow.session import read_table
 from dealflow.sources.event_lines import strict_events
@@ -124,3 +124,20 @@ def test_model_choice(spark, data_root):
     assert [r.test_rmse for r in rows if r.chosen] == [min(r.test_rmse for r in rows)]
     pairs = ratings.withColumn("held", F.pmod(F.xxhash64("company_id", "agency_id"), F.lit(5)) == 0)
     assert 0.1 < pairs.where("held").count() / ratings.count() < 0.3
+
+
+def test_influence_moves_links_once_and_solves_the_equations(spark):
+    """Two partners far from all others settle slowest; every agency's links lie in one partition."""
+    deals = [("a", "b", 9), ("a", "c", 1), ("b", "d", 2), ("d", "e", 5), ("y", "z", 1)]
+    pairs = spark.createDataFrame(deals + [(b, a, n) for a, b, n in deals], "agency_name string, partner string, events long")
+    names = sorted({a for a, _, _ in deals} | {b for _, b, _ in deals})
+    shared = np.zeros((len(names), len(names)))
+    for a, b, n in deals:
+        shared[names.index(a), names.index(b)] = shared[names.index(b), names.index(a)] = n
+    want = np.linalg.solve(np.eye(len(names)) - 0.85 * shared / shared.sum(axis=0), np.full(len(names), 0.15 / len(names)))
+    got = {r.agency_name: r.influence for r in influence(pairs).collect()}
+    assert np.allclose([got[n] for n in names], want, rtol=0.002) and abs(sum(got.values()) - 1) < 1e-9
+    agencies = spark.createDataFrame([(n, k) for k, n in enumerate(names)], "agency_name string, _id long")
+    links = numbered_links(pairs, agencies).withColumn("place", F.spark_partition_id())
+    places = links.groupBy("_from").agg(F.countDistinct("place").alias("n"), F.sum("events").alias("w"))
+    assert sorted((r["_from"], r.n, r.w) for r in places.collect()) == [(k, 1, shared[k].sum()) for k in range(len(names))]
