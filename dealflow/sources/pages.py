@@ -252,14 +252,22 @@ PERSON_PROFILES = PageKind(
            "introduction string, portfolio string, work_experience string, education string")
 
 
+#: So many pages are parsed before their records are handed on.
+PAGES_AT_ONCE = 100
+
+
 def parse_markup(pages: DataFrame, kind: PageKind) -> DataFrame:
-    """``pages`` with the array ``records`` in place of ``html``."""
+    """``pages`` with the array ``records`` in place of ``html``.
+
+    Records leave in small portions, so the memory of a task does not depend on
+    how many pages it gets.
+    """
     records = ArrayType(StructType.fromDDL(kind.record))
     kept = [f for f in pages.schema.fields if f.name != "html"]
     parse, arrow_type = kind.parse, to_arrow_type(records)
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, PAGES_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, PAGES_AT_ONCE)):
             found = pa.array([parse(html) for html in batch.column("html").to_pylist()], arrow_type)
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], found],
                                              [*[f.name for f in kept], "records"])

@@ -6,6 +6,9 @@ import glob
 import os
 from datetime import datetime
 
+import pyarrow as pa
+from pyspark.sql.types import StructType
+
 from dealflow.plans import page_queries
 from dealflow.sources import pages as P
 from dealflow.sources import sinks
@@ -158,3 +161,18 @@ def test_records_combine_listings_with_the_latest_page(spark, workdir):
     assert sum("555-0101" in line for line in agency_lines) == 1 and sum("Birch" in line for line in agency_lines) == 1
     written = spark.read.option("header", True).csv(f"{workdir}/people")
     assert sorted(r[0] for r in written.collect()) == ["Person 7", "Person 9"] and len(written.columns) == 11
+
+
+def test_records_leave_in_portions():
+    """However many pages a task gets at once, only the records of a few are held."""
+    class Pages:
+        schema = StructType.fromDDL("page_id long, html string")
+
+        def mapInArrow(self, parse_batches, _):
+            return parse_batches
+
+    batch = pa.record_batch({"page_id": range(1050), "html": [EVENT_PAGE] * 1050})
+    found = list(P.parse_markup(Pages(), P.EVENT_ITEMS)(iter([batch])))
+    assert max(b.num_rows for b in found) == P.PAGES_AT_ONCE
+    assert [k for b in found for k in b.column("page_id").to_pylist()] == list(range(1050))
+    assert all(len(r) == 2 for b in found for r in b.column("records").to_pylist())
