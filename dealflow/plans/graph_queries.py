@@ -254,6 +254,14 @@ def _edge_rows(edges: DataFrame, view: str, src: str, dst: str) -> DataFrame:
                         F.col(dst).cast("string").alias("target_id"))
 
 
+def _write_graph_files(rows: DataFrame, folder: str, paths: dict, prefix: str, seed: int, trailing_comma: bool) -> None:
+    """Write the nodes and the edges of ``rows`` below ``folder``, each with a write of its own; ``paths`` gets where."""
+    for element, lines in (("nodes", sinks.node_json(rows.where(F.col("element") == "node"), seed)),
+                           ("edges", sinks.edge_json(rows.where(F.col("element") == "edge")))):
+        paths[f"{prefix}{element}"] = f"{folder}/element={element}"
+        sinks.write_json_lines(lines, paths[f"{prefix}{element}"], trailing_comma)
+
+
 def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: int = 0,
                             trailing_comma: bool = False) -> dict:
     """The graph job: syndicated graph, top-``k`` hubs both ways, four JSON-lines files.
@@ -277,14 +285,8 @@ def run_syndicate_graph_job(lines: DataFrame, out_dir: str, k: int = 5, seed: in
             kept.unpersist()
         vertices.unpersist()
     saved = spark.read.parquet(paths["rows"])
-    nodes = sinks.node_json(saved.where(F.col("element") == "node"), seed, keep=("view",))
-    links = sinks.edge_json(saved.where(F.col("element") == "edge"), keep=("view",))
-    files = (nodes.withColumn("element", F.lit("nodes")).unionByName(links.withColumn("element", F.lit("edges"))))
-    # One write renders all four files: json/view=<agency|company>/element=<nodes|edges>/.
-    sinks.write_json_lines(files, paths["json"], trailing_comma, partition_by=("view", "element"))
     for view in ("agency", "company"):
-        for element in ("nodes", "edges"):
-            paths[f"{view}_{element}"] = f"{paths['json']}/view={view}/element={element}"
+        _write_graph_files(saved.where(F.col("view") == view), f"{paths['json']}/view={view}", paths, f"{view}_", seed, trailing_comma)
     return paths
 
 
@@ -323,10 +325,7 @@ def run_full_graph_export(lines: DataFrame, out_dir: str, seed: int = 0, span: f
     paths = {"rows": f"{out_dir}/export_rows", "json": f"{out_dir}/json"}
     nodes.unionByName(edge_rows).write.mode("errorifexists").parquet(paths["rows"])
     saved = spark.read.parquet(paths["rows"])
-    files = (sinks.node_json(saved.where(F.col("element") == "node"), seed).withColumn("element", F.lit("nodes"))
-             .unionByName(sinks.edge_json(saved.where(F.col("element") == "edge")).withColumn("element", F.lit("edges"))))
-    sinks.write_json_lines(files, paths["json"], trailing_comma, partition_by=("element",))
-    paths["nodes"], paths["edges"] = f"{paths['json']}/element=nodes", f"{paths['json']}/element=edges"
+    _write_graph_files(saved, paths["json"], paths, "", seed, trailing_comma)
     return paths
 
 

@@ -101,14 +101,14 @@ def edge_json(edges: DataFrame, keep: tuple = ()) -> DataFrame:
     )).alias("value"))
 
 
-def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False, partition_by: tuple = ()) -> None:
-    """Write JSON lines (``value``) to the new folder ``path``, one sub-folder per ``partition_by`` value.
+def write_json_lines(lines: DataFrame, path: str, trailing_comma: bool = False) -> None:
+    """Write JSON lines (``value``) to the new folder ``path``, as they come: no task sorts or holds them.
 
     ``trailing_comma`` ends every line with ``,`` as older consumers of these files expect.
     """
     if trailing_comma:
         lines = lines.withColumn("value", F.concat("value", F.lit(",")))
-    lines.write.mode("errorifexists").partitionBy(*partition_by).text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def join_files(spark: SparkSession, folder: str, path: str) -> None:

@@ -141,3 +141,16 @@ def test_influence_moves_links_once_and_solves_the_equations(spark):
     links = numbered_links(pairs, agencies).withColumn("place", F.spark_partition_id())
     places = links.groupBy("_from").agg(F.countDistinct("place").alias("n"), F.sum("events").alias("w"))
     assert sorted((r["_from"], r.n, r.w) for r in places.collect()) == [(k, 1, shared[k].sum()) for k in range(len(names))]
+
+
+def test_graph_files_are_written_without_sorting(spark, workdir, monkeypatch):
+    """A write dealt into folders by value sorts all rows of a task first; each file gets a write of its own instead."""
+    def sorts(*_):
+        raise AssertionError("partitionBy sorts")
+
+    monkeypatch.setattr(type(spark.range(1).write), "partitionBy", sorts)
+    lines = spark.createDataFrame([(1, "f", 1, "2016.1.2,Kite,AI,A,Wuhan,1M,Ash;Birch,u1")], "line_id long, file_name string, line_no int, line string")
+    paths = graph_queries.run_full_graph_export(lines, f"{workdir}/full")
+    assert [spark.read.json(paths[k]).count() for k in ("nodes", "edges")] == [3, 2]
+    paths = graph_queries.run_syndicate_graph_job(lines, f"{workdir}/hubs")
+    assert [spark.read.json(paths[f"{v}_{k}"]).count() for v in ("agency", "company") for k in ("nodes", "edges")] == [3, 2, 3, 2]
