funding_events_rebuilt: shuffle names once, in pieces only for very large events

Symptom: funding_events_rebuilt wrote 194 MB of shuffle data for 1.7 million funding rows, a table of 24 MB on disk.
Evidence: Investor names were shuffled three times (41, 57 and 40 MB), because every event was built in range-partitioned pieces, although only an event that holds a large share of the rows needs that.
Fix: One aggregate joins the names of an event. Events with more rows than an average partition, found by a frequent-items pass and a count, still go through range partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 388 s, shuffle 1.94 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1624 -> 1359 s, shuffle 11.64 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.41 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 436 -> 400 s, shuffle 1.89 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.40 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,13 +8,13 @@ costs one partial row per scan task rather than a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.scoring import round_score
 from dealflow.functions.text import PLACEHOLDER_AGENCY, char_count, trim_ascii
 from dealflow.operators.keys import first_seen_ids
-from dealflow.operators.skew import lookup_join
+from dealflow.operators.skew import crowded_keys, lookup_join
 
 FUNDING_COLUMNS = ("agency_name", "leaderorfollow", "company_name", "fund_amount", "round_rank",
                    "fund_time", "inf_from", "project")
@@ -63,31 +63,35 @@ def agency_dictionary(funding: DataFrame) -> DataFrame:
 def rebuild_events(funding: DataFrame, partitions: int | None = None) -> DataFrame:
     """One record per ``inf_from``: the first row's fields and investors in id order.
 
-    The investor string is built in two levels so that an event loaded very
-    many times is never gathered whole before the final concatenation: rows
-    are range-partitioned on ``(inf_from, id)`` (a hot event spreads over
-    several partitions), each partition joins its stretch of an event's names
-    in id order, and the final step joins at most one piece per partition,
-    ordered by each piece's first id.
+    The investor string of most events is one small aggregate.  An event with
+    more rows than an average partition gets it in two levels, so that it is
+    never gathered whole before the final concatenation: its rows are
+    range-partitioned on ``(inf_from, id)``, each partition joins its stretch of
+    the names in id order, and the final step joins at most one piece per
+    partition, ordered by each piece's first id.
     """
-    rows = funding.where(F.col("inf_from").isNotNull())
-    first = F.min_by(F.struct("company_name", "round_rank", "fund_time", "fund_amount", "project"), "id")
-    heads = rows.groupBy("inf_from").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"),
-                                         first.alias("f"))
     n = partitions or int(funding.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = (rows.select("inf_from", "id", F.coalesce("agency_name", F.lit("")).alias("n"))
-             .repartitionByRange(n, "inf_from", "id")
-             .withColumn("_part", F.spark_partition_id()))
-    pieces = names.groupBy("inf_from", "_part").agg(
-        F.min("id").alias("_first"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "n"))), lambda s: s["n"]), ";")
-        .alias("_piece"))
-    joined = pieces.groupBy("inf_from").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_first", "_piece"))), lambda s: s["_piece"]),
-                     ";").alias("investors"))
-    return heads.join(joined, "inf_from").select(
-        "inf_from", "first_id", "rows", "f.company_name", "f.round_rank", "f.fund_time", "f.fund_amount",
-        "f.project", "investors")
+    rows = funding.where(F.col("inf_from").isNotNull())
+    first = F.struct("id", "company_name", "round_rank", "fund_time", "fund_amount", "project")
+    heads = rows.groupBy("inf_from").agg(F.min(first).alias("f"), F.count(F.lit(1)).alias("rows"))
+    crowded = F.col("inf_from").isin(crowded_keys(rows, "inf_from", n))
+    names = rows.select("inf_from", "id", F.coalesce("agency_name", F.lit("")).alias("_name"))
+    usual = names.where(~crowded).groupBy("inf_from").agg(_joined_in_order("id", "_name").alias("investors"))
+    pieces = (names.where(crowded)
+              .repartitionByRange(n, "inf_from", "id")
+              .withColumn("_part", F.spark_partition_id())
+              .groupBy("inf_from", "_part")
+              .agg(F.min("id").alias("_first"), _joined_in_order("id", "_name").alias("_piece")))
+    large = pieces.groupBy("inf_from").agg(_joined_in_order("_first", "_piece").alias("investors"))
+    return heads.join(usual.union(large), "inf_from").select(
+        "inf_from", F.col("f.id").alias("first_id"), "rows", "f.company_name", "f.round_rank", "f.fund_time",
+        "f.fund_amount", "f.project", "investors")
+
+
+def _joined_in_order(order: str, text: str) -> Column:
+    """Aggregate: the ``text`` of all rows by ``order``, joined by semicolons."""
+    entries = F.array_sort(F.collect_list(F.struct(order, text)))
+    return F.array_join(F.transform(entries, lambda entry: entry[text]), ";")
 
 
 def round_table(funding: DataFrame) -> DataFrame:
