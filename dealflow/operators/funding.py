@@ -139,16 +139,24 @@ def agency_scorecard(scored: DataFrame, tally: DataFrame) -> DataFrame:
 
 
 def company_summary(scored: DataFrame) -> DataFrame:
-    """Per company: rows, events, agencies, placeholder rows, deal span and mean score."""
+    """Per company: rows, events, agencies, placeholder rows, deal span and mean score.
+
+    The distinct counts need no score.  Each has an aggregate of its own, so that
+    event names are not shuffled for the join that scored the rows, and no row
+    is multiplied for the counts.
+    """
     agency = F.col("agency_name")
-    return (scored.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
+    by_company = scored.where(F.col("company_name").isNotNull()).groupBy("company_name")
+    deals = by_company.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("inf_from").alias("events"),
-        F.countDistinct(F.when(agency != F.lit(""), agency)).alias("agencies"),
         F.count(F.when(agency == F.lit(PLACEHOLDER_AGENCY), F.lit(1))).alias("placeholder_rows"),
         F.min("fund_time").alias("first_deal"),
         F.max("fund_time").alias("last_deal"),
-        F.avg("score").alias("mean_score")))
+        F.avg("score").alias("mean_score"))
+    events = by_company.agg(F.countDistinct("inf_from").alias("events"))
+    agencies = by_company.agg(F.countDistinct(F.when(agency != F.lit(""), agency)).alias("agencies"))
+    return deals.join(events, "company_name").join(agencies, "company_name").select(
+        "company_name", "rows", "events", "agencies", "placeholder_rows", "first_deal", "last_deal", "mean_score")
 
 
 def rated_rows(scored: DataFrame, companies: DataFrame, agencies: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ import contextlib
 import datetime
 import io
 
+import pytest
 from dealflow.operators import funding as FO
+from dealflow.operators.scoring import score_rows
 from dealflow.operators.skew import crowded_keys
+from dealflow.sources.tally import agency_tally
 
 FUNDING = ("id long, agency_name string, leaderorfollow int, company_name string, fund_amount string, "
            "round_rank string, fund_time date, inf_from string, project string")
@@ -16,12 +19,28 @@ def funding_row(id, agency, company, event, round_rank="A轮", day=DAY):
     return id, agency, 1, company, "1M", round_rank, day, event, "Games"
 
 
-def exchanges(df) -> int:
-    """Shuffles in the plan; a broadcast is none."""
+def plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
-    return out.getvalue().count(" Exchange ")
+    return out.getvalue()
+
+
+def exchanges(df) -> int:
+    """Shuffles in the plan; a broadcast is none."""
+    return plan(df).count(" Exchange ")
+
+
+def tally(spark):
+    lines = [(1, "Ash,3"), (2, "投资方未透露,2794"), (3, "Elm,12")]
+    return agency_tally(spark.createDataFrame(lines, "line_no long, line string"))
+
+
+ODD_ROWS = [
+    funding_row(1, "Ash", "Kite", "e1"), funding_row(1, "Ash", "Kite", "e1"), funding_row(2, "", "Kite", "e1", None, None),
+    funding_row(3, None, "Kite", None, "IPO", datetime.date(2001, 1, 1)), funding_row(4, "投资方未透露", "Kite", "e2"),
+    funding_row(5, "Elm", None, "e3"), funding_row(6, None, "Owl", None, None, None), funding_row(7, "Oak", "", "e3"),
+]
 
 
 def small_events(spark):
@@ -58,3 +77,25 @@ def test_crowded_keys_hold_more_than_an_average_partition(spark):
     assert crowded_keys(df, "name", 8) == ["large"]
     assert crowded_keys(df, "name", 1) == []
     assert crowded_keys(df.where("name is null"), "name", 8) == []
+
+
+def test_company_summary_of_odd_rows(spark):
+    """Repeated rows, null and empty names, rows without an event, date or round."""
+    scored = score_rows(spark.createDataFrame(ODD_ROWS, FUNDING), tally(spark))
+    got = {r.company_name: tuple(r)[1:] for r in FO.company_summary(scored).collect()}
+    assert got == {
+        "Kite": (5, 2, 2, 1, DAY, datetime.date(2001, 1, 1), pytest.approx((7.3 + 7.3 + 5.8 + 5.0 + 9.3) / 5)),
+        "Owl": (1, 0, 0, 0, None, None, pytest.approx(5.8)),
+        "": (1, 1, 1, 0, DAY, DAY, pytest.approx(6.8))}
+    assert FO.company_summary(scored.limit(0)).collect() == []
+
+
+def test_company_summary_joins_the_count_file_once_and_multiplies_no_rows(spark):
+    """The distinct counts are aggregated without the join that scores the rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(FO.company_summary(score_rows(small_events(spark), tally(spark))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Expand" not in text
+    assert text.count("LeftOuter") == 1
